@@ -8,6 +8,11 @@ checked against exact or brute-force versions instead.
 
 from __future__ import annotations
 
+from kvflow.plans import jobspecs as js
+from kvflow.plans import pairs as kv
+from kvflow.plans import quality as qa
+from kvflow.plans import runs as rn
+from kvflow.plans import textstats as ts
 from kvflow.plans import wordcount as wc
 
 JOBS = {
@@ -27,4 +32,51 @@ JOBS = {
     "counters": (wc.counters, wc.COUNTERS_SQL),
     "map_records": (wc.map_records, wc.MAP_RECORDS_SQL),
     "map_partitions": (wc.map_partitions_job, wc.MAP_PARTITIONS_SQL),
+    "group_values": (kv.group_values, kv.GROUP_VALUES_SQL),
+    "sum_by_key": (kv.sum_by_key, kv.SUM_BY_KEY_SQL),
+    "reduce_by_key": (kv.reduce_by_key, kv.REDUCE_BY_KEY_SQL),
+    "unsorted_reduce": (kv.unsorted_reduce, kv.UNSORTED_REDUCE_SQL),
+    "kv_key_stats": (kv.kv_key_stats, kv.KV_KEY_STATS_SQL),
+    "value_mod_histogram": (kv.value_mod_histogram, kv.VALUE_MOD_HISTOGRAM_SQL),
+    "key_by": (kv.key_by, kv.KEY_BY_SQL),
+    "reduce_groups": (kv.reduce_groups, kv.REDUCE_GROUPS_SQL),
+    "reduce_partitions": (kv.reduce_partitions, kv.REDUCE_PARTITIONS_SQL),
+    "reduce_records": (kv.reduce_records, kv.REDUCE_RECORDS_SQL),
+    "custom_partition": (kv.custom_partition, kv.CUSTOM_PARTITION_SQL),
+    "sort_case_insensitive": (kv.sort_case_insensitive, kv.SORT_CASE_INSENSITIVE_SQL),
+    "total_order_sort": (kv.total_order_sort, None),
+    "partition_skew": (kv.partition_skew, kv.PARTITION_SKEW_SQL),
+    "identity_sort_job": (kv.identity_sort_job, kv.IDENTITY_SORT_JOB_SQL),
+    "map_only_job": (kv.map_only_job, kv.MAP_ONLY_JOB_SQL),
+    "text_sink": (kv.text_sink, kv.TEXT_SINK_SQL),
+    "format_sink": (kv.format_sink, kv.FORMAT_SINK_SQL),
+    "format_scan": (kv.format_scan, kv.FORMAT_SCAN_SQL),
+    "job_run_summary": (rn.job_run_summary, rn.JOB_RUN_SUMMARY_SQL),
+    "daily_runs_by_status": (rn.daily_runs_by_status, rn.DAILY_RUNS_BY_STATUS_SQL),
+    "jobs_to_restart": (rn.jobs_to_restart, rn.JOBS_TO_RESTART_SQL),
+    "run_counter_totals": (rn.run_counter_totals, rn.RUN_COUNTER_TOTALS_SQL),
+    "counter_totals_by_job": (rn.counter_totals_by_job, rn.COUNTER_TOTALS_BY_JOB_SQL),
+    "failed_task_attempts": (rn.failed_task_attempts, rn.FAILED_TASK_ATTEMPTS_SQL),
+    "dedup_lines": (qa.dedup_lines, qa.DEDUP_LINES_SQL),
+    "kv_quality_by_file": (qa.kv_quality_by_file, qa.KV_QUALITY_BY_FILE_SQL),
+    "files_without_content": (qa.files_without_content, qa.FILES_WITHOUT_CONTENT_SQL),
+    "orphan_rows": (qa.orphan_rows, qa.ORPHAN_ROWS_SQL),
+    "odd_whitespace_lines": (qa.odd_whitespace_lines, qa.ODD_WHITESPACE_LINES_SQL),
+    "relisted_files": (qa.relisted_files, qa.RELISTED_FILES_SQL),
+    "duplicate_lines": (qa.duplicate_lines, qa.DUPLICATE_LINES_SQL),
+    "late_lines": (qa.late_lines, qa.LATE_LINES_SQL),
+    "word_count_by_file": (ts.word_count_by_file, ts.WORD_COUNT_BY_FILE_SQL),
+    "word_count_by_folder": (ts.word_count_by_folder, ts.WORD_COUNT_BY_FOLDER_SQL),
+    "top_words_per_folder": (ts.top_words_per_folder, ts.TOP_WORDS_PER_FOLDER_SQL),
+    "document_frequency": (ts.document_frequency, ts.DOCUMENT_FREQUENCY_SQL),
+    "tf_idf": (ts.tf_idf, ts.TF_IDF_SQL),
+    "inverted_index": (ts.inverted_index, ts.INVERTED_INDEX_SQL),
+    "file_text_stats": (ts.file_text_stats, ts.FILE_TEXT_STATS_SQL),
+    "hourly_line_arrivals": (ts.hourly_line_arrivals, ts.HOURLY_LINE_ARRIVALS_SQL),
+    "line_length_histogram": (ts.line_length_histogram, ts.LINE_LENGTH_HISTOGRAM_SQL),
+    "text_scan": (ts.text_scan, ts.TEXT_SCAN_SQL),
+    "job_spec_refusals": (js.job_spec_refusals, js.JOB_SPEC_REFUSALS_SQL),
+    "union_inputs": (js.union_inputs, js.UNION_INPUTS_SQL),
+    "job_spec_word_counts": (js.job_spec_word_counts, js.JOB_SPEC_WORD_COUNTS_SQL),
+    "overwrite_output": (js.overwrite_output, js.OVERWRITE_OUTPUT_SQL),
 }

@@ -75,7 +75,7 @@ def _fold_runs(keys: pd.Series, values: pd.Series, fn) -> pd.DataFrame:
         out_vals[c[starts]] = folded
         has[c[starts]] = True
     return pd.DataFrame({"k": pd.Series(list(uniques), dtype=object),
-                         "v": pd.array(np.where(has, out_vals, 0), dtype="Int64").where(has, pd.NA)})
+                         "v": pd.arrays.IntegerArray(out_vals, ~has)})
 
 
 def reduce_by_key(df: DataFrame, key: str, value: str, fn: Callable[[int, int], int] | np.ufunc,
@@ -97,7 +97,7 @@ def reduce_by_key(df: DataFrame, key: str, value: str, fn: Callable[[int, int],
 
     def to_batch(folded: pd.DataFrame) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(folded["k"].tolist(), type=arrow_schema.field(0).type),
+            [pa.array([None if pd.isna(k) else k for k in folded["k"].tolist()], type=arrow_schema.field(0).type),
              pa.array(folded["v"].astype(object).where(folded["v"].notna(), None).tolist(), type=pa.int64())],
             schema=arrow_schema)
 

@@ -43,14 +43,21 @@ def words(lines: DataFrame, line: str = "line", min_length: int | Column = 1,
     ``min_length`` (code points) and ``case_fold`` are job parameters; as
     literals or columns they reach every map task inside the plan itself.
     """
-    toks = lines.select(*keep, F.explode(tokens(line)).alias("word"))
+    extra = []
+    if isinstance(case_fold, Column):
+        extra.append(case_fold.alias("_fold"))
+        case_fold = F.col("_fold")
+    if isinstance(min_length, Column):
+        extra.append(min_length.alias("_min_length"))
+        min_length = F.col("_min_length")
+    toks = lines.select(*keep, *extra, F.explode(tokens(line)).alias("word"))
     if not (isinstance(case_fold, bool) and not case_fold):
         fold = F.lit(case_fold) if isinstance(case_fold, bool) else case_fold
         toks = toks.withColumn("word", F.when(fold, fold_case("word")).otherwise(F.col("word")))
     if not (isinstance(min_length, int) and min_length <= 1):
         ml = F.lit(min_length) if isinstance(min_length, int) else F.coalesce(min_length, F.lit(1))
         toks = toks.where(char_length("word") >= ml)
-    return toks
+    return toks.select(*keep, "word")
 
 
 def count_words(lines: DataFrame, line: str = "line", min_length: int = 1,
@@ -296,7 +303,7 @@ TEXT_HASH_SQL = r"""list_reduce(
 
 def hash_part_sql(w: str, n: int) -> str:
     """DuckDB expression for the reducer of word ``w`` among ``n``; null goes to 0."""
-    return f"coalesce(((({TEXT_HASH_SQL.format(w=w)}) % 2147483648) % {n})::INT, 0)"
+    return f"(CASE WHEN {w} IS NULL THEN 0 ELSE ((({TEXT_HASH_SQL.format(w=w)}) % 2147483648) % {n}) END)::INT"
 
 
 WORD_COUNT_SQL = f"""

@@ -23,12 +23,12 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, digits: int):
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), digits)
+        return float(f"{v:.{digits}g}") if v != 0 else 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dt.datetime):
@@ -36,7 +36,7 @@ def _norm(v, digits: int):
     return v
 
 
-def rows_of_spark(df, digits=6, sort_lists=()):
+def rows_of_spark(df, digits=12, sort_lists=()):
     names = df.columns
     out = []
     for r in df.collect():
@@ -49,7 +49,7 @@ def rows_of_spark(df, digits=6, sort_lists=()):
     return names, out
 
 
-def rows_of_sql(con, sql, digits=6, sort_lists=()):
+def rows_of_sql(con, sql, digits=12, sort_lists=()):
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     out = []
@@ -63,12 +63,38 @@ def rows_of_sql(con, sql, digits=6, sort_lists=()):
     return names, out
 
 
-def assert_same(df, con, sql, digits=6, sort_lists=()):
+def _coarse(row):
+    return tuple(_norm(v, 4) if isinstance(v, float) else v for v in row)
+
+
+def _close(a, b, rel=1e-7):
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _tolerant_equal(srows, drows) -> bool:
+    """Rows equal up to a relative float tolerance (floats rounded to 4 digits pair them up)."""
+    if len(srows) != len(drows):
+        return False
+    key = lambda r: tuple((v is None, str(type(v)), v) for v in _coarse(r))
+    try:
+        s2, d2 = sorted(srows, key=key), sorted(drows, key=key)
+    except TypeError:
+        return False
+    return all(_close(a, b) for a, b in zip(s2, d2))
+
+
+def assert_same(df, con, sql, digits=12, sort_lists=()):
     sn, srows = rows_of_spark(df, digits, sort_lists)
     dn, drows = rows_of_sql(con, sql, digits, sort_lists)
     assert sn == dn, f"columns differ: {sn} vs {dn}"
     cs, cd = Counter(srows), Counter(drows)
-    if cs != cd:
+    if cs != cd and not _tolerant_equal(srows, drows):
         only_s = list((cs - cd).elements())[:5]
         only_d = list((cd - cs).elements())[:5]
         raise AssertionError(f"{len(srows)} vs {len(drows)} rows; only spark: {only_s}; only sql: {only_d}")
