@@ -8,7 +8,11 @@ checked against exact or brute-force versions instead.
 
 from __future__ import annotations
 
+from kvflow.plans import incremental as inc
 from kvflow.plans import jobspecs as js
+from kvflow.plans import mapreduce as mr
+from kvflow.plans import similarity as sim
+from kvflow.plans import sketches as sk
 from kvflow.plans import pairs as kv
 from kvflow.plans import quality as qa
 from kvflow.plans import runs as rn
@@ -79,4 +83,12 @@ JOBS = {
     "union_inputs": (js.union_inputs, js.UNION_INPUTS_SQL),
     "job_spec_word_counts": (js.job_spec_word_counts, js.JOB_SPEC_WORD_COUNTS_SQL),
     "overwrite_output": (js.overwrite_output, js.OVERWRITE_OUTPUT_SQL),
+    "approx_distinct_words": (sk.approx_distinct_words, None),
+    "approx_distinct_words_per_folder": (sk.approx_distinct_words_per_folder, None),
+    "heavy_hitters": (sk.heavy_hitters, None),
+    "approx_line_length_quantiles": (sk.approx_line_length_quantiles, None),
+    "near_duplicate_files": (sim.near_duplicate_files, sim.NEAR_DUPLICATE_FILES_SQL),
+    "shared_line_components": (sim.shared_line_components, sim.SHARED_LINE_COMPONENTS_SQL),
+    "incremental_word_count_merge": (inc.incremental_word_count_merge, wc.WORD_COUNT_SQL),
+    "map_reduce": (mr.map_reduce_job, wc.WORD_COUNT_SQL),
 }

@@ -33,13 +33,14 @@ def counters_frame(spark: SparkSession, group: str, values: dict[str, int]) -> D
     return spark.createDataFrame(rows, COUNTER_SCHEMA)
 
 
-def clean_reports(reports: DataFrame) -> DataFrame:
+def clean_reports(reports: DataFrame, dedupe: bool = True) -> DataFrame:
     """Counter reports that count: each distinct report once, successful attempts only.
 
     Group and name are matched case-insensitively and kept lower-cased.
     """
-    return (reports.dropDuplicates()
-                   .where(F.col("succeeded"))
+    if dedupe:
+        reports = reports.dropDuplicates()
+    return (reports.where(F.col("succeeded"))
                    .withColumn("counter_group", F.lower("counter_group"))
                    .withColumn("counter_name", F.lower("counter_name")))
 
