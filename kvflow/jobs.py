@@ -8,6 +8,7 @@ checked against exact or brute-force versions instead.
 
 from __future__ import annotations
 
+from kvflow.plans import failure_model as fm
 from kvflow.plans import incremental as inc
 from kvflow.plans import jobspecs as js
 from kvflow.plans import mapreduce as mr
@@ -91,4 +92,5 @@ JOBS = {
     "shared_line_components": (sim.shared_line_components, sim.SHARED_LINE_COMPONENTS_SQL),
     "incremental_word_count_merge": (inc.incremental_word_count_merge, wc.WORD_COUNT_SQL),
     "map_reduce": (mr.map_reduce_job, wc.WORD_COUNT_SQL),
+    "run_failure_model": (fm.run_failure_model, None),
 }

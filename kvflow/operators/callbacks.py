@@ -23,6 +23,7 @@ partition number and named counters.
 
 from __future__ import annotations
 
+import copy
 import itertools
 from typing import Any, Callable, Iterable, Iterator
 
@@ -106,13 +107,20 @@ class Mapper:
         for rec in batch.to_dict("records"):
             got = self.map(rec, ctx)
             if got:
-                out.extend(got)
+                out.extend(_capture(r) for r in got)
         return out
 
     def cleanup(self, ctx: JobContext) -> Iterable | None:
         return None
 
 
+def _capture(row):
+    """A copy of an emitted row whose mutable values no longer follow later changes."""
+    if isinstance(row, dict):
+        return {k: copy.deepcopy(v) if isinstance(v, (list, dict, set)) else v for k, v in row.items()}
+    return tuple(copy.deepcopy(v) if isinstance(v, (list, dict, set)) else v for v in row)
+
+
 class Reducer:
     """Base reducer: identity reduce, no-op setup and cleanup.
 
@@ -148,7 +156,8 @@ class _Emitter:
                 yield pa.RecordBatch.from_pandas(got[self.names], schema=self.arrow, preserve_index=False)
             return
         for r in got:
-            self.rows.append(r if isinstance(r, dict) else dict(zip(self.names, r)))
+            # capture mutable values as they are now: a callback may reuse and change them later
+            self.rows.append(_capture(r if isinstance(r, dict) else dict(zip(self.names, r))))
             if len(self.rows) >= OUTPUT_BATCH_ROWS:
                 yield from self.flush()
 
