@@ -27,8 +27,8 @@ def hourly_word_count_query(lines: DataFrame, watermark: str | None = None) -> D
     src = lines.withColumn("_at", F.col("arrived_at").cast("timestamp"))
     if watermark:
         src = src.withWatermark("_at", watermark)
-    toks = src.select(F.window("_at", "1 hour").alias("w"), F.explode(tokens("line")).alias("word"))
-    return (toks.groupBy("w", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    toks = src.select("_at", F.explode(tokens("line")).alias("word"))
+    return (toks.groupBy(F.window("_at", "1 hour").alias("w"), "word").agg(F.count(F.lit(1)).alias("cnt"))
                 .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "word", "cnt"))
 
 
