@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kvflow.functions.hashing import hash_partition_of
 from kvflow.functions.records import format_record
 from kvflow.functions.text import strip_trailing_slash
+from kvflow.operators.joins import join_lookup
 from kvflow.plans.wordcount import words
 from kvflow.session import scratch_path
 from kvflow.sinks.output import overlapping_path, write_table
@@ -55,7 +56,7 @@ def union_inputs(spark: SparkSession, base: str) -> DataFrame:
     files = load_table(spark, base, "input_files")
     job_files = job_input_files(jobs, files)
     lines = load_table(spark, base, "text_lines").select("file_id", "offset", "line")
-    return job_files.join(lines, "file_id").select("job_id", "file_id", "offset", "line")
+    return join_lookup(lines, job_files, "file_id").select("job_id", "file_id", "offset", "line")
 
 
 def runnable_word_count_jobs(jobs: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def job_word_pairs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame
     job_files = job_input_files(jobs, files).join(
         jobs.select("job_id", "min_length", "case_fold"), "job_id")
     lines = load_table(spark, base, "text_lines").select("file_id", "line")
-    joined = job_files.join(lines, "file_id")
+    joined = join_lookup(lines, job_files, "file_id")
     pairs = words(joined, min_length=F.col("min_length"), case_fold=F.col("case_fold"), keep=["job_id"])
     return jobs, pairs
 
@@ -83,38 +84,58 @@ def job_word_pairs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame
 def job_spec_word_counts(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
     """Run every valid word-count job and return (job_id, word, cnt).
 
-    All jobs are counted in one Spark job; the combined result is
-    checkpointed and each job's share is then written below
-    ``output_root`` + its output path, with ``reducers`` files (text hash
-    placement, sorted by word) or, for a map-only job, its raw
-    ``word,1`` pairs.  The job list is small and fixed, so the loop over
-    jobs runs on the driver; the data never does.
+    All jobs are counted in one Spark job, staged once as a table
+    partitioned by job (map-only jobs also stage their raw pairs).  Each
+    job's output is then written below ``output_root`` + its output path
+    from its own staged partition: ``reducers`` files placed by the text
+    hash and sorted by word, or, for a map-only job, its ``word,1`` pairs.
+    The job list is small and fixed, so the loop over jobs runs on the
+    driver; the data never does.
     """
     root = (output_root or scratch_path(spark, "job_spec_word_counts")).rstrip("/")
+    staged = scratch_path(spark, "job_spec_word_counts_staged")
     jobs, pairs = job_word_pairs(spark, base)
-    counts = pairs.groupBy("job_id", "word").agg(F.count(F.lit(1)).alias("cnt")).checkpoint(eager=True)
     specs = jobs.select("job_id", "output_path", "input_paths", "reducers").collect()
+    map_only = [spec.job_id for spec in specs if spec.reducers == 0]
+    counts = pairs.groupBy("job_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    counts.write.partitionBy("job_id").parquet(f"{staged}/counts")
+    if map_only:
+        pairs.where(F.col("job_id").isin(map_only)).write.partitionBy("job_id").parquet(f"{staged}/pairs")
 
     def write_one(spec):
         out = root + "/" + spec.output_path.lstrip("/")
         if overlapping_path(out, [root + "/" + p.lstrip("/") for p in spec.input_paths]):
             return
         if spec.reducers == 0:
-            mapped = pairs.where(F.col("job_id") == spec.job_id).select(
-                format_record("word", F.lit(1)).alias("value"))
-            mapped.write.mode("overwrite").text(out)
+            src = f"{staged}/pairs/job_id={spec.job_id}"
+            if _exists(spark, src):
+                (spark.read.parquet(src).select(format_record("word", F.lit(1)).alias("value"))
+                      .write.mode("overwrite").options(**_FAST_COMMIT).text(out))
             return
-        mine = counts.where(F.col("job_id") == spec.job_id)
-        lines = mine.select(format_record("word", "cnt").alias("value"), "word",
-                            hash_partition_of("word", spec.reducers).alias("part"))
+        src = f"{staged}/counts/job_id={spec.job_id}"
+        if not _exists(spark, src):
+            return
+        lines = spark.read.parquet(src).select(format_record("word", "cnt").alias("value"), "word",
+                                               hash_partition_of("word", spec.reducers).alias("part"))
         (lines.repartitionById(spec.reducers, F.col("part")).sortWithinPartitions("word")
-              .select("value").write.mode("overwrite").text(out))
+              .select("value").write.mode("overwrite").options(**_FAST_COMMIT).text(out))
 
     # the writes are independent Spark jobs; submitting them from a few
     # driver threads lets the scheduler run them side by side
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(write_one, specs))
-    return counts
+    return spark.read.parquet(f"{staged}/counts").select(
+        F.col("job_id").cast("bigint").alias("job_id"), "word", "cnt")
+
+
+# task output is moved into place once, at task commit, instead of twice
+_FAST_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def overwrite_output(spark: SparkSession, base: str, cutoff: str = "2026-10-01") -> DataFrame:

@@ -21,6 +21,7 @@ from kvflow.operators.aggregates import sum_by_key as add_by_key, value_stats
 from kvflow.operators.callbacks import Reducer, reduce_groups as run_reduce_groups
 from kvflow.operators.callbacks import reduce_partitions as run_reduce_partitions, reduce_records as run_reduce_records
 from kvflow.operators.callbacks import partition_and_sort
+from kvflow.operators.joins import join_lookup
 from kvflow.operators.ordering import with_global_position
 from kvflow.plans.wordcount import hash_part_sql
 from kvflow.operators.partitioning import partition_profile, weighted_range_parts, with_custom_partition
@@ -275,7 +276,7 @@ def scan_pairs(spark: SparkSession, base: str, quarantine: str) -> tuple[DataFra
     """(usable pairs, number of quarantined records)."""
     files = sequence_files(load_table(spark, base, "input_files")).select("file_id").distinct() \
         .withColumn("_known", F.lit(True))
-    tagged = _pairs(spark, base).join(files, "file_id", "left")
+    tagged = join_lookup(_pairs(spark, base), files, "file_id", "left")
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown file"))
                .when(F.col(KEY).isNull(), F.lit("null key")))
     bad = tagged.where(reason.isNotNull()).select("file_id", "record_no", KEY, VALUE, reason.alias("reason"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.functions.text import is_blank
+from kvflow.operators.joins import join_lookup
 from kvflow.session import scratch_path
 from kvflow.sinks.output import write_table
 from kvflow.sources.catalog import sequence_files, text_files
@@ -79,7 +80,7 @@ def orphan_rows(spark: SparkSession, base: str) -> DataFrame:
     ]
     counts = []
     for source, rows, known, key in checks:
-        orphans = rows.join(known, key, "left_anti")
+        orphans = join_lookup(rows, known, key, "left_anti")
         write_table(orphans, f"{root}/{source}", [table_path(base, source)])
         counts.append(spark.read.parquet(f"{root}/{source}").select(
             F.lit(source).alias("source"), F.lit(1).alias("_one")))

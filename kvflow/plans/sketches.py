@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.functions.text import strip_trailing_slash, token_count, tokens, utf8_length
+from kvflow.operators.joins import join_lookup
 from kvflow.sources.tables import load_table
 
 # lgConfigK = 14 gives a relative standard error of about 0.8%
@@ -42,7 +43,7 @@ def approx_distinct_words_per_folder(spark: SparkSession, base: str) -> DataFram
         F.hll_sketch_agg("word", HLL_LG_K).alias("sk"))
     folders = load_table(spark, base, "input_files").select(
         "file_id", strip_trailing_slash("input_dir").alias("folder"))
-    return (per_file.join(folders, "file_id").groupBy("folder")
+    return (join_lookup(per_file, folders, "file_id").groupBy("folder")
                     .agg(F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("distinct_words")))
 
 

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kvflow.functions.text import is_blank, strip_trailing_slash, token_count, utf8_length
+from kvflow.operators.joins import join_lookup
 from kvflow.plans.quality import distinct_lines
 from kvflow.plans.wordcount import count_words, words
+from kvflow.session import checkpoint_root
 from kvflow.sources.catalog import files_of_folder, text_files
 from kvflow.sources.tables import load_table
 
@@ -39,7 +41,7 @@ def word_count_by_file(spark: SparkSession, base: str) -> DataFrame:
 
 def _folder_word_counts(spark, base) -> DataFrame:
     per_file = file_word_counts(_unique_lines(spark, base))
-    return (per_file.join(_folders(spark, base), "file_id")
+    return (join_lookup(per_file, _folders(spark, base), "file_id")
                     .groupBy("folder", "word").agg(F.sum("cnt").cast("bigint").alias("cnt")))
 
 
@@ -69,8 +71,13 @@ def document_frequency(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tf_idf(spark: SparkSession, base: str) -> DataFrame:
-    """tf * idf for every (file, word): tf within the file, idf = ln(files / files with the word)."""
-    per_file = file_word_counts(_unique_lines(spark, base))
+    """tf * idf for every (file, word): tf within the file, idf = ln(files / files with the word).
+
+    The per-file counts feed three aggregations; they are checkpointed once
+    so the lines are tokenised once, not once per branch.
+    """
+    checkpoint_root(spark)
+    per_file = file_word_counts(_unique_lines(spark, base)).checkpoint(eager=True)
     totals = per_file.groupBy("file_id").agg(F.sum("cnt").alias("_tokens"))
     df = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     n_docs = totals.agg(F.count(F.lit(1)).alias("_D"))
@@ -130,7 +137,7 @@ def text_scan(spark: SparkSession, base: str, folder: str = "/data/raw/app_logs/
     """The text files of one folder as (path, file_id, offset, line), each position once."""
     files = files_of_folder(text_files(load_table(spark, base, "input_files")), folder).select("file_id", "path")
     lines = load_table(spark, base, "text_lines").select("file_id", "offset", "line")
-    return distinct_lines(lines.join(files, "file_id")).select("path", "file_id", "offset", "line")
+    return distinct_lines(join_lookup(lines, files, "file_id")).select("path", "file_id", "offset", "line")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -20,6 +20,7 @@ from kvflow.functions.records import format_record, parse_record
 from kvflow.functions.text import char_length, fold_case, is_blank, token_count, tokens
 from kvflow.operators.callbacks import Mapper, map_partitions, map_records as run_map_records
 from kvflow.operators.counters import counters_frame, observe_counters
+from kvflow.operators.joins import join_lookup
 from kvflow.operators.ordering import with_global_position, with_partition_rank, with_row_position
 from kvflow.session import scratch_path
 from kvflow.sinks.output import write_partition_files, write_single_text_file
@@ -283,7 +284,7 @@ def map_partitions_job(spark: SparkSession, base: str) -> DataFrame:
         "file_id", F.lit(None).cast("bigint").alias("offset"), F.lit(None).cast("string").alias("line"))
     partial = map_partitions(lines.unionByName(files), BlankLineMapper(), "file_id bigint, blank_lines bigint")
     known = files.select("file_id")
-    return (partial.join(known, "file_id", "left_semi")
+    return (join_lookup(partial, known, "file_id", "left_semi")
                    .groupBy("file_id").agg(F.sum("blank_lines").cast("bigint").alias("blank_lines")))
 
 

@@ -76,13 +76,40 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+# a table at least this large that arrives in fewer splits than the cluster
+# has cores is spread over all cores before any per-row work
+SPREAD_MIN_BYTES = 8 * 1024 * 1024
+
+
+def load_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
     """Read one job table with its declared schema.
 
     Parquet checks the declared types against the file footer when it
     reads, so a table with a changed column type fails instead of being
-    silently re-typed.
+    silently re-typed.  A large table stored as one or a few row groups
+    would be read by a few tasks only; with ``spread`` its rows are then
+    dealt round-robin over the cluster's cores.  A table in many splits
+    (the normal case for big data) is left as it is read.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}")
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    path = table_path(base, name)
+    df = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if spread:
+        df = spread_small_scan(spark, df, path)
+    return df
+
+
+def _bytes_at(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def spread_small_scan(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Repartition a scan of a large input that yields fewer splits than cores."""
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores or _bytes_at(spark, path) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)
