@@ -21,13 +21,14 @@ from __future__ import annotations
 
 from typing import Callable
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.functions.hashing import hash_partition_of
 from kvflow.operators.callbacks import Mapper, Reducer, map_partitions, partition_and_sort, reduce_partitions
 from kvflow.operators.partitioning import with_custom_partition
-from kvflow.plans.wordcount import python_tokens
 from kvflow.sources.tables import load_table
 
 
@@ -91,14 +92,19 @@ def _place(df: DataFrame, key: str, n: int, partitioner, part_col: Column | None
 
 
 class TokenMapper(Mapper):
-    """Word-count mapper in Python: one ``(word, 1)`` per token, skipping null lines."""
+    """Word-count mapper in Python with in-mapper combining.
+
+    Each Arrow batch of lines is split with vectorised pandas string
+    operations and emits ``(word, n)`` once per distinct word of the batch,
+    so a frequent word costs one pair per batch instead of one per token.
+    """
 
     def map_batch(self, batch, ctx):
-        out = []
-        for line in batch["line"]:
-            if isinstance(line, str):
-                out.extend((t, 1) for t in python_tokens(line))
-        return out
+        lines = batch["line"].dropna()
+        toks = lines.str.split(r"[ \t\n\r\f]+", regex=True).explode()
+        toks = toks[toks.notna() & (toks != "")]
+        counts = toks.value_counts()
+        return pd.DataFrame({"word": counts.index.astype(object), "n": counts.to_numpy("int64")})
 
 
 class SumReducer(Reducer):

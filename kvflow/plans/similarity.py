@@ -33,9 +33,15 @@ def file_word_sets(lines: DataFrame) -> DataFrame:
 
 
 def minhash_signatures(word_sets: DataFrame, num_hashes: int) -> DataFrame:
-    """(file_id, sig array<bigint>): per hash function, the minimum over the file's words."""
-    mins = [F.min(F.xxhash64("word", F.lit(i))).alias(f"h{i}") for i in range(num_hashes)]
-    return word_sets.groupBy("file_id").agg(*mins).select(
+    """(file_id, sig array<bigint>): per hash function, the minimum over the file's words.
+
+    Each word is hashed once to 64 bits; the hash functions then rehash
+    that number with different seeds, which is much cheaper than hashing
+    the string again for every function.
+    """
+    hashed = word_sets.select("file_id", F.xxhash64("word").alias("_h"))
+    mins = [F.min(F.xxhash64("_h", F.lit(i))).alias(f"h{i}") for i in range(num_hashes)]
+    return hashed.groupBy("file_id").agg(*mins).select(
         "file_id", F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig"))
 
 
