@@ -10,8 +10,13 @@ its own partition.
 
 from __future__ import annotations
 
+from typing import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kvflow.session import checkpoint_root
 
@@ -46,13 +51,28 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "pos")
 
 
 def with_running_total(df: DataFrame, order: list[Column], weight: str, name: str) -> DataFrame:
-    """Add the running sum of ``weight`` in the total order ``order`` (this row included)."""
+    """Add the running sum of ``weight`` in the total order ``order`` (this row included).
+
+    Within a partition the sum runs over the rows in their sorted order in
+    one vectorised pass per Arrow batch, so no further shuffle is needed;
+    the sums of earlier partitions are added from the per-partition totals.
+    """
     ix = _indexed(df.orderBy(*order))
     offsets = _partition_offsets(ix, F.col(weight))
-    local = Window.partitionBy("_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
-    return (ix.join(F.broadcast(offsets), "_pid")
-              .withColumn(name, F.col("_before") + F.sum(weight).over(local))
-              .drop("_pid", "_idx", "_before"))
+    schema = T.StructType(ix.schema.fields + [T.StructField("_local", T.LongType())])
+
+    def local_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carry = 0
+        for b in batches:
+            w = pc.fill_null(b.column(weight).cast(pa.int64()), 0)
+            sums = pc.add(pc.cumulative_sum(w), carry)
+            if len(sums):
+                carry = sums[-1].as_py()
+            yield pa.RecordBatch.from_arrays(b.columns + [sums], names=b.schema.names + ["_local"])
+
+    return (ix.mapInArrow(local_sums, schema).join(F.broadcast(offsets), "_pid")
+              .withColumn(name, F.col("_before") + F.col("_local"))
+              .drop("_pid", "_idx", "_before", "_local"))
 
 
 def with_row_position(df: DataFrame, name: str = "pos") -> DataFrame:
