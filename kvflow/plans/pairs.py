@@ -236,7 +236,8 @@ def identity_sort_job(spark: SparkSession, base: str, n: int = 4) -> DataFrame:
 def map_only_job(spark: SparkSession, base: str, modulus: int = 10) -> DataFrame:
     """The key_mod mapper with zero reducers: written per input split, no shuffle."""
     out = scratch_path(spark, "map_only_job")
-    mapped = _pairs(spark, base).select("file_id", "record_no", remainder(VALUE, modulus).alias("mod_key"),
+    # read as stored: a map-only job writes one file per input split and never shuffles
+    mapped = load_table(spark, base, "kv_records", spread=False).select("file_id", "record_no", remainder(VALUE, modulus).alias("mod_key"),
                                         F.lit(1).cast("bigint").alias("one"))
     write_table(mapped, out, [table_path(base, "kv_records")])
     return spark.read.parquet(out)

@@ -47,7 +47,14 @@ def minhash_signatures(word_sets: DataFrame, num_hashes: int) -> DataFrame:
 
 def near_duplicate_pairs(word_sets: DataFrame, threshold: float = 0.8, bands: int = 20,
                          rows: int = 5) -> DataFrame:
-    """(file_a, file_b, jaccard) for file pairs with exact Jaccard >= ``threshold``, found by LSH."""
+    """(file_a, file_b, jaccard) for file pairs with exact Jaccard >= ``threshold``, found by LSH.
+
+    The word sets feed the signatures, the set sizes and both sides of the
+    exact check, so they are checkpointed once instead of being rebuilt
+    from the lines for each.
+    """
+    checkpoint_root(word_sets.sparkSession)
+    word_sets = word_sets.checkpoint(eager=True)
     sigs = minhash_signatures(word_sets, bands * rows)
     buckets = sigs.select("file_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),

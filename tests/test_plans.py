@@ -222,3 +222,12 @@ def test_building_a_job_runs_no_spark_action(spark, sf_small):
         assert tracker.getJobIdsForGroup("lazy-check") == []
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_map_only_job_plan_has_no_exchange(spark, sf_mid):
+    from kvflow.functions import remainder
+    mapped = load_table(spark, sf_mid, "kv_records", spread=False).select(
+        "file_id", remainder("rec_value", 10).alias("mod_key"))
+    assert "Exchange" not in mapped._jdf.queryExecution().executedPlan().toString()
+    out = pairs.map_only_job(spark, sf_mid)
+    assert out.count() == load_table(spark, sf_mid, "kv_records").count()
