@@ -93,4 +93,7 @@ JOBS = {
     "incremental_word_count_merge": (inc.incremental_word_count_merge, wc.WORD_COUNT_SQL),
     "map_reduce": (mr.map_reduce_job, wc.WORD_COUNT_SQL),
     "run_failure_model": (fm.run_failure_model, None),
+    "phase_counter_totals": (rn.phase_counter_totals, rn.PHASE_COUNTER_TOTALS_SQL),
+    "task_retry_rate_by_job": (rn.task_retry_rate_by_job, rn.TASK_RETRY_RATE_BY_JOB_SQL),
+    "word_count_sequence_output": (wc.word_count_sequence_output, wc.WORD_COUNT_SQL),
 }

@@ -87,6 +87,28 @@ def failed_task_attempts(spark: SparkSession, base: str) -> DataFrame:
     return per_task.where((F.col("attempts") >= 2) | F.col("_any_failed")).drop("_any_failed")
 
 
+def task_phase(task_id="task_id"):
+    """'map' for m_ tasks, 'reduce' for r_ tasks, else 'other'."""
+    t = F.col(task_id)
+    return F.when(t.startswith("m_"), "map").when(t.startswith("r_"), "reduce").otherwise("other")
+
+
+def phase_counter_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Counter totals per run and task phase (map or reduce), from successful, deduplicated reports."""
+    reports = load_table(spark, base, "task_counters").withColumn("phase", task_phase())
+    return report_totals(reports, ["run_id", "phase"])
+
+
+def task_retry_rate_by_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per defined job with reported tasks: tasks, tasks retried (two or more attempts), and their share."""
+    reports = load_table(spark, base, "task_counters")
+    per_task = reports.groupBy("run_id", "task_id").agg(F.count_distinct("attempt").alias("attempts"))
+    runs_ = load_table(spark, base, "job_runs").select("run_id", "job_id")
+    per_job = per_task.join(runs_, "run_id").groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("tasks"), F.count_if(F.col("attempts") >= 2).alias("retried"))
+    return per_job.withColumn("retry_share", F.col("retried") / F.col("tasks"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _RUNS_SQL = "(SELECT * REPLACE (upper(trim(status)) AS status) FROM job_runs)"
@@ -132,3 +154,17 @@ SELECT run_id, task_id, count(DISTINCT attempt)::BIGINT AS attempts, max(attempt
        bool_or(succeeded) AS ok
 FROM task_counters GROUP BY run_id, task_id
 HAVING count(DISTINCT attempt) >= 2 OR bool_or(NOT succeeded)"""
+
+PHASE_COUNTER_TOTALS_SQL = """
+SELECT run_id, CASE WHEN starts_with(task_id, 'm_') THEN 'map' WHEN starts_with(task_id, 'r_') THEN 'reduce'
+                    ELSE 'other' END AS phase,
+       lower(counter_group) AS counter_group, lower(counter_name) AS counter_name, sum(delta)::BIGINT AS total
+FROM (SELECT DISTINCT * FROM task_counters) WHERE succeeded
+GROUP BY 1, 2, 3, 4"""
+
+TASK_RETRY_RATE_BY_JOB_SQL = """
+SELECT r.job_id, count(*)::BIGINT AS tasks, count(*) FILTER (WHERE t.attempts >= 2)::BIGINT AS retried,
+       (count(*) FILTER (WHERE t.attempts >= 2)) / count(*) AS retry_share
+FROM (SELECT run_id, task_id, count(DISTINCT attempt) AS attempts FROM task_counters GROUP BY 1, 2) t
+JOIN job_runs r ON r.run_id = t.run_id
+GROUP BY r.job_id"""

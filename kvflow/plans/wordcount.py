@@ -228,6 +228,14 @@ def counters(spark: SparkSession, base: str) -> DataFrame:
     return counters_frame(spark, "app", {k: totals.get(k, 0) for k in order})
 
 
+def word_count_sequence_output(spark: SparkSession, base: str) -> DataFrame:
+    """Word count written as a block-compressed SequenceFile of (word, count) and read back."""
+    from kvflow.sources.pair_files import read_pair_file, write_pair_file
+    out = scratch_path(spark, "word_count_sequence_output")
+    write_pair_file(count_words(_lines(spark, base)), out, "word", "cnt")
+    return read_pair_file(spark, out, "word", "cnt")
+
+
 # ---------------------------------------------------------------- Python mapper jobs
 
 _DELIMS = re.compile(r"[ \t\n\r\f]+")
