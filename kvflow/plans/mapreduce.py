@@ -52,43 +52,36 @@ def map_reduce(df: DataFrame, key: str = "key",
         mapped = df
     if num_reducers == 0:
         return mapped
-    part_col = None
-    if num_reducers:
-        if partitioner is None:
-            part_col = hash_partition_of(key, num_reducers)
-        elif isinstance(partitioner, Column):
-            part_col = partitioner
-        else:
-            part_col = None  # a Python partitioner is applied where rows are placed
+    key_order = list(order or []) + [F.col(key).asc_nulls_first()]
     if isinstance(reducer, dict):
+        # aggregate first (partial aggregation), then place and sort the smaller result
         out = mapped.groupBy(key).agg(*[c.alias(n) for n, c in reducer.items()])
         if num_reducers:
-            out = _place(out, key, num_reducers, partitioner, part_col)
+            out = _place(out, key, num_reducers, partitioner)
             if sort:
-                out = out.sortWithinPartitions(*(list(order or []) + [F.col(key).asc_nulls_first()]))
+                out = out.sortWithinPartitions(*key_order)
         return out
     if isinstance(reducer, Reducer):
-        if partitioner is not None and not isinstance(partitioner, Column):
-            mapped = with_custom_partition(mapped, key, num_reducers, partitioner, "_p")
+        part_col = None
+        if num_reducers:
+            mapped = _with_part(mapped, key, num_reducers, partitioner)
             part_col = F.col("_p")
         return reduce_partitions(mapped, key, reducer, reduce_schema, num_reducers, part_col,
                                  order, params, counters)
     # identity reducer: a partitioned sort (or only a partitioning when sorting is off)
-    if num_reducers:
-        out = _place(mapped, key, num_reducers, partitioner, part_col)
-    else:
-        out = mapped.repartition(key)
-    if sort:
-        out = out.sortWithinPartitions(*(list(order or []) + [F.col(key).asc_nulls_first()]))
-    return out
+    out = _place(mapped, key, num_reducers, partitioner) if num_reducers else mapped.repartition(key)
+    return out.sortWithinPartitions(*key_order) if sort else out
 
 
-def _place(df: DataFrame, key: str, n: int, partitioner, part_col: Column | None) -> DataFrame:
-    if partitioner is not None and not isinstance(partitioner, Column):
-        placed = with_custom_partition(df, key, n, partitioner, "_p")
-    else:
-        placed = df.withColumn("_p", part_col if part_col is not None else hash_partition_of(key, n))
-    return placed.repartitionById(n, F.col("_p")).drop("_p")
+def _with_part(df: DataFrame, key: str, n: int, partitioner) -> DataFrame:
+    """Add ``_p``, the reducer of each row: text hash, a Column, or a Python function."""
+    if partitioner is None:
+        return df.withColumn("_p", hash_partition_of(key, n))
+    return with_custom_partition(df, key, n, partitioner, "_p")
+
+
+def _place(df: DataFrame, key: str, n: int, partitioner) -> DataFrame:
+    return _with_part(df, key, n, partitioner).repartitionById(n, F.col("_p")).drop("_p")
 
 
 class TokenMapper(Mapper):

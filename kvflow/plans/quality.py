@@ -10,12 +10,12 @@ from __future__ import annotations
 from typing import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kvflow.functions.text import is_blank
 from kvflow.operators.joins import join_lookup
-from kvflow.session import scratch_path
+from kvflow.session import checkpoint_root, scratch_path
 from kvflow.sinks.output import write_table
 from kvflow.sources.catalog import sequence_files, text_files
 from kvflow.sources.tables import load_table, table_path
@@ -119,17 +119,46 @@ def duplicate_lines(spark: SparkSession, base: str) -> DataFrame:
                 .where(F.col("files") >= 2))
 
 
-def _lateness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by file, then arrival: find each row's latest earlier arrival of a larger offset.
+_SLICE_SCHEMA = ("kind string, file_id bigint, offset bigint, _arr bigint, prev_arr bigint, pid int")
 
-    A stack per file keeps the candidates: each later row with an offset at
-    least as large makes earlier ones useless, so offsets decrease from the
-    bottom of the stack to the top and arrivals increase.  Rows that arrive
-    at the same instant are answered before any of them is pushed, because
-    only strictly earlier arrivals count.
+
+def _slice_lateness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One slice of lines sorted by (file, arrival, offset): answer what the slice can answer.
+
+    For each line, the latest strictly earlier arrival of a line at a larger
+    offset in the same file is looked up in a monotonic stack: each later
+    line with an offset at least as large makes earlier ones useless, so
+    offsets decrease from the bottom of the stack to the top and arrivals
+    increase.  Lines arriving at the same instant are answered before any
+    of them is pushed.  Output rows:
+
+    * ``late`` - answered inside the slice (``prev_arr`` is the answer);
+    * ``open`` - no candidate inside the slice; earlier slices may hold one;
+    * ``stack`` - the stack left at the end of each file in the slice: the
+      only lines of this slice that can answer lines of later slices.
     """
     import bisect
-    out_f, out_o, out_a, out_l = [], [], [], []
+    from pyspark import TaskContext
+    pid = TaskContext.get().partitionId()
+    out = {"kind": [], "file_id": [], "offset": [], "_arr": [], "prev_arr": []}
+
+    def emit(kind, f, o, a, p):
+        out["kind"].append(kind)
+        out["file_id"].append(f)
+        out["offset"].append(o)
+        out["_arr"].append(a)
+        out["prev_arr"].append(p)
+
+    def flush():
+        n = len(out["kind"])
+        batch = pa.RecordBatch.from_pydict({
+            "kind": pa.array(out["kind"], pa.string()), "file_id": pa.array(out["file_id"], pa.int64()),
+            "offset": pa.array(out["offset"], pa.int64()), "_arr": pa.array(out["_arr"], pa.int64()),
+            "prev_arr": pa.array(out["prev_arr"], pa.int64()), "pid": pa.array([pid] * n, pa.int32())})
+        for v in out.values():
+            v.clear()
+        return batch
+
     cur_file = None
     offs: list[int] = []      # negated offsets, ascending, for bisect
     arrs: list[int] = []
@@ -145,46 +174,78 @@ def _lateness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             arrs.append(a)
         pending.clear()
 
+    def close_file():
+        push_pending()
+        for no, a in zip(offs, arrs):
+            emit("stack", cur_file, -no, a, None)
+
     for b in batches:
         d = b.to_pydict()
         for f, o, a in zip(d["file_id"], d["offset"], d["_arr"]):
             if f != cur_file:
+                if cur_file is not None:
+                    close_file()
                 cur_file, offs, arrs, pending, pending_at = f, [], [], [], None
             if a != pending_at:
                 push_pending()
                 pending_at = a
-            # topmost stack entry with offset > o: negated offsets are ascending
+            # topmost stack entry with an offset larger than o
             i = bisect.bisect_left(offs, -o)
             if i > 0:
-                out_f.append(f)
-                out_o.append(o)
-                out_a.append(a)
-                out_l.append((a - arrs[i - 1]) / 1e6)
+                emit("late", f, o, a, arrs[i - 1])
+            else:
+                emit("open", f, o, a, None)
             pending.append((o, a))
-        if len(out_f) >= 8192:
-            yield pa.RecordBatch.from_pydict({"file_id": out_f, "offset": out_o, "_arr": out_a,
-                                              "lateness_seconds": out_l})
-            out_f, out_o, out_a, out_l = [], [], [], []
-    yield pa.RecordBatch.from_pydict(
-        {"file_id": pa.array(out_f, pa.int64()), "offset": pa.array(out_o, pa.int64()),
-         "_arr": pa.array(out_a, pa.int64()), "lateness_seconds": pa.array(out_l, pa.float64())})
+        if len(out["kind"]) >= 8192:
+            yield flush()
+    if cur_file is not None:
+        close_file()
+    yield flush()
 
 
 def late_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Lines delivered after a line further on in the same file had already arrived.
+    """Lines delivered after a line further on in the same file had already arrived."""
+    lines = distinct_lines(load_table(spark, base, "text_lines").select("file_id", "offset", "arrived_at"))
+    return late_line_report(lines)
+
 
-    Lines are partitioned by file and sorted by arrival; one pass per file
-    with a monotonic stack finds, for every line, the latest earlier arrival
-    of a line at a larger offset.  Work is O(n log n) per file and memory is
-    bounded by the stack, which stays small when most lines arrive in order.
+def late_line_report(lines: DataFrame, slices: int | None = None) -> DataFrame:
+    """(file_id, offset, arrived_at, lateness_seconds) for every late line of ``lines``.
+
+    ``lines`` holds one row per (file_id, offset) with its arrived_at.
+    lateness_seconds is the line's arrival minus the latest earlier arrival
+    of a line at a larger offset.  The lines are range-partitioned by
+    (file, arrival), so a large file is split over many tasks.  Each task
+    answers what its own slice can (a monotonic stack, one pass); lines it
+    cannot answer are late only if an earlier slice of their file holds a
+    larger offset, which a small per-slice table of maximum offsets
+    decides, and only those lines are joined to the earlier slices' stacks.
     """
-    lines = distinct_lines(load_table(spark, base, "text_lines").select("file_id", "offset", "arrived_at"))
+    spark = lines.sparkSession
+    checkpoint_root(spark)
     keyed = lines.select("file_id", "offset", F.unix_micros(F.col("arrived_at").cast("timestamp")).alias("_arr"))
-    ordered = keyed.repartition("file_id").sortWithinPartitions("file_id", "_arr", "offset")
-    late = ordered.mapInArrow(_lateness, "file_id bigint, offset bigint, _arr bigint, lateness_seconds double")
+    n = slices or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # equal (file, arrival) keys always land in one slice, so ties never straddle slices
+    ordered = (keyed.repartitionByRange(n, "file_id", "_arr")
+                    .sortWithinPartitions("file_id", "_arr", "offset"))
+    parts = ordered.mapInArrow(_slice_lateness, _SLICE_SCHEMA).checkpoint(eager=True)
+    local = parts.where(F.col("kind") == "late").select("file_id", "offset", "_arr", "prev_arr")
+    stack = parts.where(F.col("kind") == "stack").select("file_id", "pid", "offset", "_arr")
+    seg = stack.groupBy("file_id", "pid").agg(F.max("offset").alias("seg_max"))
+    earlier = Window.partitionBy("file_id").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    prev_max = seg.select("file_id", "pid", F.max("seg_max").over(earlier).alias("prev_max"))
+    maybe = (parts.where(F.col("kind") == "open").select("file_id", "pid", "offset", "_arr")
+                  .join(prev_max, ["file_id", "pid"]).where(F.col("offset") < F.col("prev_max")))
+    u, s = maybe.alias("u"), stack.alias("s")
+    crossed = (u.join(s, (F.col("u.file_id") == F.col("s.file_id")) & (F.col("s.pid") < F.col("u.pid"))
+                      & (F.col("s.offset") > F.col("u.offset")))
+                .groupBy(F.col("u.file_id").alias("file_id"), F.col("u.offset").alias("offset"),
+                         F.col("u._arr").alias("_arr"))
+                .agg(F.max(F.col("s._arr")).alias("prev_arr")))
+    late = local.unionByName(crossed)
     return late.select("file_id", "offset",
                        F.timestamp_micros("_arr").cast("timestamp_ntz").alias("arrived_at"),
-                       "lateness_seconds")
+                       ((F.col("_arr") - F.col("prev_arr")) / 1e6).alias("lateness_seconds"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

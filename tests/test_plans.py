@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from kvflow.plans import failure_model, incremental, jobspecs, pairs, similarity, sketches, wordcount
+from kvflow.plans import failure_model, incremental, jobspecs, pairs, quality, similarity, sketches, wordcount
 from kvflow.session import scratch_path
 from kvflow.sources.tables import load_table
 from tests.oracle import duck
@@ -231,3 +231,27 @@ def test_map_only_job_plan_has_no_exchange(spark, sf_mid):
     assert "Exchange" not in mapped._jdf.queryExecution().executedPlan().toString()
     out = pairs.map_only_job(spark, sf_mid)
     assert out.count() == load_table(spark, sf_mid, "kv_records").count()
+
+
+@pytest.mark.parametrize("slices", [1, 7, 40])
+def test_late_lines_across_slices_match_brute_force(spark, slices):
+    import datetime as dt
+    rnd = random.Random(slices)
+    rows = []
+    for fid, n in [(1, 600), (2, 40), (3, 1)]:
+        t0 = dt.datetime(2026, 9, 1)
+        arrivals = list(range(n))
+        for _ in range(n // 5):  # made-up disorder: swap some arrivals, add equal arrival times
+            i, j = rnd.randrange(n), rnd.randrange(n)
+            arrivals[i], arrivals[j] = arrivals[j], arrivals[i]
+        for k in range(n):
+            rows.append((fid, k * 10, t0 + dt.timedelta(seconds=arrivals[k] // 2)))
+    df = spark.createDataFrame(rows, "file_id bigint, offset bigint, arrived_at timestamp_ntz")
+    got = {(r.file_id, r.offset): r.lateness_seconds
+           for r in quality.late_line_report(df, slices=slices).collect()}
+    want = {}
+    for f, o, a in rows:
+        earlier = [b for g, p, b in rows if g == f and p > o and b < a]
+        if earlier:
+            want[(f, o)] = (a - max(earlier)).total_seconds()
+    assert got == want
