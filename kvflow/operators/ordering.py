@@ -84,13 +84,17 @@ def with_row_position(df: DataFrame, name: str = "pos") -> DataFrame:
               .drop("_pid", "_idx", "_before"))
 
 
-def with_partition_rank(df: DataFrame, part: str, order: list[Column], name: str = "pos",
-                        dense: bool = False) -> DataFrame:
-    """1-based rank of each row within its partition in ``order``.
-
-    The window is partitioned by ``part``, so each reducer's rows are ranked
-    in their own task, as each reducer sorts its own keys.
+def with_partition_rank(df: DataFrame, part: str, order: list[Column], name: str = "pos") -> DataFrame:
+    """1-based position of each row within its partition ``part`` in ``order``.
+
+    A window partitioned by ``part`` would sort each partition in one task,
+    and there may be only a handful of partitions.  Instead all rows are
+    sorted by (part, order) in parallel, numbered globally, and each row's
+    number is shifted by the first number of its partition (one small row
+    per partition).
     """
-    w = Window.partitionBy(part).orderBy(*order)
-    fn = F.dense_rank() if dense else F.row_number()
-    return df.withColumn(name, fn.over(w).cast("bigint"))
+    ranked = with_global_position(df, [F.col(part)] + list(order), "_g")
+    starts = ranked.groupBy(part).agg(F.min("_g").alias("_start"))
+    return (ranked.join(F.broadcast(starts), part)
+                  .withColumn(name, (F.col("_g") - F.col("_start") + 1).cast("bigint"))
+                  .select(*df.columns, name))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from typing import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,9 +81,11 @@ def partition_profile(pairs: DataFrame, key: str, part: str, n: int) -> DataFram
     reaches one task as raw rows.  Empty partitions appear with zeros.
     """
     per_key = pairs.groupBy(part, key).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = per_key.where(F.col(key).isNotNull()).withColumn(
-        "_r", F.row_number().over(Window.partitionBy(part).orderBy(F.col("_n").desc(), F.col(key))))
-    top = ranked.where("_r = 1").select(part, F.col(key).alias("top_key"), F.col("_n").alias("top_pairs"))
+    # largest key per partition, ties to the smallest key: min_by aggregates partially
+    best = F.min_by(F.struct(F.col(key).alias("k"), F.col("_n").alias("n")),
+                    F.struct((-F.col("_n")).alias("neg"), F.col(key).alias("k")))
+    top = (per_key.where(F.col(key).isNotNull()).groupBy(part).agg(best.alias("_best"))
+                  .select(part, F.col("_best.k").alias("top_key"), F.col("_best.n").alias("top_pairs")))
     sizes = per_key.groupBy(part).agg(F.sum("_n").alias("pairs"))
     total = sizes.agg(F.sum("pairs").alias("_all"))
     spark = pairs.sparkSession
