@@ -55,7 +55,7 @@ class Counters:
 
     Backed by a Spark accumulator, so totals are read on the driver after
     the action.  A task that is retried adds its counts again; where exact
-    totals matter under failures, count with ``DataFrame.observe`` instead.
+    totals matter under failures, count with an aggregate over the data instead.
     """
 
     def __init__(self, spark):

@@ -1,15 +1,17 @@
 """Counters: job-wide totals of named events.
 
-Native jobs count with ``DataFrame.observe``: the metrics are computed by
-the same tasks that do the work and delivered once per successful action,
-so retried tasks are not counted twice.  Python callbacks use
-:class:`kvflow.operators.callbacks.Counters`.  Counter reports of finished
-tasks are totalled with :func:`report_totals`.
+Native jobs total their counters with one aggregate over the job input
+(:func:`count_counters`): a plain aggregation is exact when tasks are
+retried, and returns a single row.  ``DataFrame.observe`` would save that
+pass, but in Spark 4.1 it leaves the session unserializable for later jobs
+that capture it (Spark ML scoring, for one), so it is not used.  Python
+callbacks use :class:`kvflow.operators.callbacks.Counters`.  Counter
+reports of finished tasks are totalled with :func:`report_totals`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,11 +22,10 @@ COUNTER_SCHEMA = T.StructType([
 ])
 
 
-def observe_counters(df: DataFrame, group: str, counters: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    """Attach named counters to ``df``; read them after the job's action."""
-    obs = Observation(f"{group}_counters")
-    metrics = [F.coalesce(c.cast("bigint"), F.lit(0)).alias(name) for name, c in counters.items()]
-    return df.observe(obs, *metrics), obs
+def count_counters(df: DataFrame, counters: dict[str, Column]) -> dict[str, int]:
+    """Evaluate named aggregate counters over ``df`` in one pass; returns their totals."""
+    row = df.agg(*[F.coalesce(c.cast("bigint"), F.lit(0)).alias(name) for name, c in counters.items()]).first()
+    return {name: int(row[name]) for name in counters}
 
 
 def counters_frame(spark: SparkSession, group: str, values: dict[str, int]) -> DataFrame:

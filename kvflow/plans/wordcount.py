@@ -19,7 +19,7 @@ from kvflow.functions.hashing import hash_partition_of
 from kvflow.functions.records import format_record, parse_record
 from kvflow.functions.text import char_length, fold_case, is_blank, token_count, tokens
 from kvflow.operators.callbacks import Mapper, map_partitions, map_records as run_map_records
-from kvflow.operators.counters import counters_frame, observe_counters
+from kvflow.operators.counters import count_counters, counters_frame
 from kvflow.operators.joins import join_lookup
 from kvflow.operators.ordering import with_global_position, with_partition_rank, with_row_position
 from kvflow.session import scratch_path
@@ -108,11 +108,10 @@ def run_word_count(lines: DataFrame, output: str, inputs: list[str], line: str =
     The previous output is replaced; an output overlapping an input is
     refused before anything is deleted.  Returns the job's counter totals.
     """
-    observed, obs = observe_counters(lines, "app", line_counters(lines, line))
-    counts = count_words(observed, line, min_length, case_fold)
+    counts = count_words(lines, line, min_length, case_fold)
     write_single_text_file(counts.select(format_record("word", "cnt").alias("line"), "word"),
                            output, [F.col("word")], inputs)
-    return obs.get
+    return count_counters(lines, line_counters(lines, line))
 
 
 def read_word_count_output(spark: SparkSession, output: str) -> DataFrame:
