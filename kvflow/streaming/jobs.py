@@ -83,3 +83,17 @@ def streaming_file_progress(spark: SparkSession, source: str, checkpoint: str, o
     """Per input file: distinct lines arrived, first and last arrival."""
     run_until_done(file_progress_query(line_stream(spark, source, files_per_batch)), checkpoint, output)
     return read_changelog(spark, output, ["file_id"], ["lines", "first_arrival", "last_arrival"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The final state of each stream equals these batch queries over the whole table.
+
+STREAMING_WINDOWED_WORD_COUNT_SQL = r"""
+SELECT date_trunc('hour', arrived_at) AS window_start, word, count(*)::BIGINT AS cnt
+FROM (SELECT arrived_at, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+GROUP BY 1, 2"""
+
+STREAMING_FILE_PROGRESS_SQL = """
+SELECT file_id, count(DISTINCT "offset")::BIGINT AS lines, min(arrived_at) AS first_arrival,
+       max(arrived_at) AS last_arrival
+FROM text_lines GROUP BY file_id"""

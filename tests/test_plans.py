@@ -255,3 +255,9 @@ def test_late_lines_across_slices_match_brute_force(spark, slices):
         if earlier:
             want[(f, o)] = (a - max(earlier)).total_seconds()
     assert got == want
+
+
+def test_model_runs_in_a_session_that_already_ran_word_count_jobs(spark, sf_small):
+    wordcount.counters(spark, sf_small).collect()
+    scored = failure_model.run_failure_model(spark, sf_small)
+    assert scored.count() == load_table(spark, sf_small, "job_runs").count()
