@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.functions.hashing import hash_partition_of
-from kvflow.operators.callbacks import Mapper, Reducer, map_partitions, partition_and_sort, reduce_partitions
+from kvflow.operators.callbacks import Mapper, Reducer, map_partitions, reduce_partitions
 from kvflow.operators.partitioning import with_custom_partition
 from kvflow.sources.tables import load_table
 

@@ -5,7 +5,6 @@ import random
 from collections import Counter
 from itertools import combinations
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 

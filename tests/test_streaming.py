@@ -1,9 +1,9 @@
 """Streaming jobs: exact final state, restart without double counting, watermark drops."""
 
 import datetime as dt
-import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kvflow import streaming
@@ -54,7 +54,7 @@ def test_watermark_drops_lines_behind_it(spark):
 def test_counter_totals_stream_equals_batch(spark, sf_small):
     d = tempfile.mkdtemp(prefix="kvflow-stream-")
     reports = load_table(spark, sf_small, "task_counters")
-    cut = F.percent_rank().over(__import__("pyspark.sql").sql.Window.orderBy("reported_at"))
+    cut = F.percent_rank().over(Window.orderBy("reported_at"))
     ranked = reports.withColumn("_r", cut)
     for i, (lo, hi) in enumerate([(0, 0.4), (0.4, 0.8), (0.8, 1.01)]):
         ranked.where((F.col("_r") >= lo) & (F.col("_r") < hi)).drop("_r").coalesce(1) \
