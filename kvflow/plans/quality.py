@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kvflow.functions.text import is_blank
+from kvflow.functions.time import wall_from_micros, wall_micros
 from kvflow.operators.joins import join_lookup
 from kvflow.session import checkpoint_root, scratch_path
 from kvflow.sinks.output import write_table
@@ -223,7 +224,7 @@ def late_line_report(lines: DataFrame, slices: int | None = None) -> DataFrame:
     """
     spark = lines.sparkSession
     checkpoint_root(spark)
-    keyed = lines.select("file_id", "offset", F.unix_micros(F.col("arrived_at").cast("timestamp")).alias("_arr"))
+    keyed = lines.select("file_id", "offset", wall_micros("arrived_at").alias("_arr"))
     n = slices or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # equal (file, arrival) keys always land in one slice, so ties never straddle slices
     ordered = (keyed.repartitionByRange(n, "file_id", "_arr")
@@ -244,7 +245,7 @@ def late_line_report(lines: DataFrame, slices: int | None = None) -> DataFrame:
                 .agg(F.max(F.col("s._arr")).alias("prev_arr")))
     late = local.unionByName(crossed)
     return late.select("file_id", "offset",
-                       F.timestamp_micros("_arr").cast("timestamp_ntz").alias("arrived_at"),
+                       wall_from_micros("_arr").alias("arrived_at"),
                        ((F.col("_arr") - F.col("prev_arr")) / 1e6).alias("lateness_seconds"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kvflow.functions.time import seconds_between
 from kvflow.operators.counters import clean_reports, report_totals
 from kvflow.sources.tables import load_table
 
@@ -26,8 +27,7 @@ def _runs(spark, base):
 def job_run_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per defined job: runs, successes, failures, restarts, mean duration, last start."""
     runs = _runs(spark, base)
-    secs = (F.unix_micros(F.col("finished_at").cast("timestamp")) -
-            F.unix_micros(F.col("started_at").cast("timestamp"))) / 1e6
+    secs = seconds_between("started_at", "finished_at")
     per_job = runs.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("status") == "SUCCEEDED").alias("succeeded"),
@@ -45,7 +45,7 @@ def job_run_summary(spark: SparkSession, base: str) -> DataFrame:
 def daily_runs_by_status(spark: SparkSession, base: str) -> DataFrame:
     """Runs started per day and final status (null status is UNKNOWN), with unfinished runs."""
     runs = _runs(spark, base)
-    return runs.groupBy(F.to_date("started_at").alias("day"),
+    return runs.groupBy(F.col("started_at").cast("date").alias("day"),
                         F.coalesce("status", F.lit("UNKNOWN")).alias("status")).agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("finished_at").isNull()).alias("unfinished"))

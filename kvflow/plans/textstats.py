@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kvflow.functions.text import is_blank, strip_trailing_slash, token_count, utf8_length
+from kvflow.functions.time import hour_start
 from kvflow.operators.joins import join_lookup
 from kvflow.plans.quality import distinct_lines
 from kvflow.plans.wordcount import count_words, words
@@ -113,7 +114,7 @@ def file_text_stats(spark: SparkSession, base: str) -> DataFrame:
 def hourly_line_arrivals(spark: SparkSession, base: str) -> DataFrame:
     """Lines, tokens and distinct files delivered per hour of arrival (repeats included)."""
     lines = load_table(spark, base, "text_lines")
-    return lines.groupBy(F.date_trunc("hour", "arrived_at").alias("hour")).agg(
+    return lines.groupBy(hour_start("arrived_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum(token_count("line")).cast("bigint").alias("tokens"),
         F.count_distinct("file_id").alias("files"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.functions.text import tokens
+from kvflow.functions.time import as_utc_instant, wall_of_utc_instant
 from kvflow.operators.counters import clean_reports
 from kvflow.streaming.core import line_stream, read_changelog, report_stream, run_until_done
 
@@ -24,17 +25,17 @@ def word_count_query(lines: DataFrame) -> DataFrame:
 
 def hourly_word_count_query(lines: DataFrame, watermark: str | None = None) -> DataFrame:
     """Counts per (hour of arrival, word); with a watermark, lines later than it are dropped."""
-    src = lines.withColumn("_at", F.col("arrived_at").cast("timestamp"))
+    src = lines.withColumn("_at", as_utc_instant("arrived_at"))
     if watermark:
         src = src.withWatermark("_at", watermark)
     toks = src.select("_at", F.explode(tokens("line")).alias("word"))
     return (toks.groupBy(F.window("_at", "1 hour").alias("w"), "word").agg(F.count(F.lit(1)).alias("cnt"))
-                .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "word", "cnt"))
+                .select(wall_of_utc_instant(F.col("w.start")).alias("window_start"), "word", "cnt"))
 
 
 def counter_totals_query(reports: DataFrame, dedup_horizon: str = "3 days") -> DataFrame:
     """Per-run counter totals; identical reports within ``dedup_horizon`` of event time count once."""
-    src = reports.withColumn("_at", F.col("reported_at").cast("timestamp")).withWatermark("_at", dedup_horizon)
+    src = reports.withColumn("_at", as_utc_instant("reported_at")).withWatermark("_at", dedup_horizon)
     unique = src.dropDuplicates(["run_id", "task_id", "attempt", "succeeded", "counter_group",
                                  "counter_name", "delta", "reported_at", "_at"])
     return (clean_reports(unique.drop("_at"), dedupe=False)
@@ -43,7 +44,7 @@ def counter_totals_query(reports: DataFrame, dedup_horizon: str = "3 days") -> D
 
 def file_progress_query(lines: DataFrame, dedup_horizon: str = "1 day") -> DataFrame:
     """Per file: distinct offsets seen, first and last arrival."""
-    src = lines.withColumn("_at", F.col("arrived_at").cast("timestamp")).withWatermark("_at", dedup_horizon)
+    src = lines.withColumn("_at", as_utc_instant("arrived_at")).withWatermark("_at", dedup_horizon)
     unique = src.dropDuplicates(["file_id", "offset", "_at"])
     return unique.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"), F.min("arrived_at").alias("first_arrival"),

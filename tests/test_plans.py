@@ -260,3 +260,18 @@ def test_model_runs_in_a_session_that_already_ran_word_count_jobs(spark, sf_smal
     wordcount.counters(spark, sf_small).collect()
     scored = failure_model.run_failure_model(spark, sf_small)
     assert scored.count() == load_table(spark, sf_small, "job_runs").count()
+
+
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "Europe/Berlin"])
+def test_wall_clock_jobs_ignore_the_session_time_zone(spark, sf_small, zone):
+    from kvflow.plans import runs, textstats
+    from tests.oracle import assert_same
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        con = duck(sf_small)
+        assert_same(textstats.hourly_line_arrivals(spark, sf_small), con, textstats.HOURLY_LINE_ARRIVALS_SQL)
+        assert_same(runs.job_run_summary(spark, sf_small), con, runs.JOB_RUN_SUMMARY_SQL)
+        assert_same(runs.daily_runs_by_status(spark, sf_small), con, runs.DAILY_RUNS_BY_STATUS_SQL)
+        assert_same(quality.late_lines(spark, sf_small), con, quality.LATE_LINES_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

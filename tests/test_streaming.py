@@ -71,3 +71,14 @@ def test_file_progress_counts_each_offset_once(spark):
     got = {r.file_id: (r.lines, r.first_arrival, r.last_arrival)
            for r in streaming.streaming_file_progress(spark, f"{d}/src/*", f"{d}/ckpt", f"{d}/out").collect()}
     assert got == {7: (2, _t(1), _t(2)), 8: (1, _t(3), _t(3))}
+
+
+def test_hourly_windows_follow_the_wall_clock_in_any_zone(spark):
+    d = tempfile.mkdtemp(prefix="kvflow-stream-")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        _lines(spark, [(1, 0, "x", _t(10, 45)), (1, 1, "x", _t(11, 5))]).coalesce(1).write.parquet(f"{d}/src/b0")
+        got = streaming.streaming_windowed_word_count(spark, f"{d}/src/*", f"{d}/c", f"{d}/o").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted((r.window_start, r.cnt) for r in got) == [(_t(10), 1), (_t(11), 1)]
