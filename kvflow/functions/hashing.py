@@ -53,3 +53,13 @@ def hash_partition_of(key, n: int, key_is_text: bool = True) -> Column:
     h = text_hash(key) if key_is_text else long_hash(key)
     part = F.pmod(h, F.lit(_TWO_31)) % F.lit(n)
     return F.coalesce(part.cast("int"), F.lit(0))
+
+
+def text_hash_partitioner(key, n: int) -> int:
+    """The reducer of a text key, in plain Python (same rule as :func:`hash_partition_of`)."""
+    if key is None:
+        return 0
+    h = 1
+    for b in key.encode("utf-8"):
+        h = (31 * h + (b - 256 if b >= 128 else b)) % 4294967296
+    return (h % 2147483648) % n

@@ -98,3 +98,36 @@ def with_partition_rank(df: DataFrame, part: str, order: list[Column], name: str
     return (ranked.join(F.broadcast(starts), part)
                   .withColumn(name, (F.col("_g") - F.col("_start") + 1).cast("bigint"))
                   .select(*df.columns, name))
+
+
+def sort_with_comparator(df: DataFrame, key: str, compare, num_partitions: int,
+                         partitioner=None) -> DataFrame:
+    """Place rows on ``num_partitions`` reducers and order each by a comparison function.
+
+    ``compare(a, b)`` returns a negative, zero or positive int, as a Java
+    comparator does; ties under it are broken by the key itself, so keys
+    that compare equal stay separate and adjacent.  Catalyst cannot sort by
+    a Python function, so this is the RDD API's shuffle-and-sort (an
+    external sort per reducer); prefer Column orders whenever the order can
+    be written as sort keys.  ``partitioner(key, n)`` defaults to the text hash.
+    """
+    import functools
+
+    from kvflow.functions.hashing import text_hash_partitioner
+
+    place = partitioner or text_hash_partitioner
+    names = df.columns
+    idx = names.index(key)
+
+    def full_compare(a, b):
+        c = compare(a, b)
+        if c:
+            return c
+        return (a > b) - (a < b) if a is not None and b is not None else (a is not None) - (b is not None)
+
+    pairs = df.rdd.map(lambda r: (r[idx], tuple(r)))
+    # the key wrapper is built inside the function: a cmp_to_key object cannot be pickled
+    ordered = pairs.repartitionAndSortWithinPartitions(
+        num_partitions, partitionFunc=lambda k: place(k, num_partitions),
+        keyfunc=lambda k: functools.cmp_to_key(full_compare)(k))
+    return df.sparkSession.createDataFrame(ordered.map(lambda kv: kv[1]), df.schema)

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvflow.functions.hashing import hash_partition_of
+from kvflow.functions.hashing import hash_partition_of, text_hash_partitioner
 from kvflow.operators.callbacks import Mapper, Reducer, map_partitions, reduce_partitions
 from kvflow.operators.partitioning import with_custom_partition
 from kvflow.sources.tables import load_table
@@ -107,16 +107,6 @@ class SumReducer(Reducer):
         return [(key, sum(v["n"] for v in values))]
 
 
-def text_hash_partitioner(key, n: int) -> int:
-    """The reducer of a text key, in plain Python (same rule as the column expression)."""
-    if key is None:
-        return 0
-    h = 1
-    for b in key.encode("utf-8"):
-        h = (31 * h + (b - 256 if b >= 128 else b)) % 4294967296
-    return (h % 2147483648) % n
-
-
 def map_reduce_job(spark: SparkSession, base: str, n: int = 4) -> DataFrame:
     """Word count as a fully user-defined job: Python mapper, partitioner and reducer."""
     lines = load_table(spark, base, "text_lines").select("line")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from kvflow.operators.aggregates import reduce_by_key, sum_by_key
 from kvflow.operators.callbacks import Counters, Mapper, Reducer, map_partitions, map_records, reduce_groups, \
     reduce_partitions
-from kvflow.plans.mapreduce import SumReducer, TokenMapper, map_reduce, text_hash_partitioner
+from kvflow.functions.hashing import text_hash_partitioner
+from kvflow.plans.mapreduce import SumReducer, TokenMapper, map_reduce
 from kvflow.plans.wordcount import count_words
 
 

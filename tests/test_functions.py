@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from kvflow.functions import (
     format_record, hash_partition_of, long_hash, parse_record, remainder, tab_separated, text_hash, tokens,
 )
-from kvflow.plans.mapreduce import text_hash_partitioner
+from kvflow.functions.hashing import text_hash_partitioner
 from kvflow.plans.wordcount import python_tokens
 
 

@@ -65,3 +65,17 @@ def test_partition_profile_lists_empty_partitions(spark):
     df = spark.createDataFrame([("a", 0), ("a", 0), ("b", 0), (None, 1)], "k string, part int")
     got = {r.part: (r.pairs, r.top_key, r.top_pairs) for r in partition_profile(df, "k", "part", 3).collect()}
     assert got == {0: (3, "a", 2), 1: (1, None, None), 2: (0, None, None)}
+
+
+def test_sort_with_comparator_keeps_ties_separate(spark):
+    from kvflow.operators.ordering import sort_with_comparator
+    keys = ["bb", "a", "ccc", "B", "A", "b", "a"]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, i bigint")
+    by_length_desc = lambda x, y: len(y) - len(x)
+    out = sort_with_comparator(df, "k", by_length_desc, 1, partitioner=lambda k, n: 0)
+    assert [r.k for r in out.collect()] == ["ccc", "bb", "A", "B", "a", "a", "b"]
+    parted = sort_with_comparator(df, "k", by_length_desc, 3)
+    assert parted.rdd.getNumPartitions() == 3
+    for part in parted.rdd.glom().collect():
+        ks = [r.k for r in part]
+        assert ks == sorted(ks, key=lambda k: (-len(k), k))
