@@ -16,11 +16,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+# an inner or semi join on at most this many distinct keys also filters the
+# large side with ``key IN (...)``, which reaches the Parquet scan
+DEFAULT_MAX_PUSHED_KEYS = 1_000
 
 
 def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``big.join(lookup, on, how)``, broadcasting ``lookup`` only below a checked size."""
+                max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                max_pushed_keys: int = DEFAULT_MAX_PUSHED_KEYS) -> DataFrame:
+    """``big.join(lookup, on, how)``, broadcasting ``lookup`` only below a checked size.
+
+    When the join keeps only rows whose key is in ``lookup`` and ``lookup``
+    has few distinct keys, those keys are also applied as an ``IN`` filter
+    on ``big``: the scan can then skip row groups whose key range holds none
+    of them.
+    """
+    if how in ("inner", "left_semi") and isinstance(on, str) and max_pushed_keys > 0:
+        keys = [r[0] for r in lookup.select(on).distinct().limit(max_pushed_keys + 1).collect()]
+        if len(keys) <= max_pushed_keys:
+            big = big.where(F.col(on).isin([k for k in keys if k is not None]))
     if lookup.limit(max_rows + 1).count() <= max_rows:
         return big.join(F.broadcast(lookup), on, how)
     return big.join(lookup.hint("shuffle_hash"), on, how)
