@@ -19,10 +19,10 @@ from kvflow.functions.hashing import hash_partition_of
 from kvflow.functions.records import format_record, parse_record
 from kvflow.functions.text import char_length, fold_case, is_blank, token_count, tokens
 from kvflow.operators.callbacks import Mapper, map_partitions, map_records as run_map_records
-from kvflow.operators.counters import count_counters, counters_frame
+from kvflow.operators.counters import counters_frame
 from kvflow.operators.joins import join_lookup
 from kvflow.operators.ordering import with_global_position, with_partition_rank, with_row_position
-from kvflow.session import scratch_path
+from kvflow.session import checkpoint_root, scratch_path
 from kvflow.sinks.output import write_partition_files, write_single_text_file
 from kvflow.sources.catalog import text_files
 from kvflow.sources.tables import load_table, table_path
@@ -101,17 +101,59 @@ def line_counters(lines: DataFrame, line: str = "line") -> dict[str, Column]:
     }
 
 
+def counts_with_line_counters(lines: DataFrame, line: str = "line", min_length: int = 1,
+                              case_fold: bool = False) -> DataFrame:
+    """Word counts plus one extra row (word null) that carries the mapper counters.
+
+    Every line emits its tokens and one marker row with a null word (real
+    tokens are never null) holding the line's flags and token count, so a
+    single aggregation gives both the counts and, in the null-word group,
+    LINES, NULL_LINES, BLANK_LINES and TOKENS.  The text is read and
+    tokenised once.
+    """
+    c = F.col(line)
+    toks = tokens(c)
+    if case_fold:
+        toks = F.transform(toks, lambda t: fold_case(t))
+    if min_length > 1:
+        toks = F.filter(toks, lambda t: F.char_length(t) >= F.lit(min_length))
+    # line-level values are computed once per line, before the explode, so the
+    # line itself is never carried into (or re-split for) each token row
+    per_line = lines.select(tokens(c).alias("_all"), toks.alias("_kept"), c.isNull().alias("_null"))
+    n_all = F.coalesce(F.size("_all"), F.lit(0))
+    token_rows = F.transform(F.coalesce(F.col("_kept"), F.array().cast("array<string>")),
+                             lambda t: F.struct(t.alias("word"), F.lit(False).alias("n"),
+                                                F.lit(False).alias("b"), F.lit(0).alias("k")))
+    marker_row = F.array(F.struct(F.lit(None).cast("string").alias("word"), F.col("_null").alias("n"),
+                                  (~F.col("_null") & (n_all == 0)).alias("b"), n_all.alias("k")))
+    rows = per_line.select(F.inline(F.concat(token_rows, marker_row)))
+    return rows.groupBy("word").agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.count_if("n").alias("_nulls"),
+        F.count_if("b").alias("_blanks"),
+        F.sum("k").cast("bigint").alias("_tokens"))
+
+
 def run_word_count(lines: DataFrame, output: str, inputs: list[str], line: str = "line",
                    min_length: int = 1, case_fold: bool = False) -> dict[str, int]:
     """Count words and write one file of ``word,count`` lines ordered by word bytes.
 
     The previous output is replaced; an output overlapping an input is
-    refused before anything is deleted.  Returns the job's counter totals.
+    refused before anything is deleted.  Returns the job's counter totals
+    (LINES, NULL_LINES, BLANK_LINES, TOKENS), computed in the same pass over
+    the text as the counts: the aggregated result is checkpointed once and
+    both the output file and the counters are read from it.
     """
-    counts = count_words(lines, line, min_length, case_fold)
+    checkpoint_root(lines.sparkSession)
+    staged = counts_with_line_counters(lines, line, min_length, case_fold).checkpoint(eager=True)
+    marker = staged.where(F.col("word").isNull()).first()
+    counts = staged.where(F.col("word").isNotNull()).select("word", "cnt")
     write_single_text_file(counts.select(format_record("word", "cnt").alias("line"), "word"),
                            output, [F.col("word")], inputs)
-    return count_counters(lines, line_counters(lines, line))
+    if marker is None:
+        return {"LINES": 0, "NULL_LINES": 0, "BLANK_LINES": 0, "TOKENS": 0}
+    return {"LINES": int(marker.cnt), "NULL_LINES": int(marker._nulls),
+            "BLANK_LINES": int(marker._blanks), "TOKENS": int(marker._tokens)}
 
 
 def read_word_count_output(spark: SparkSession, output: str) -> DataFrame:
