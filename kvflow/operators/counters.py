@@ -1,8 +1,9 @@
 """Counters: job-wide totals of named events.
 
-Native jobs total their counters with one aggregate over the job input
-(:func:`count_counters`): a plain aggregation is exact when tasks are
-retried, and returns a single row.  ``DataFrame.observe`` would save that
+Native jobs total their counters inside their own aggregation where they
+can (the word count carries its line counters in the same pass), or with
+one aggregate over the input (:func:`count_counters`): a plain aggregation
+is exact when tasks are retried, and returns a single row.  ``DataFrame.observe`` would save that
 pass, but in Spark 4.1 it leaves the session unserializable for later jobs
 that capture it (Spark ML scoring, for one), so it is not used.  Python
 callbacks use :class:`kvflow.operators.callbacks.Counters`.  Counter

@@ -90,17 +90,6 @@ def word_lengths(lines: DataFrame, line: str = "line") -> DataFrame:
                          F.count(F.lit(1)).alias("distinct_words")))
 
 
-def line_counters(lines: DataFrame, line: str = "line") -> dict[str, Column]:
-    """The word-count mapper's counters: LINES, NULL_LINES, BLANK_LINES, TOKENS."""
-    c = F.col(line)
-    return {
-        "LINES": F.count(F.lit(1)),
-        "NULL_LINES": F.count_if(c.isNull()),
-        "BLANK_LINES": F.count_if(is_blank(c)),
-        "TOKENS": F.sum(token_count(c)),
-    }
-
-
 def counts_with_line_counters(lines: DataFrame, line: str = "line", min_length: int = 1,
                               case_fold: bool = False) -> DataFrame:
     """Word counts plus one extra row (word null) that carries the mapper counters.
