@@ -52,35 +52,35 @@ def file_progress_query(lines: DataFrame, dedup_horizon: str = "1 day") -> DataF
 
 
 def streaming_word_count(spark: SparkSession, source: str, checkpoint: str, output: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Running word count over the line files in ``source``."""
     run_until_done(word_count_query(line_stream(spark, source, files_per_batch)), checkpoint, output)
     return read_changelog(spark, output, ["word"], ["cnt"])
 
 
 def streaming_windowed_word_count(spark: SparkSession, source: str, checkpoint: str, output: str,
-                                  files_per_batch: int = 1) -> DataFrame:
+                                  files_per_batch: int | None = None) -> DataFrame:
     """Word counts per hour of arrival, late lines included (no watermark)."""
     run_until_done(hourly_word_count_query(line_stream(spark, source, files_per_batch)), checkpoint, output)
     return read_changelog(spark, output, ["window_start", "word"], ["cnt"])
 
 
 def streaming_late_drop_word_count(spark: SparkSession, source: str, checkpoint: str, output: str,
-                                   watermark: str = "2 hours", files_per_batch: int = 1) -> DataFrame:
+                                   watermark: str = "2 hours", files_per_batch: int | None = None) -> DataFrame:
     """Hourly word counts with a watermark on arrival time; lines behind it are dropped."""
     run_until_done(hourly_word_count_query(line_stream(spark, source, files_per_batch), watermark), checkpoint, output)
     return read_changelog(spark, output, ["window_start", "word"], ["cnt"])
 
 
 def streaming_counter_totals(spark: SparkSession, source: str, checkpoint: str, output: str,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | None = None) -> DataFrame:
     """Per-run counter totals from a stream of task reports."""
     run_until_done(counter_totals_query(report_stream(spark, source, files_per_batch)), checkpoint, output)
     return read_changelog(spark, output, ["run_id", "counter_group", "counter_name"], ["total"])
 
 
 def streaming_file_progress(spark: SparkSession, source: str, checkpoint: str, output: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Per input file: distinct lines arrived, first and last arrival."""
     run_until_done(file_progress_query(line_stream(spark, source, files_per_batch)), checkpoint, output)
     return read_changelog(spark, output, ["file_id"], ["lines", "first_arrival", "last_arrival"])

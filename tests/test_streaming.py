@@ -43,10 +43,12 @@ def test_watermark_drops_lines_behind_it(spark):
     _lines(spark, [(1, 0, "x", _t(10)), (1, 1, "x", _t(12))]).coalesce(1).write.parquet(f"{src}/b0")
     _lines(spark, [(1, 4, "y", _t(12, 30))]).coalesce(1).write.parquet(f"{src}/b1")
     _lines(spark, [(1, 2, "late", _t(8)), (1, 3, "ok", _t(10, 30))]).coalesce(1).write.parquet(f"{src}/b2")
-    kept = streaming.streaming_late_drop_word_count(spark, src + "/*", f"{d}/c1", f"{d}/o1").collect()
+    kept = streaming.streaming_late_drop_word_count(spark, src + "/*", f"{d}/c1", f"{d}/o1",
+                                                    files_per_batch=1).collect()
     words = {(r.window_start.hour, r.word): r.cnt for r in kept}
     assert words == {(10, "x"): 1, (12, "x"): 1, (12, "y"): 1, (10, "ok"): 1}
-    everything = streaming.streaming_windowed_word_count(spark, src + "/*", f"{d}/c2", f"{d}/o2").collect()
+    everything = streaming.streaming_windowed_word_count(spark, src + "/*", f"{d}/c2", f"{d}/o2",
+                                                         files_per_batch=1).collect()
     assert {(r.window_start.hour, r.word) for r in everything} == {(10, "x"), (12, "x"), (12, "y"), (8, "late"),
                                                                    (10, "ok")}
 
@@ -59,7 +61,7 @@ def test_counter_totals_stream_equals_batch(spark, sf_small):
     for i, (lo, hi) in enumerate([(0, 0.4), (0.4, 0.8), (0.8, 1.01)]):
         ranked.where((F.col("_r") >= lo) & (F.col("_r") < hi)).drop("_r").coalesce(1) \
               .write.parquet(f"{d}/src/b{i}")
-    got = streaming.streaming_counter_totals(spark, f"{d}/src/*", f"{d}/ckpt", f"{d}/out")
+    got = streaming.streaming_counter_totals(spark, f"{d}/src/*", f"{d}/ckpt", f"{d}/out", files_per_batch=1)
     assert_same(got, duck(sf_small), runs.RUN_COUNTER_TOTALS_SQL)
 
 
@@ -69,7 +71,8 @@ def test_file_progress_counts_each_offset_once(spark):
     _lines(spark, rows[:2]).coalesce(1).write.parquet(f"{d}/src/b0")
     _lines(spark, rows[2:]).coalesce(1).write.parquet(f"{d}/src/b1")
     got = {r.file_id: (r.lines, r.first_arrival, r.last_arrival)
-           for r in streaming.streaming_file_progress(spark, f"{d}/src/*", f"{d}/ckpt", f"{d}/out").collect()}
+           for r in streaming.streaming_file_progress(spark, f"{d}/src/*", f"{d}/ckpt", f"{d}/out",
+                                                      files_per_batch=1).collect()}
     assert got == {7: (2, _t(1), _t(2)), 8: (1, _t(3), _t(3))}
 
 
