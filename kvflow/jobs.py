@@ -96,4 +96,5 @@ JOBS = {
     "phase_counter_totals": (rn.phase_counter_totals, rn.PHASE_COUNTER_TOTALS_SQL),
     "task_retry_rate_by_job": (rn.task_retry_rate_by_job, rn.TASK_RETRY_RATE_BY_JOB_SQL),
     "word_count_sequence_output": (wc.word_count_sequence_output, wc.WORD_COUNT_SQL),
+    "run_duration_quantiles": (rn.run_duration_quantiles, None),
 }

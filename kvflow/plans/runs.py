@@ -109,6 +109,20 @@ def task_retry_rate_by_job(spark: SparkSession, base: str) -> DataFrame:
     return per_job.withColumn("retry_share", F.col("retried") / F.col("tasks"))
 
 
+def run_duration_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
+    """Per job with finished runs: runs, and approximate median and 95th-percentile duration in seconds.
+
+    ``percentile_approx`` keeps a bounded summary per job (partially
+    aggregated), with a rank error of at most runs / ``accuracy``.
+    """
+    runs_ = load_table(spark, base, "job_runs").where(F.col("finished_at").isNotNull())
+    secs = seconds_between("started_at", "finished_at")
+    q = F.percentile_approx(secs, [0.5, 0.95], accuracy)
+    return (runs_.groupBy("job_id").agg(F.count(F.lit(1)).alias("runs"), q.alias("_q"))
+                 .select("job_id", "runs", F.col("_q")[0].alias("median_seconds"),
+                         F.col("_q")[1].alias("p95_seconds")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _RUNS_SQL = "(SELECT * REPLACE (upper(trim(status)) AS status) FROM job_runs)"

@@ -275,3 +275,22 @@ def test_wall_clock_jobs_ignore_the_session_time_zone(spark, sf_small, zone):
         assert_same(quality.late_lines(spark, sf_small), con, quality.LATE_LINES_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_run_duration_quantiles_rank_bound(spark, sf_mid):
+    from kvflow.plans import runs
+    con = duck(sf_mid)
+    durations = {}
+    for job, secs in con.execute("""SELECT job_id, (epoch_us(finished_at) - epoch_us(started_at)) / 1e6
+                                     FROM job_runs WHERE finished_at IS NOT NULL""").fetchall():
+        durations.setdefault(job, []).append(secs)
+    got = runs.run_duration_quantiles(spark, sf_mid).collect()
+    assert {r.job_id for r in got} == set(durations)
+    for r in got:
+        xs = sorted(durations[r.job_id])
+        n = len(xs)
+        assert r.runs == n
+        for q, v in ((0.5, r.median_seconds), (0.95, r.p95_seconds)):
+            below = sum(1 for x in xs if x < v - 1e-6)
+            upto = sum(1 for x in xs if x <= v + 1e-6)
+            assert below - 1 <= q * n <= upto + 1
