@@ -31,7 +31,8 @@ def mix_pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_VALUE = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _STEP)[_LOWER]
+_EXACT = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _STEP)
+_FOLDED = _EXACT[_LOWER]
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -47,14 +48,25 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the byte spans [start, end) of ``data``, with A-Z in lower case."""
-    up, down = _power_tables(len(data) + 1)
+def running_hash(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Sums from which the hash of any span of ``data`` can be read."""
+    up, _ = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUE[data] * up[:len(data)], out=total[1:])
+    np.cumsum((_FOLDED if fold_case else _EXACT)[data] * up[:len(data)], out=total[1:])
+    return total
+
+
+def spans_of(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte spans [start, end) under a running hash."""
+    _, down = _power_tables(len(total))
     return mix((total[ends] - total[starts]) * down[starts])
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte spans [start, end) of ``data``, with A-Z in lower case."""
+    return spans_of(running_hash(data, fold_case=True), starts, ends)
+
+
 def text_batches(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of runs of texts of about ``limit`` bytes; null is empty."""
     texts = texts.fill_null("").cast(pa.large_string())
