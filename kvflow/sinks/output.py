@@ -9,6 +9,10 @@ or lies inside one of the job's input paths.
 
 from __future__ import annotations
 
+import os
+import posixpath
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,21 +22,27 @@ class UnsafeOutputError(ValueError):
 
 
 def _norm(p: str) -> str:
-    p = p.strip()
-    for scheme in ("file://", "file:"):
-        if p.startswith(scheme):
-            p = p[len(scheme):]
-    while len(p) > 1 and p.endswith("/"):
-        p = p[:-1]
-    return p
+    """The path with its file system, without ``.``, ``..``, repeated or trailing slashes.
+
+    A path without a scheme lies in the session's default file system.
+    """
+    scheme, authority, path = re.fullmatch(r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/]*))?(.*)", p.strip(), re.S).groups()
+    if scheme is None:
+        spark = SparkSession.getActiveSession()
+        default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") if spark else None
+        scheme, authority = re.match(r"([^:]*)(?:://([^/]*))?", default or "file").groups()
+        path = p.strip()
+    if scheme == "file" and not path.startswith("/"):
+        path = os.path.abspath(path)
+    return f"{scheme}://{authority or ''}" + posixpath.normpath("/" + path.lstrip("/"))
 
 
 def overlapping_path(output: str, inputs: list[str]) -> str | None:
     """The first input that equals, contains or lies inside ``output``, else None."""
-    out = _norm(output)
+    out = _norm(output).rstrip("/") + "/"
     for given in inputs:
-        inp = _norm(given)
-        if out == inp or out.startswith(inp + "/") or inp.startswith(out + "/"):
+        inp = _norm(given).rstrip("/") + "/"
+        if out.startswith(inp) or inp.startswith(out):
             return given
     return None
 
@@ -106,7 +116,8 @@ def write_table(df: DataFrame, path: str, inputs: list[str] = (), fmt: str = "pa
                 options: dict[str, str] | None = None, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df``; writer options are passed through."""
     check_output_path(path, list(inputs))
-    w = df.write.mode("overwrite").format(fmt).options(**(options or {}))
+    # the session may overwrite only the partitions that the new rows have
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt).options(**(options or {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
