@@ -13,8 +13,7 @@ similarity is exact.
 ``shared_line_components`` links files that share a line text and labels
 each connected component with its smallest file id.  A shared line becomes
 a star of edges to its smallest file (never all pairs of its files), and
-labels are spread by repeated min-label propagation with pointer jumping,
-checkpointing each round, until no label changes.
+the stars are joined into components (``kvflow.operators.graph``).
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.functions.text import is_blank, tokens
+from kvflow.operators.graph import connected_components
 from kvflow.session import checkpoint_root
 from kvflow.sources.tables import load_table
 
@@ -82,36 +82,6 @@ def near_duplicate_files(spark: SparkSession, base: str) -> DataFrame:
     return near_duplicate_pairs(file_word_sets(lines))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label): the smallest node id of each node's component.
-
-    ``edges`` holds (src, dst) pairs, read as undirected.  Each round
-    lowers every node's label to the smallest label among its neighbours,
-    then jumps each label to its own label's label; the labels are
-    checkpointed so the plan does not grow with the rounds.
-    """
-    checkpoint_root(edges.sparkSession)
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")) \
-                .checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nb = (und.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst")
-                 .groupBy("src").agg(F.min("nl").alias("nmin")))
-        lowered = (labels.join(nb.withColumnRenamed("src", "node"), "node", "left")
-                         .select("node", F.least("label", F.coalesce("nmin", "label")).alias("label")))
-        jump = lowered.select(F.col("node").alias("label"), F.col("label").alias("ll"))
-        jumped = (lowered.join(jump, "label", "left")
-                         .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        new = jumped.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def shared_line_components(spark: SparkSession, base: str) -> DataFrame:
     """Files clustered by shared (non-blank) line texts: cluster = smallest file id, with its size."""
     lines = load_table(spark, base, "text_lines").select("file_id", "line")

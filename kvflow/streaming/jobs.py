@@ -33,19 +33,24 @@ def hourly_word_count_query(lines: DataFrame, watermark: str | None = None) -> D
                 .select(wall_of_utc_instant(F.col("w.start")).alias("window_start"), "word", "cnt"))
 
 
-def counter_totals_query(reports: DataFrame, dedup_horizon: str = "3 days") -> DataFrame:
-    """Per-run counter totals; identical reports within ``dedup_horizon`` of event time count once."""
-    src = reports.withColumn("_at", as_utc_instant("reported_at")).withWatermark("_at", dedup_horizon)
-    unique = src.dropDuplicates(["run_id", "task_id", "attempt", "succeeded", "counter_group",
-                                 "counter_name", "delta", "reported_at", "_at"])
-    return (clean_reports(unique.drop("_at"), dedupe=False)
+def counter_totals_query(reports: DataFrame) -> DataFrame:
+    """Per-run counter totals; identical reports count once, however far apart they arrive.
+
+    There is no watermark, so no report is ever too late; the state keeps every report's key.
+    """
+    unique = reports.dropDuplicates(["run_id", "task_id", "attempt", "succeeded", "counter_group",
+                                     "counter_name", "delta", "reported_at"])
+    return (clean_reports(unique, dedupe=False)
             .groupBy("run_id", "counter_group", "counter_name").agg(F.sum("delta").alias("total")))
 
 
-def file_progress_query(lines: DataFrame, dedup_horizon: str = "1 day") -> DataFrame:
-    """Per file: distinct offsets seen, first and last arrival."""
-    src = lines.withColumn("_at", as_utc_instant("arrived_at")).withWatermark("_at", dedup_horizon)
-    unique = src.dropDuplicates(["file_id", "offset", "_at"])
+def file_progress_query(lines: DataFrame) -> DataFrame:
+    """Per file: distinct offsets seen, first and last arrival.
+
+    There is no watermark, so lines count however late they arrive; the state keeps the position
+    of every line.  Later deliveries of a line are copies of the first and are dropped.
+    """
+    unique = lines.dropDuplicates(["file_id", "offset"])
     return unique.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"), F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"))
