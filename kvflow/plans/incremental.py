@@ -1,15 +1,19 @@
 """A word-count table kept current by merging new batches of lines.
 
-The stored totals are a Parquet table partitioned into ``buckets`` by a
-hash of the word.  Merging a batch counts only the batch, reads only the
-buckets its words fall in (partition pruning), adds the counts, and
-rewrites just those buckets (dynamic partition overwrite).  Each merged
-batch is recorded in a log beside the table; merging a batch that is
-already logged does nothing, so a rerun never counts a batch twice.
+The stored totals are Parquet folders, one for each bucket of words, and a
+manifest that names each bucket's current folder and all merged batches.
+Merging a batch counts only the batch, reads and rewrites only the buckets
+its words fall in, in new folders, and then puts a new manifest in place.
+That one step makes both the totals and the batch's name current, so a
+merge that stops anywhere before it changes nothing, and one that is
+repeated after it does nothing.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,49 +21,69 @@ from kvflow.plans.wordcount import count_words
 from kvflow.session import checkpoint_root, scratch_path
 from kvflow.sources.tables import load_table
 
+EMPTY = {"version": 0, "batches": [], "buckets": {}}
+
 
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _file_system(spark: SparkSession, path: str):
+    """A function that makes Hadoop paths, and the file system of ``path``."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return make, make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def read_manifest(spark: SparkSession, table: str) -> dict:
+    """The current manifest, which is the one of the highest version."""
+    make, fs = _file_system(spark, table)
+    folder = make(f"{table}/manifests")
+    versions = [int(f.getPath().getName()) for f in fs.listStatus(folder) if f.getPath().getName().isdigit()] if fs.exists(folder) else []
+    if not versions:
+        return EMPTY
+    return json.loads(spark.read.text(f"{table}/manifests/{max(versions)}", wholetext=True).first().value)
+
+
+def _publish(spark: SparkSession, table: str, manifest: dict) -> None:
+    make, fs = _file_system(spark, table)
+    draft, final = make(f"{table}/manifests/.{uuid.uuid4().hex}"), make(f"{table}/manifests/{manifest['version']}")
+    out = fs.create(draft, False)
+    out.write(json.dumps(manifest).encode())
+    out.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"another merge into {table} was published first; run this one again")
 
 
 def merged_batches(spark: SparkSession, table: str) -> set[str]:
-    log = f"{table}/_batches"
-    if not _table_exists(spark, log):
-        return set()
-    return {r.batch_id for r in spark.read.parquet(log).select("batch_id").collect()}
+    return set(read_manifest(spark, table)["batches"])
+
+
+def _read_buckets(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
+    schema = "word string, cnt bigint"
+    return spark.read.schema(schema).parquet(*[f"{table}/{f}" for f in folders]) if folders else spark.createDataFrame([], schema)
 
 
 def merge_word_counts(spark: SparkSession, table: str, lines: DataFrame, batch_id: str,
                       buckets: int = 64) -> bool:
     """Add the word counts of ``lines`` to the table; False if ``batch_id`` was merged before."""
     checkpoint_root(spark)
-    if batch_id in merged_batches(spark, table):
+    manifest = read_manifest(spark, table)
+    if batch_id in manifest["batches"]:
         return False
-    data = f"{table}/data"
-    delta = count_words(lines).withColumn("bucket", _bucket(buckets))
-    if _table_exists(spark, data):
-        touched = delta.select("bucket").distinct()
-        current = spark.read.parquet(data).join(F.broadcast(touched), "bucket", "left_semi")
-        merged = (current.unionByName(delta).groupBy("bucket", "word")
-                         .agg(F.sum("cnt").cast("bigint").alias("cnt")))
-    else:
-        merged = delta
-    # cut the lineage to the table being rewritten before overwriting its buckets
-    merged = merged.select("word", "cnt", "bucket").checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("bucket").parquet(data))
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{table}/_batches")
+    delta = count_words(lines).checkpoint()
+    touched = [str(r.bucket) for r in delta.select(_bucket(buckets).alias("bucket")).distinct().collect()]
+    current = _read_buckets(spark, table, [manifest["buckets"][b] for b in touched if b in manifest["buckets"]])
+    merged = current.unionByName(delta).groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    folder = f"data-{uuid.uuid4().hex}"
+    merged.withColumn("bucket", _bucket(buckets)).write.partitionBy("bucket").parquet(f"{table}/{folder}")
+    _publish(spark, table, {
+        "version": manifest["version"] + 1, "batches": [*manifest["batches"], batch_id],
+        "buckets": manifest["buckets"] | {b: f"{folder}/bucket={b}" for b in touched}})
     return True
 
 
 def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table}/data").select("word", "cnt")
+    return _read_buckets(spark, table, list(read_manifest(spark, table)["buckets"].values()))
 
 
 def incremental_word_count_merge(spark: SparkSession, base: str, cutoff: str = "2026-10-01") -> DataFrame:
