@@ -46,9 +46,9 @@ def long_hash(key) -> Column:
     return F.pmod(_col(key).cast("bigint"), F.lit(_TWO_32))
 
 
-def hash_partition_of(key, n: int, key_is_text: bool = True) -> Column:
+def hash_partition_of(key, n: int | Column, key_is_text: bool = True) -> Column:
     """Reducer (0..n-1) of ``key``; a null key goes to reducer 0."""
-    if n <= 0:
+    if not isinstance(n, Column) and n <= 0:
         raise ValueError("the number of partitions must be positive")
     h = text_hash(key) if key_is_text else long_hash(key)
     part = F.pmod(h, F.lit(_TWO_31)) % F.lit(n)

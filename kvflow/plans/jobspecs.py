@@ -20,7 +20,7 @@ from kvflow.functions.text import strip_trailing_slash
 from kvflow.operators.joins import join_lookup
 from kvflow.plans.wordcount import words
 from kvflow.session import scratch_path
-from kvflow.sinks.output import overlapping_path, write_table
+from kvflow.sinks.output import write_partition_files, write_table, write_text_lines
 from kvflow.sources.catalog import job_input_files
 from kvflow.sources.tables import load_table, table_path
 
@@ -84,52 +84,45 @@ def job_word_pairs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame
 def job_spec_word_counts(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
     """Run every valid word-count job and return (job_id, word, cnt).
 
-    All jobs are counted in one Spark job, staged once as a table
-    partitioned by job (map-only jobs also stage their raw pairs).  Each
-    job's output is then written below ``output_root`` + its output path
-    from its own staged partition: ``reducers`` files placed by the text
-    hash and sorted by word, or, for a map-only job, its ``word,1`` pairs.
-    The job list is small and fixed, so the loop over jobs runs on the
-    driver; the data never does.
+    All jobs are counted in one Spark job and staged once, clustered by job and reducer (map-only jobs
+    also stage their raw pairs).  Each job's output then replaces the folder ``output_root`` + its
+    output path: one file per reducer, placed by the text hash and sorted by word, empty ones
+    included, or, for a map-only job, its ``word,1`` pairs.  The job list is small and fixed, so the
+    loop over jobs runs on the driver; the data never does.
     """
     root = (output_root or scratch_path(spark, "job_spec_word_counts")).rstrip("/")
     staged = scratch_path(spark, "job_spec_word_counts_staged")
     jobs, pairs = job_word_pairs(spark, base)
-    specs = jobs.select("job_id", "output_path", "input_paths", "reducers").collect()
+    specs = jobs.select("job_id", "output_path", "reducers").collect()
     map_only = [spec.job_id for spec in specs if spec.reducers == 0]
-    counts = pairs.groupBy("job_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
-    counts.write.partitionBy("job_id").parquet(f"{staged}/counts")
+    reducers = spark.createDataFrame([(s.job_id, max(1, s.reducers)) for s in specs], "job_id bigint, reducers int")
+    counts = (pairs.groupBy("job_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
+                   .join(F.broadcast(reducers), "job_id")
+                   .select("job_id", "word", "cnt", hash_partition_of("word", F.col("reducers")).alias("part")))
+    counts.repartition("job_id", "part").write.partitionBy("job_id").parquet(f"{staged}/counts")
     if map_only:
         pairs.where(F.col("job_id").isin(map_only)).write.partitionBy("job_id").parquet(f"{staged}/pairs")
+    inputs = [table_path(base, t) for t in ("job_specs", "input_files", "text_lines")]
+
+    def staged_rows(kind: str, job_id: int, schema: str) -> DataFrame:
+        """A job's staged rows; a job without any has no folder."""
+        path = f"{staged}/{kind}/job_id={job_id}"
+        return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
     def write_one(spec):
         out = root + "/" + spec.output_path.lstrip("/")
-        if overlapping_path(out, [root + "/" + p.lstrip("/") for p in spec.input_paths]):
-            return
         if spec.reducers == 0:
-            src = f"{staged}/pairs/job_id={spec.job_id}"
-            if _exists(spark, src):
-                (spark.read.parquet(src).select(format_record("word", F.lit(1)).alias("value"))
-                      .write.mode("overwrite").options(**_FAST_COMMIT).text(out))
-            return
-        src = f"{staged}/counts/job_id={spec.job_id}"
-        if not _exists(spark, src):
-            return
-        lines = spark.read.parquet(src).select(format_record("word", "cnt").alias("value"), "word",
-                                               hash_partition_of("word", spec.reducers).alias("part"))
-        (lines.repartitionById(spec.reducers, F.col("part")).sortWithinPartitions("word")
-              .select("value").write.mode("overwrite").options(**_FAST_COMMIT).text(out))
+            write_text_lines(staged_rows("pairs", spec.job_id, "word string").select(format_record("word", F.lit(1))), out, inputs)
+        else:
+            lines = staged_rows("counts", spec.job_id, "word string, cnt bigint, part int").select(
+                format_record("word", "cnt").alias("value"), "word", "part")
+            write_partition_files(spark, lines, out, "part", spec.reducers, [F.col("word")], inputs)
 
     # the writes are independent Spark jobs; submitting them from a few
     # driver threads lets the scheduler run them side by side
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(write_one, specs))
-    return spark.read.parquet(f"{staged}/counts").select(
-        F.col("job_id").cast("bigint").alias("job_id"), "word", "cnt")
-
-
-# task output is moved into place once, at task commit, instead of twice
-_FAST_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+    return spark.read.schema("job_id bigint, word string, cnt bigint").parquet(f"{staged}/counts")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
