@@ -17,7 +17,8 @@ def format_record(key, value, sep: str = ",") -> Column:
 
 def parse_record(line, sep: str = ",") -> tuple[Column, Column]:
     """Split a ``key<sep>count`` line at its last separator (keys may hold it)."""
-    pattern = "^(.*)" + _regex_escape(sep) + "(-?[0-9]+)$"
+    # keys may hold characters that a pattern takes for line ends, such as U+2028
+    pattern = "(?s)^(.*)" + _regex_escape(sep) + r"(-?[0-9]+)\z"
     return (F.regexp_extract(_col(line), pattern, 1),
             F.regexp_extract(_col(line), pattern, 2).cast("bigint"))
 

@@ -91,7 +91,7 @@ JOBS = {
     "near_duplicate_files": (sim.near_duplicate_files, sim.NEAR_DUPLICATE_FILES_SQL),
     "shared_line_components": (sim.shared_line_components, sim.SHARED_LINE_COMPONENTS_SQL),
     "incremental_word_count_merge": (inc.incremental_word_count_merge, wc.WORD_COUNT_SQL),
-    "map_reduce": (mr.map_reduce_job, wc.WORD_COUNT_SQL),
+    "map_reduce": (mr.map_reduce_job, mr.MAP_REDUCE_SQL),
     "run_failure_model": (fm.run_failure_model, None),
     "phase_counter_totals": (rn.phase_counter_totals, rn.PHASE_COUNTER_TOTALS_SQL),
     "task_retry_rate_by_job": (rn.task_retry_rate_by_job, rn.TASK_RETRY_RATE_BY_JOB_SQL),

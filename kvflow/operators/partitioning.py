@@ -59,19 +59,29 @@ def weighted_range_parts(counts: DataFrame, key: str, weight: str, n: int,
                          part: str = "part") -> DataFrame:
     """Assign each distinct key a range partition 0..n-1 so that rows spread evenly.
 
-    ``counts`` holds one row per key with its row ``weight``.  Keys are
-    ordered, each key's starting row position is its running weight, and
-    the partition is ``floor(start * n / total)``.  A partition holds at
-    most ``total / n`` rows plus one key, and the order of keys never
-    decreases across partitions.
+    ``counts`` holds one row per key with its row ``weight``.  No partition
+    holds more than twice the average, unless one key alone does.  Ordered
+    keys are first summed into cells of at most 1/256 of an average
+    partition, heavier keys being cells of their own.  Cells then fill one
+    partition after another; one is closed once it has the average, or when
+    the next cell would take it past twice that, which never needs more
+    than ``n``.  At most 1024 ``n`` cells reach the driver.
     """
     from kvflow.operators.ordering import with_running_total
     ranked = with_running_total(counts, [F.col(key)], weight, "_cum")
-    total = counts.agg(F.sum(weight).alias("_total"))
-    start = F.col("_cum") - F.col(weight)
-    return (ranked.crossJoin(F.broadcast(total))
-            .withColumn(part, F.least(F.lit(n - 1), F.floor(start * n / F.col("_total"))).cast("int"))
-            .drop("_cum", "_total"))
+    total = ranked.agg(F.sum(weight)).first()[0] or 0
+    fine = max(1.0, total / (512 * n))
+    heavy = F.col(weight) > fine
+    cell = F.floor((F.col("_cum") - F.col(weight)) / fine) * 2 + heavy.cast("int")
+    cells = ranked.withColumn("_cell", cell.cast("bigint"))
+    current, held, parts = 0, 0, []
+    for r in cells.groupBy("_cell").agg(F.sum(weight).alias("w")).orderBy("_cell").collect():
+        if held and current < n - 1 and (held * n >= total or (held + r.w) * n > 2 * total):
+            current, held = current + 1, 0
+        held += r.w
+        parts.append((r["_cell"], current))
+    placed = counts.sparkSession.createDataFrame(parts, f"_cell bigint, {part} int")
+    return cells.join(F.broadcast(placed), "_cell").drop("_cum", "_cell")
 
 
 def partition_profile(pairs: DataFrame, key: str, part: str, n: int) -> DataFrame:

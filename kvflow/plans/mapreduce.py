@@ -108,8 +108,25 @@ class SumReducer(Reducer):
 
 
 def map_reduce_job(spark: SparkSession, base: str, n: int = 4) -> DataFrame:
-    """Word count as a fully user-defined job: Python mapper, partitioner and reducer."""
+    """Two user-defined jobs, as (job, key, total).
+
+    ``words`` counts words with a Python mapper, partitioner and reducer.  ``pairs`` totals the typed
+    pairs; it sets only a reducer, so its pairs are mapped to themselves and placed by the text hash.
+    """
     lines = load_table(spark, base, "text_lines").select("line")
-    return map_reduce(lines, key="word", mapper=TokenMapper(), map_schema="word string, n bigint",
-                      reducer=SumReducer(), reduce_schema="word string, cnt bigint",
-                      num_reducers=n, partitioner=text_hash_partitioner)
+    words = map_reduce(lines, key="word", mapper=TokenMapper(), map_schema="word string, n bigint",
+                       reducer=SumReducer(), reduce_schema="word string, cnt bigint",
+                       num_reducers=n, partitioner=text_hash_partitioner)
+    pairs = map_reduce(load_table(spark, base, "kv_records").select("rec_key", "rec_value"), key="rec_key",
+                       reducer={"total": F.sum("rec_value")}, num_reducers=n)
+    return words.select(F.lit("words").alias("job"), F.col("word").alias("key"), F.col("cnt").alias("total")).unionByName(
+        pairs.select(F.lit("pairs").alias("job"), F.col("rec_key").alias("key"), "total"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+MAP_REDUCE_SQL = r"""
+SELECT 'words' AS job, word AS key, count(*)::BIGINT AS total
+FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines) GROUP BY word
+UNION ALL
+SELECT 'pairs', rec_key, sum(rec_value)::BIGINT FROM kv_records GROUP BY rec_key"""

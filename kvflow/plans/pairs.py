@@ -216,7 +216,8 @@ def _dense_rank_sorted(batches):
         rank = int(ranks.iloc[-1])
         last = keys.iloc[-1]
         started = True
-        yield pa.RecordBatch.from_pandas(pdf[[KEY, VALUE, "part", "key_pos"]], preserve_index=False)
+        schema = pa.schema([(KEY, pa.string()), (VALUE, pa.int64()), ("part", pa.int32()), ("key_pos", pa.int64())])
+        yield pa.RecordBatch.from_pandas(pdf, schema=schema, preserve_index=False)
 
 
 def identity_sort_job(spark: SparkSession, base: str, n: int = 4) -> DataFrame:
@@ -259,7 +260,7 @@ def format_sink(spark: SparkSession, base: str, options: dict[str, str] | None =
     out = scratch_path(spark, "format_sink")
     totals = add_by_key(_pairs(spark, base), KEY, VALUE, "total")
     write_pair_file(totals, out, KEY, "total", options)
-    return read_pair_file(spark, out, KEY, "total")
+    return read_pair_file(spark, out, KEY, "total", tagged=True)
 
 
 def format_scan(spark: SparkSession, base: str) -> DataFrame:

@@ -263,7 +263,7 @@ def word_count_sequence_output(spark: SparkSession, base: str) -> DataFrame:
     from kvflow.sources.pair_files import read_pair_file, write_pair_file
     out = scratch_path(spark, "word_count_sequence_output")
     write_pair_file(count_words(_lines(spark, base)), out, "word", "cnt")
-    return read_pair_file(spark, out, "word", "cnt")
+    return read_pair_file(spark, out, "word", "cnt", tagged=True)
 
 
 # ---------------------------------------------------------------- Python mapper jobs

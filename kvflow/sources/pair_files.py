@@ -46,8 +46,15 @@ def write_pair_file(df: DataFrame, path: str, key: str, value: str,
        .saveAsNewAPIHadoopFile(path, _SEQ_OUT, keyClass=_TEXT, valueClass=_TEXT, conf=conf))
 
 
-def read_pair_file(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:
-    """Read a file written by :func:`write_pair_file` back as typed rows."""
+def read_pair_file(spark: SparkSession, path: str, key: str = "key", value: str = "value",
+                   tagged: bool = False) -> DataFrame:
+    """A SequenceFile of text keys and 32- or 64-bit integers, or numbers as text, as typed rows.
+
+    ``tagged`` reads the form that :func:`write_pair_file` writes, which can hold nulls.
+    """
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField(value, T.LongType())])
-    rdd = spark.sparkContext.sequenceFile(path, _TEXT, _TEXT).map(_decode)
+    if tagged:
+        rdd = spark.sparkContext.sequenceFile(path, _TEXT, _TEXT).map(_decode)
+    else:
+        rdd = spark.sparkContext.sequenceFile(path).map(lambda kv: (kv[0], int(kv[1])))
     return spark.createDataFrame(rdd, schema)

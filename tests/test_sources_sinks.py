@@ -112,7 +112,7 @@ def test_pair_file_round_trip_keeps_nulls_and_wide_values(spark):
     df = spark.createDataFrame(rows, "k string, v bigint")
     write_pair_file(df, out, "k", "v")
     assert any(n.startswith("part-") for n in os.listdir(out))
-    back = read_pair_file(spark, out, "k", "v").collect()
+    back = read_pair_file(spark, out, "k", "v", tagged=True).collect()
     assert sorted(back, key=repr) == sorted([tuple(r) for r in rows], key=repr)
 
 
