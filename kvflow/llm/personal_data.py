@@ -2,7 +2,7 @@
 
 Emails, addresses, card and phone numbers are found by pattern and checked.
 They are also the seeds for a search for identifiers of other forms.  Every
-token with a digit is an instance, and what leads up to it is its pattern:
+token with a digit or @ is an instance, and what leads up to it is its pattern:
 the last word and a mark such as ``id: `` or ``key = "``, or else the last
 two words.  A pattern is as good as the share of its instances that are
 trusted, and an instance as good as its best pattern.  The two are scored
@@ -29,13 +29,13 @@ PATTERNS = {
 }
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _TOKEN = r"\s\"'(),;:<>=|"  # what parts tokens
-INSTANCE = rf"{PATTERNS['phone']}|(?<![^{_TOKEN}])[^{_TOKEN}0-9]*+[0-9][^{_TOKEN}]*+"
+INSTANCE = rf"{PATTERNS['phone']}|(?<![^{_TOKEN}])[^{_TOKEN}0-9@]*+[0-9@][^{_TOKEN}]*+"
 CONTEXT = r"(\p{L}+ ?[:=#|\"'(<]+[ \"'(]*|\p{L}+ \p{L}+ )$"
 CONTEXT_LENGTH = 60
 ROUNDS = 3
 LEAST_INSTANCES = 4  # different trusted instances that a pattern needs
 TRUSTED = 0.5
-LEAST_DIGITS = 4
+LEAST_DIGITS = 4  # of an identifier that a pattern may add
 
 
 def _digits(hit: Column) -> Column:
@@ -94,12 +94,12 @@ def base_spans(text: Column, kind: str) -> Column:
 
 
 def instances(text: Column) -> Column:
-    """Array of (start, end, instance, pattern): tokens with a digit that have a pattern before them."""
+    """Array of (start, end, instance, pattern): tokens with a digit or @ that have a pattern before them."""
     made = lambda start, end, piece: F.struct(
         start.alias("start"), end.alias("end"), piece["hit"].alias("instance"),
         F.lower(F.regexp_extract(F.right(piece["gap"], F.lit(CONTEXT_LENGTH)), CONTEXT, 1)).alias("pattern"))
     found = _collect(text, INSTANCE, "struct<start:int,end:int,instance:string,pattern:string>",
-                     lambda hit: F.length(_digits(hit)) >= LEAST_DIGITS, made, text.rlike("[0-9]"))
+                     lambda hit: F.lit(True), made, text.rlike("[0-9@]"))
     return F.filter(found, lambda x: x["pattern"] != "")
 
 
@@ -139,7 +139,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "row", "t.*", F.exists("base", lambda s: (s["start"] < F.col("t.end")) & (F.col("t.start") < s["end"])).alias("seed"))
     good = trusted_patterns(tokens.select("pattern", "instance", "seed"))
     span = F.struct("start", F.lit(KINDS.index("other")).alias("kind"), "end")
-    added = tokens.where(~F.col("seed")).join(good, "pattern").groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("found"))
+    added = tokens.where(~F.col("seed") & (F.length(_digits(F.col("instance"))) >= LEAST_DIGITS)).join(good, "pattern").groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("found"))
     return read.join(added, "row", "left").select(
         "id", "base", F.coalesce("found", F.array().cast("array<struct<start:int,kind:int,end:int>>")).alias("found"))
 

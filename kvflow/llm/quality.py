@@ -148,7 +148,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = LABE
     chosen = ids.join(known, "doc_id").orderBy(order).limit(labelled).unionByName(
         ids.join(known, "doc_id", "left_anti").orderBy(order).limit(unlabelled).withColumn("quality", F.lit(-1)))
     # bounded by the two limits
-    rows = docs.join(F.broadcast(chosen.distinct()), "doc_id").select("doc_id", "quality", *COLUMNS)
+    rows = docs.select("doc_id", *COLUMNS).join(F.broadcast(chosen.distinct()), "doc_id").select("doc_id", "quality", *COLUMNS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
