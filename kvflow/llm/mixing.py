@@ -143,6 +143,8 @@ def mix(docs: DataFrame, sources: Column, size: Column, id_col: str = "doc_id",
     last = (slots.join(plan, "pattern").withColumn("before", before)
                  .where((F.col("before") <= F.col("part")) & (F.col("part") < F.col("before") + F.col("size")))
                  .select("pattern", "passes", F.col("slot").alias("last"), (F.col("part") - F.col("before")).alias("part")))
+    if len(patterns) <= SLOTS:  # one row for each; without a shuffle, texts stay where they are
+        last = F.broadcast(last)
     rows = rows.drop("sources").join(last, "pattern", "left")
     passes = F.coalesce("passes", F.lit(0).cast("long"))
     clear = rows.where("last is null or slot <> last").select("row", "size", (F.col("size") * (
