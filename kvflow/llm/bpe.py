@@ -30,7 +30,7 @@ from kvflow.llm.common import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 REMEMBERED_CHUNKS = 300_000
-TREE_CELLS = 1 << 21  # leaves of the trees that are updated together
+TREE_CELLS = 1 << 19  # leaves of the trees that are updated together
 _NONE = np.int64(1) << 62
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _FROM = "԰"  # from here on the installed Unicode tables may differ from the vocabulary's library
@@ -71,7 +71,7 @@ class BpeCodec:
         self._start()
 
     def _start(self) -> None:
-        self.library = Tokenizer.from_str(self.source)
+        self.library: Tokenizer | None = None  # large, and needed for few scripts only
         self.bytes_of = {c: b for b, c in enumerate(_byte_characters())}
         self.split_special = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         self.known: dict[str, tuple[int, ...]] = {}
@@ -152,6 +152,8 @@ class BpeCodec:
 
     def _words(self, part: str) -> list[bytes]:
         if not part.isascii() and max(part) >= _FROM:
+            if self.library is None:
+                self.library = Tokenizer.from_str(self.source)
             normal = self.library.normalizer.normalize_str(part)
             return [bytes(map(self.bytes_of.__getitem__, w)) for w, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
         if not part.isascii():
