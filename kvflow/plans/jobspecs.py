@@ -122,7 +122,7 @@ def job_spec_word_counts(spark: SparkSession, base: str, output_root: str | None
     # driver threads lets the scheduler run them side by side
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(write_one, specs))
-    return spark.read.schema("job_id bigint, word string, cnt bigint").parquet(f"{staged}/counts")
+    return spark.read.schema("job_id bigint, word string, cnt bigint").parquet(f"{staged}/counts").select("job_id", "word", "cnt")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
