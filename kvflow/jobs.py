@@ -11,7 +11,11 @@ from __future__ import annotations
 from kvflow.plans import failure_model as fm
 from kvflow.plans import incremental as inc
 from kvflow.plans import jobspecs as js
+from kvflow.plans import keywords as kw
+from kvflow.plans import line_files as lf
 from kvflow.plans import mapreduce as mr
+from kvflow.plans import monitoring as mo
+from kvflow.plans import pair_jobs as pj
 from kvflow.plans import similarity as sim
 from kvflow.plans import sketches as sk
 from kvflow.plans import pairs as kv
@@ -97,4 +101,16 @@ JOBS = {
     "task_retry_rate_by_job": (rn.task_retry_rate_by_job, rn.TASK_RETRY_RATE_BY_JOB_SQL),
     "word_count_sequence_output": (wc.word_count_sequence_output, wc.WORD_COUNT_SQL),
     "run_duration_quantiles": (rn.run_duration_quantiles, None),
+    "stale_job_outputs": (mo.stale_job_outputs, mo.STALE_JOB_OUTPUTS_SQL),
+    "daily_peak_load": (mo.daily_peak_load, mo.DAILY_PEAK_LOAD_SQL),
+    "skewed_tasks": (mo.skewed_tasks, mo.SKEWED_TASKS_SQL),
+    "worker_error_bursts": (mo.worker_error_bursts, mo.WORKER_ERROR_BURSTS_SQL),
+    "restore_text_files": (lf.restore_text_files, lf.RESTORE_TEXT_FILES_SQL),
+    "ranges_to_reread": (lf.ranges_to_reread, lf.RANGES_TO_REREAD_SQL),
+    "stored_text_lines": (lf.stored_text_lines, None),
+    "pair_file_import": (pj.pair_file_import, None),
+    "pair_file_merge": (pj.pair_file_merge, None),
+    "reduce_groups_by_comparator": (pj.reduce_groups_by_comparator, pj.REDUCE_GROUPS_BY_COMPARATOR_SQL),
+    "job_spec_pair_jobs": (pj.job_spec_pair_jobs, pj.JOB_SPEC_PAIR_JOBS_SQL),
+    "keyword_rank": (kw.keyword_rank, None),
 }

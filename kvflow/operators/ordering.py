@@ -100,6 +100,18 @@ def with_partition_rank(df: DataFrame, part: str, order: list[Column], name: str
                   .select(*df.columns, name))
 
 
+def with_partition_positions(df: DataFrame, part: str, order: list[Column]) -> DataFrame:
+    """Add each row's 1-based position ``pos`` within its group ``part`` and the group's size ``n``.
+
+    For many groups, some of them huge: the sort is parallel, and the one row per group that tells
+    where it starts is joined by an ordinary join.
+    """
+    ranked = with_global_position(df, [F.col(part)] + list(order), "_g")
+    groups = ranked.groupBy(part).agg(F.min("_g").alias("_start"), F.count(F.lit(1)).alias("n"))
+    return (ranked.join(groups, part).withColumn("pos", F.col("_g") - F.col("_start") + 1)
+                  .select(*df.columns, "pos", "n"))
+
+
 def sort_with_comparator(df: DataFrame, key: str, compare, num_partitions: int,
                          partitioner=None) -> DataFrame:
     """Place rows on ``num_partitions`` reducers and order each by a comparison function.

@@ -104,25 +104,41 @@ def job_spec_word_counts(spark: SparkSession, base: str, output_root: str | None
         pairs.where(F.col("job_id").isin(map_only)).write.partitionBy("job_id").parquet(f"{staged}/pairs")
     inputs = [table_path(base, t) for t in ("job_specs", "input_files", "text_lines")]
 
-    def staged_rows(kind: str, job_id: int, schema: str) -> DataFrame:
-        """A job's staged rows; a job without any has no folder."""
-        path = f"{staged}/{kind}/job_id={job_id}"
-        return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
+    def output_lines(spec) -> DataFrame:
+        if spec.reducers == 0:
+            return staged_rows(spark, f"{staged}/pairs", spec.job_id, "word string").select(
+                format_record("word", F.lit(1)).alias("value"))
+        return staged_rows(spark, f"{staged}/counts", spec.job_id, "word string, cnt bigint, part int").select(
+            format_record("word", "cnt").alias("value"), "word", "part")
+
+    write_job_outputs(spark, specs, output_lines, [F.col("word")], root, inputs)
+    return spark.read.schema("job_id bigint, word string, cnt bigint").parquet(f"{staged}/counts").select("job_id", "word", "cnt")
+
+
+def staged_rows(spark: SparkSession, folder: str, job_id: int, schema: str) -> DataFrame:
+    """A job's rows in a table partitioned by job; a job without any has no folder."""
+    path = f"{folder}/job_id={job_id}"
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def write_job_outputs(spark: SparkSession, specs: list, output_lines, order: list[Column], root: str,
+                      inputs: list[str]) -> None:
+    """Replace each job's output folder below ``root``: one file per reducer, or a map-only job's lines.
+
+    ``output_lines(spec)`` gives a job's lines as ``value``, for reducers with ``part`` and the columns of ``order``.
+    """
     def write_one(spec):
         out = root + "/" + spec.output_path.lstrip("/")
         if spec.reducers == 0:
-            write_text_lines(staged_rows("pairs", spec.job_id, "word string").select(format_record("word", F.lit(1))), out, inputs)
+            write_text_lines(output_lines(spec), out, inputs)
         else:
-            lines = staged_rows("counts", spec.job_id, "word string, cnt bigint, part int").select(
-                format_record("word", "cnt").alias("value"), "word", "part")
-            write_partition_files(spark, lines, out, "part", spec.reducers, [F.col("word")], inputs)
+            write_partition_files(spark, output_lines(spec), out, "part", spec.reducers, order, inputs)
 
     # the writes are independent Spark jobs; submitting them from a few
     # driver threads lets the scheduler run them side by side
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(write_one, specs))
-    return spark.read.schema("job_id bigint, word string, cnt bigint").parquet(f"{staged}/counts").select("job_id", "word", "cnt")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kvflow.functions.hashing import hash_partition_of
 from kvflow.functions.records import format_record, parse_record
 from kvflow.functions.text import char_length, fold_case, is_blank, token_count, tokens
-from kvflow.operators.callbacks import Mapper, map_partitions, map_records as run_map_records
+from kvflow.operators.callbacks import Mapper, map_partitions
 from kvflow.operators.counters import counters_frame
 from kvflow.operators.joins import join_lookup
 from kvflow.operators.ordering import with_global_position, with_partition_rank, with_row_position
@@ -279,13 +279,9 @@ def python_tokens(line: str | None) -> list[str]:
 
 
 def map_records(spark: SparkSession, base: str, longer_than: int = 10) -> DataFrame:
-    """A Python mapper that emits ``(token, 1)`` for tokens longer than ``longer_than`` code points."""
-    def long_tokens(rec, ctx):
-        limit = ctx.params["longer_than"]
-        return [(t, 1) for t in python_tokens(rec["line"]) if len(t) > limit]
-
-    return run_map_records(_lines(spark, base).select("line"), long_tokens,
-                           "token string, n bigint", params={"longer_than": longer_than})
+    """A mapper that emits ``(token, 1)`` for tokens longer than ``longer_than`` code points."""
+    return (_lines(spark, base).select(F.explode(tokens("line")).alias("token"))
+            .where(char_length("token") > longer_than).select("token", F.lit(1).cast("bigint").alias("n")))
 
 
 class BlankLineMapper(Mapper):

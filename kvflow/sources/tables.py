@@ -69,6 +69,16 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("delta", T.LongType()),
         T.StructField("reported_at", _TS),
     ]),
+    "text_blocks": T.StructType([
+        T.StructField("file_id", T.LongType()),
+        T.StructField("block_no", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
+    "pair_files": T.StructType([
+        T.StructField("file_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
 }
 
 
@@ -76,9 +86,10 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-# a table at least this large that arrives in fewer splits than the cluster
-# has cores is spread over all cores before any per-row work
+# a table of this size that arrives in fewer splits than the cluster has cores is
+# spread over all cores before any per-row work; larger tables are never reshuffled
 SPREAD_MIN_BYTES = 8 * 1024 * 1024
+SPREAD_MAX_BYTES = 1024 * 1024 * 1024
 
 
 def load_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
@@ -88,8 +99,8 @@ def load_table(spark: SparkSession, base: str, name: str, spread: bool = True) -
     reads, so a table with a changed column type fails instead of being
     silently re-typed.  A large table stored as one or a few row groups
     would be read by a few tasks only; with ``spread`` its rows are then
-    dealt round-robin over the cluster's cores.  A table in many splits
-    (the normal case for big data) is left as it is read.
+    dealt round-robin over the cluster's cores.  A table in many splits or
+    of more than 1 GB (the normal cases for big data) is left as it is read.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}")
@@ -110,6 +121,6 @@ def _bytes_at(spark: SparkSession, path: str) -> int:
 def spread_small_scan(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Repartition a scan of a large input that yields fewer splits than cores."""
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or _bytes_at(spark, path) < SPREAD_MIN_BYTES:
+    if not SPREAD_MIN_BYTES <= _bytes_at(spark, path) <= SPREAD_MAX_BYTES or df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)

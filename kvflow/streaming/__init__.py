@@ -14,11 +14,11 @@ from kvflow.streaming.core import (
 )
 from kvflow.streaming.jobs import (
     streaming_word_count, streaming_windowed_word_count, streaming_late_drop_word_count,
-    streaming_counter_totals, streaming_file_progress,
+    streaming_bad_record_alerts, streaming_counter_totals, streaming_file_progress,
 )
 
 __all__ = [
     "ChangelogSink", "line_stream", "report_stream", "read_changelog", "run_until_done",
     "streaming_word_count", "streaming_windowed_word_count", "streaming_late_drop_word_count",
-    "streaming_counter_totals", "streaming_file_progress",
+    "streaming_bad_record_alerts", "streaming_counter_totals", "streaming_file_progress",
 ]

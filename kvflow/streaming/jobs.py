@@ -9,7 +9,7 @@ exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kvflow.functions.text import tokens
@@ -56,6 +56,13 @@ def file_progress_query(lines: DataFrame) -> DataFrame:
         F.max("arrived_at").alias("last_arrival"))
 
 
+def bad_record_query(reports: DataFrame) -> DataFrame:
+    """Bad records per run and moment of report, each report once."""
+    bad = reports.where(F.col("succeeded") & F.col("delta").isNotNull() & (F.lower("counter_group") == "app")
+                        & (F.lower("counter_name") == "bad_records"))
+    return bad.dropDuplicates().groupBy("run_id", "reported_at").agg(F.sum("delta").alias("delta"))
+
+
 def streaming_word_count(spark: SparkSession, source: str, checkpoint: str, output: str,
                          files_per_batch: int | None = None) -> DataFrame:
     """Running word count over the line files in ``source``."""
@@ -91,6 +98,20 @@ def streaming_file_progress(spark: SparkSession, source: str, checkpoint: str, o
     return read_changelog(spark, output, ["file_id"], ["lines", "first_arrival", "last_arrival"])
 
 
+def streaming_bad_record_alerts(spark: SparkSession, source: str, checkpoint: str, output: str,
+                                files_per_batch: int | None = None, limit: int = 100) -> DataFrame:
+    """One alert per run: the first moment by which its tasks had reported ``limit`` bad records.
+
+    The stream keeps totals per run and moment; alerts follow from them after any batch, so a restart
+    neither loses nor repeats one.
+    """
+    run_until_done(bad_record_query(report_stream(spark, source, files_per_batch)), checkpoint, output)
+    moments = read_changelog(spark, output, ["run_id", "reported_at"], ["delta"])
+    so_far = F.sum("delta").over(Window.partitionBy("run_id").orderBy("reported_at"))
+    return (moments.withColumn("bad_records", so_far).where(F.col("bad_records") >= limit).groupBy("run_id")
+                   .agg(F.min("reported_at").alias("alert_at"), F.min_by("bad_records", "reported_at").alias("bad_records")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The final state of each stream equals these batch queries over the whole table.
 
@@ -103,3 +124,11 @@ STREAMING_FILE_PROGRESS_SQL = """
 SELECT file_id, count(DISTINCT "offset")::BIGINT AS lines, min(arrived_at) AS first_arrival,
        max(arrived_at) AS last_arrival
 FROM text_lines GROUP BY file_id"""
+
+STREAMING_BAD_RECORD_ALERTS_SQL = """
+SELECT run_id, min(reported_at) AS alert_at, min_by(total, reported_at)::BIGINT AS bad_records
+FROM (SELECT run_id, reported_at, sum(sum(delta)) OVER (PARTITION BY run_id ORDER BY reported_at) AS total
+      FROM (SELECT DISTINCT * FROM task_counters)
+      WHERE succeeded AND delta IS NOT NULL AND lower(counter_group) = 'app' AND lower(counter_name) = 'bad_records'
+      GROUP BY run_id, reported_at)
+WHERE total >= 100 GROUP BY run_id"""

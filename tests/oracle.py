@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["job_specs", "input_files", "text_lines", "kv_records", "job_runs", "task_counters"]
+TABLES = ["job_specs", "input_files", "text_lines", "kv_records", "job_runs", "task_counters", "text_blocks", "pair_files"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
