@@ -79,3 +79,16 @@ def test_sort_with_comparator_keeps_ties_separate(spark):
     for part in parted.rdd.glom().collect():
         ks = [r.k for r in part]
         assert ks == sorted(ks, key=lambda k: (-len(k), k))
+
+
+def test_lookup_join_broadcasts_only_within_its_byte_bound(spark):
+    from kvflow.operators.joins import join_lookup
+    big = spark.range(100).withColumnRenamed("id", "k")
+    lookup = spark.createDataFrame([(i, "x" * 1000) for i in range(50)], "k bigint, text string")
+
+    def plan(df):
+        return df._jdf.queryExecution().sparkPlan().toString()
+
+    within, beyond = join_lookup(big, lookup, "k"), join_lookup(big, lookup, "k", max_bytes=50_000)
+    assert "BroadcastHashJoin" in plan(within) and "BroadcastHashJoin" not in plan(beyond)
+    assert within.count() == beyond.count() == 50
