@@ -13,11 +13,16 @@ symbol, the core counting as one, in front of every segment's suffix, sorts
 by it, and updates the common prefixes of neighbours in the order by
 sequential passes over the arrays of the round before.  A string repeats if
 its suffix has a neighbour with a common prefix of ``LENGTH`` bytes.
+
+A core that very many segments share, such as a licence inside texts that
+otherwise differ, is grown by bytes on either side until its segments fall
+into groups that fit in one index.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +36,7 @@ LENGTH = 400
 CORE = 300
 GRID = LENGTH - CORE
 ANCHOR = 64  # bytes under the hash that places cores
-INDEXED_AT_ONCE = 50_000  # segments in one index, more only if a single core has more
+INDEXED_AT_ONCE = 50_000  # segments of one core in one index; an index holds at most twice as many
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
@@ -189,6 +194,42 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield index(waiting)
 
 
+def _grow_cores(strings: DataFrame, most: int, scratch: Scratch) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Segments in groups of at most ``most`` with the same core, and runs of strings that surely repeat.
+
+    A string leaves ``GRID`` bytes to the sides of its core, so two equal strings also agree on half of
+    them either before or after it.  Each round groups the segments once by the former and once by the
+    latter, and goes on with the groups that are still too large.  When no byte is left, a whole string
+    is shared.  Segments alone in their group share no string that it stands for.
+    """
+    left = GRID - F.col("before") - F.col("after")
+    more_before = F.floor((left + 2) / 2).cast("int")
+    more_after = left + 1 - more_before
+    size = F.octet_length("left")
+    sides = F.array(
+        F.struct(F.lit(0).alias("side"), (F.col("before") + more_before).alias("before"), F.col("after"),
+                 F.when(size >= F.col("before") + more_before,
+                        F.substring("left", size - F.col("before") - more_before + 1, more_before)).alias("bytes")),
+        F.struct(F.lit(1).alias("side"), F.col("before"), (F.col("after") + more_after).alias("after"),
+                 F.when(F.octet_length("right") >= F.col("after") + more_after,
+                        F.substring("right", F.col("after") + 1, more_after)).alias("bytes")))
+    columns = strings.columns
+    fitting, certain, number = [], [], 0
+    state = strings.withColumns({"before": F.lit(0), "after": F.lit(0)})
+    while not state.isEmpty():
+        grown = state.withColumn("s", F.explode(sides)).where("s.bytes is not null").select(
+            F.xxhash64("core", "s.side", "s.bytes").alias("core"), *[c for c in columns if c != "core"], "s.before", "s.after")
+        sizes = grown.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.count_if("alone").alias("open")).where(
+            "n > 1 and open > 0").select("core", (F.col("n") > most).alias("large"))
+        grown = scratch.save(grown.join(sizes, "core"), f"grown{number}")
+        fitting.append(grown.where("not large").select(*columns))
+        start = F.col("at") - F.col("before")
+        certain.append(grown.where(F.col("large") & F.col("alone") & (left == 0)).select(
+            "doc", start.alias("first"), start.alias("last")))
+        state, number = grown.where(F.col("large") & (left > 0)).drop("large"), number + 1
+    return fitting, certain
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the strings that start in the given runs."""
     for batch in batches:
@@ -211,12 +252,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(out["kept"], pa.binary())], names=["id", "n_bytes", "removed", "kept"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   indexed_at_once: int = INDEXED_AT_ONCE) -> DataFrame:
     """(id, n_bytes, removed, kept) of every row: the removed byte spans and the bytes that are left.
 
     A byte goes if a string of ``LENGTH`` bytes that covers it also starts elsewhere, in the same text
     or another; strings never cross texts.  Null counts as empty.  Rows with equal texts are told apart
-    by nothing but their number, so repeated ids do no harm.
+    by nothing but their number, so repeated ids do no harm.  ``indexed_at_once`` bounds how many
+    segments of one core a task compares; the result does not depend on it.
     """
     scratch = Scratch(docs.sparkSession, "repeated-text")
     text = F.coalesce(text_col, F.lit(""))
@@ -232,11 +275,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     certain = found.where("core is null").select("doc", "first", "last").unionByName(copies.select("doc", "first", "last")).distinct()
     # copies still are what a segment without one may share a string with
     open_cores = distinct.groupBy("core").agg(F.count_if(F.col("n") == 1).alias("alone"), F.count(F.lit(1)).alias("n")).where(
-        "alone > 0 and n > 1").select("core")
-    compared = distinct.join(open_cores, "core").select("core", "one.*", (F.col("n") == 1).alias("alone"))
+        "alone > 0 and n > 1").select("core", (F.col("n") > indexed_at_once).alias("large"))
+    compared = distinct.join(open_cores, "core").select("core", "one.*", (F.col("n") == 1).alias("alone"), "large")
     run = F.struct("first", "last")
     plan = certain.groupBy("doc").agg(F.collect_list(run).alias("runs")).join(
-        compared.groupBy("doc").agg(F.collect_list(F.struct("core", "first", "last", "at", "alone")).alias("compared")), "doc", "full")
+        compared.groupBy("doc").agg(F.collect_list(F.struct("core", "first", "last", "at", "alone", "large")).alias("compared")), "doc", "full")
     rows = scratch.save(docs.join(plan, "doc", "left").select(
         "id", "doc", "runs", "compared", F.col("text").cast("binary").alias("data")), "texts")
     scratch.drop("segments")
@@ -246,8 +289,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    .select("doc", "c.*", piece(F.col("c.first"), F.col("c.at")).alias("left"),
                            piece(F.col("c.at") + CORE, F.col("c.last") + LENGTH).alias("right"))
                    .dropDuplicates(["core", "doc", "first"]))
-    more = scratch.save(strings.repartition("core").sortWithinPartitions("core").mapInArrow(
-        _index, "doc bigint, first int, last int"), "indexed")
+    certain = []
+    if not rows.where(F.exists("compared", lambda c: c["large"])).isEmpty():
+        groups, certain = _grow_cores(strings.where("large").drop("large"), indexed_at_once, scratch)
+        strings = reduce(DataFrame.unionByName, groups, strings.where("not large").drop("large"))
+    indexed = strings.repartition("core").sortWithinPartitions("core").mapInArrow(_index, "doc bigint, first int, last int")
+    more = scratch.save(reduce(DataFrame.unionByName, certain, indexed), "indexed")
     more = more.groupBy("doc").agg(F.collect_list(run).alias("more"))
     none = F.array().cast("array<struct<first:int,last:int>>")
     whole = rows.where("runs is null and compared is null").select(

@@ -86,6 +86,17 @@ def got_of(rows, doc_id):
     return next(r for r in rows if r.doc_id == doc_id)
 
 
+def without_repeats(data):
+    """(removed bytes, removed runs, kept bytes) of each text, from a count of all its strings of 400 bytes."""
+    seen = Counter(d[i:i + 400] for d in data for i in range(len(d) - 399))
+    for d in data:
+        gone = np.zeros(len(d) + 1, bool)
+        for i in range(len(d) - 399):
+            if seen[d[i:i + 400]] > 1:
+                gone[i:i + 400] = True
+        yield int(gone.sum()), int((gone[1:] < gone[:-1]).sum()), bytes(np.frombuffer(d, np.uint8)[~gone[:-1]])
+
+
 def test_repeated_strings_are_removed_byte_for_byte(table, spark):
     rng = random.Random(4)
     passages = [random_text(rng, rng.randint(300, 900)) for _ in range(8)]
@@ -95,13 +106,20 @@ def test_repeated_strings_are_removed_byte_for_byte(table, spark):
                  for _ in range(rng.randint(0, 4))]
         texts.append("".join(parts))
     data = [(t or "").encode() for t in texts]
-    seen = Counter(d[i:i + 400] for d in data for i in range(len(d) - 399))
     got = {r.doc_id: r for r in repeated_text.without_repeats(spark, table(list(enumerate(texts)), TEXT)).collect()}
-    for doc_id, d in enumerate(data):
-        gone = np.zeros(len(d) + 1, bool)
-        for i in range(len(d) - 399):
-            if seen[d[i:i + 400]] > 1:
-                gone[i:i + 400] = True
-        kept = bytes(np.frombuffer(d, np.uint8)[~gone[:-1]])
-        spans = int((gone[1:] < gone[:-1]).sum())
-        assert tuple(got[doc_id]) == (doc_id, len(d), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
+    for doc_id, (d, (removed, spans, kept)) in enumerate(zip(data, without_repeats(data), strict=True)):
+        assert tuple(got[doc_id]) == (doc_id, len(d), removed, spans, hashlib.sha256(kept).hexdigest())
+
+
+def test_a_passage_in_very_many_texts_is_compared_in_small_groups(spark):
+    rng = random.Random(5)
+    passage = random_text(rng, 390, "abcdef")
+    # few letters around it, so that any number of neighbouring bytes is shared by some texts
+    texts = [random_text(rng, rng.randint(0, 30), "xy") + passage + random_text(rng, rng.randint(0, 30), "xy") for _ in range(400)]
+    texts += ["x" * k + passage + "y" * 40 for k in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), TEXT)
+    got = {r.id: r for r in repeated_text.remove_repeats(docs, indexed_at_once=5).collect()}
+    want = list(without_repeats([t.encode() for t in texts]))
+    assert any(w[0] for w in want) and not all(w[0] for w in want)
+    for doc_id, (removed, spans, kept) in enumerate(want):
+        assert (sum(s.end - s.first for s in got[doc_id].removed), len(got[doc_id].removed), bytes(got[doc_id].kept)) == (removed, spans, kept)
