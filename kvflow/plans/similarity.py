@@ -8,7 +8,8 @@ bucket in any band become candidates.  A pair with Jaccard similarity J
 becomes a candidate with probability 1 - (1 - J^rows)^bands (about 0.9996
 for J = 0.8 with 20 bands of 5).  Candidates are then checked exactly:
 their shared words are counted by joining word sets, so every reported
-similarity is exact.
+similarity is exact.  Files with equal word sets, told by two hashes of the
+whole set, are searched and checked as one and parted again at the end.
 
 ``shared_line_components`` links files that share a line text and labels
 each connected component with its smallest file id.  A shared line becomes
@@ -55,6 +56,14 @@ def near_duplicate_pairs(word_sets: DataFrame, threshold: float = 0.8, bands: in
     """
     checkpoint_root(word_sets.sparkSession)
     word_sets = word_sets.checkpoint(eager=True)
+    whole = ["n", "x0", "x1"]
+    sets = word_sets.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64(F.lit(i), "word")).alias(f"x{i}") for i in (0, 1)])
+    first = sets.groupBy(*whole).agg(F.min("file_id").alias("first"), F.count(F.lit(1)).alias("files"))
+    members = sets.join(first, whole).select("file_id", "first", "files", "n").checkpoint(eager=True)
+    sizes = members.where(F.col("file_id") == F.col("first")).select("file_id", "n")
+    word_sets = word_sets.join(sizes, "file_id", "left_semi")
+
     sigs = minhash_signatures(word_sets, bands * rows)
     buckets = sigs.select("file_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
@@ -63,7 +72,6 @@ def near_duplicate_pairs(word_sets: DataFrame, threshold: float = 0.8, bands: in
     cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
                    & (F.col("a.file_id") < F.col("b.file_id")))
              .select(F.col("a.file_id").alias("file_a"), F.col("b.file_id").alias("file_b")).distinct())
-    sizes = word_sets.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
     wa = word_sets.select(F.col("file_id").alias("file_a"), "word")
     wb = word_sets.select(F.col("file_id").alias("file_b"), "word")
     shared = (cand.join(wa, "file_a").join(wb, ["file_b", "word"])
@@ -72,8 +80,17 @@ def near_duplicate_pairs(word_sets: DataFrame, threshold: float = 0.8, bands: in
     sb = sizes.select(F.col("file_id").alias("file_b"), F.col("n").alias("nb"))
     scored = (shared.join(sa, "file_a").join(sb, "file_b")
                     .select("file_a", "file_b",
-                            (F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter"))).alias("jaccard")))
-    return scored.where(F.col("jaccard") >= threshold)
+                            (F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter"))).alias("jaccard"))
+                    .where(F.col("jaccard") >= threshold))
+
+    ma = members.select(F.col("first").alias("file_a"), F.col("file_id").alias("a"))
+    mb = members.select(F.col("first").alias("file_b"), F.col("file_id").alias("b"))
+    between = scored.join(ma, "file_a").join(mb, "file_b")
+    within = (members.where("files > 1").select(F.col("first").alias("file_a"), F.col("file_id").alias("a"))
+                     .join(mb, (F.col("file_a") == F.col("file_b")) & (F.col("a") < F.col("b")))
+                     .withColumn("jaccard", F.lit(1.0)))
+    return between.select("a", "b", "jaccard").unionByName(within.select("a", "b", "jaccard")).select(
+        F.least("a", "b").alias("file_a"), F.greatest("a", "b").alias("file_b"), "jaccard")
 
 
 def near_duplicate_files(spark: SparkSession, base: str) -> DataFrame:
