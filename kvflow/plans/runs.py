@@ -70,7 +70,9 @@ def run_counter_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def counter_totals_by_job(spark: SparkSession, base: str) -> DataFrame:
     """Counter totals per defined job over its successful runs, with contributing runs."""
-    good_runs = _runs(spark, base).where(F.col("status") == "SUCCEEDED").select("run_id", "job_id")
+    jobs = load_table(spark, base, "job_specs").select("job_id")
+    good_runs = (_runs(spark, base).where(F.col("status") == "SUCCEEDED").select("run_id", "job_id")
+                                   .join(jobs, "job_id", "left_semi"))
     reports = clean_reports(load_table(spark, base, "task_counters")).join(good_runs, "run_id")
     return reports.groupBy("job_id", "counter_group", "counter_name").agg(
         F.sum("delta").alias("total"), F.count_distinct("run_id").alias("runs"))
@@ -103,7 +105,8 @@ def task_retry_rate_by_job(spark: SparkSession, base: str) -> DataFrame:
     """Per defined job with reported tasks: tasks, tasks retried (two or more attempts), and their share."""
     reports = load_table(spark, base, "task_counters")
     per_task = reports.groupBy("run_id", "task_id").agg(F.count_distinct("attempt").alias("attempts"))
-    runs_ = load_table(spark, base, "job_runs").select("run_id", "job_id")
+    jobs = load_table(spark, base, "job_specs").select("job_id")
+    runs_ = load_table(spark, base, "job_runs").select("run_id", "job_id").join(jobs, "job_id", "left_semi")
     per_job = per_task.join(runs_, "run_id").groupBy("job_id").agg(
         F.count(F.lit(1)).alias("tasks"), F.count_if(F.col("attempts") >= 2).alias("retried"))
     return per_job.withColumn("retry_share", F.col("retried") / F.col("tasks"))
@@ -160,7 +163,7 @@ COUNTER_TOTALS_BY_JOB_SQL = f"""
 SELECT r.job_id, c.counter_group, c.counter_name, sum(c.delta)::BIGINT AS total,
        count(DISTINCT c.run_id)::BIGINT AS runs
 FROM {_REPORTS_SQL} c JOIN {_RUNS_SQL} r ON c.run_id = r.run_id
-WHERE r.status = 'SUCCEEDED'
+WHERE r.status = 'SUCCEEDED' AND r.job_id IN (SELECT job_id FROM job_specs)
 GROUP BY 1, 2, 3"""
 
 FAILED_TASK_ATTEMPTS_SQL = """
@@ -181,4 +184,5 @@ SELECT r.job_id, count(*)::BIGINT AS tasks, count(*) FILTER (WHERE t.attempts >=
        (count(*) FILTER (WHERE t.attempts >= 2)) / count(*) AS retry_share
 FROM (SELECT run_id, task_id, count(DISTINCT attempt) AS attempts FROM task_counters GROUP BY 1, 2) t
 JOIN job_runs r ON r.run_id = t.run_id
+WHERE r.job_id IN (SELECT job_id FROM job_specs)
 GROUP BY r.job_id"""

@@ -8,7 +8,7 @@ from pyspark.sql import Row
 
 from kvflow.operators.graph import connected_components
 from kvflow.operators.partitioning import weighted_range_parts
-from kvflow.plans import incremental, jobspecs, pairs, wordcount
+from kvflow.plans import incremental, jobspecs, pairs, runs, similarity, wordcount
 from kvflow.sinks.output import UnsafeOutputError, check_output_path, write_table
 from kvflow.sources import read_pair_file
 from kvflow.sources.tables import SCHEMAS
@@ -117,3 +117,24 @@ def test_lines_count_however_late_they_arrive(spark):
         row.coalesce(1).write.parquet(f"{source}/{n}")
     got = streams.streaming_file_progress(spark, source + "/*", fresh(), fresh(), files_per_batch=1).collect()
     assert {r.file_id: (r.lines, r.first_arrival.day, r.last_arrival.day) for r in got} == {7: (4, 7, 12), 8: (1, 7, 7)}
+
+
+def test_reports_per_defined_job_leave_other_jobs_out(spark):
+    base = fresh()
+    tables = {
+        "job_specs": [(1, "defined", "tokenize", [], "/out", 1, False, None, [], None)],
+        "job_runs": [(10, 1, 1, "SUCCEEDED ", None, None, 1, 1), (20, 2, 1, "SUCCEEDED", None, None, 1, 1)],
+        "task_counters": [(run, "m_000000", attempt, attempt == 1, "app", "ROWS", 5, None) for run in (10, 20) for attempt in (0, 1)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{base}/{name}.parquet")
+    assert [tuple(r) for r in runs.counter_totals_by_job(spark, base).collect()] == [(1, "app", "rows", 5, 1)]
+    assert [tuple(r) for r in runs.task_retry_rate_by_job(spark, base).collect()] == [(1, 1, 1, 1.0)]
+
+
+def test_every_pair_of_equal_and_similar_files_is_reported(spark):
+    words = [f"w{i}" for i in range(20)]
+    files = {1: words[:19], 5: words, 3: words, 4: words[::-1], 2: words[:19], 9: ["other"]}
+    sets = spark.createDataFrame([(f, w) for f, own in files.items() for w in own], "file_id bigint, word string")
+    got = {(r.file_a, r.file_b): r.jaccard for r in similarity.near_duplicate_pairs(sets).collect()}
+    equal = {(1, 2), (3, 4), (3, 5), (4, 5)}
+    assert got == {(a, b): 1.0 if (a, b) in equal else 0.95 for a in range(1, 6) for b in range(a + 1, 6)}
