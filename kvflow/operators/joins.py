@@ -4,8 +4,8 @@ The catalogue of files, job definitions and similar lookup tables are small
 next to the lines and records they describe, but they still grow with the
 data.  :func:`join_lookup` measures the lookup side first (a cheap action over
 a small table) and broadcasts it only when it holds at most ``max_rows``
-rows and ``max_bytes`` bytes; otherwise the join is a shuffle join, where adaptive execution splits
-skewed keys.  Leaving the choice to the size estimate alone can go wrong
+rows and ``max_bytes`` bytes; otherwise the join is a shuffle join, where
+adaptive execution splits skewed keys.  Leaving the choice to the size estimate alone can go wrong
 the other way: a compressed input just under the broadcast threshold gets
 broadcast, and the join then runs in as many tasks as the lookup side has.
 """
