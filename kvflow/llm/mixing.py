@@ -160,7 +160,7 @@ def mix(docs: DataFrame, sources: Column, size: Column, id_col: str = "doc_id",
 def mixed_documents(docs: DataFrame, source_col: str = "source", text_col: str = "text") -> DataFrame:
     """``docs`` with each row as often as the mix takes it, to the nearest whole number."""
     taken, _, _ = mix(docs, F.array(source_col), word_count(text_col))
-    repeats = F.round(F.col("taken") / F.col("size")).cast("int")
+    repeats = F.coalesce(F.round(F.try_divide("taken", "size")).cast("int"), F.lit(0))  # 0 for a text without words
     return taken.where(repeats > 0).select("row", F.explode(F.sequence(F.lit(1), repeats))).select("row.*")
 
 

@@ -89,6 +89,11 @@ def test_mix_meets_its_targets_and_repeats(table, spark):
         assert sum(r.taken for r in got if r.source_size == size) == pytest.approx(target, abs=1)
 
 
+def test_mixed_documents_leave_out_texts_without_words(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (2, None, "x"), (3, "", "x"), (4, " \n", "x"), (5, None, "y")], TEXT + ", source string")
+    assert {r.doc_id for r in mixing.mixed_documents(docs).collect()} == {1}
+
+
 def test_nearest_vectors_equal_a_full_scan(table, spark):
     rng = np.random.default_rng(10)
     rows = [(i, [float(x) for x in rng.normal(size=6).round(1)]) for i in range(700)]  # rounded, so that scores tie
