@@ -6,8 +6,9 @@ token with a digit or @ is an instance, and what leads up to it is its pattern:
 the last word and a mark such as ``id: `` or ``key = "``, or else the last
 two words.  A pattern is as good as the share of its instances that are
 trusted, and an instance as good as its best pattern.  The two are scored
-in turn; patterns that end up good, with enough different seeds among their
-instances, mark the other identifiers found with them.
+in turn, so what one pattern finds can make another one good; patterns that
+end up good, with enough different trusted instances, mark the other
+identifiers found with them.
 
 All of it is Spark SQL: no text leaves the JVM.
 """
@@ -106,21 +107,24 @@ def instances(text: Column) -> Column:
 def trusted_patterns(seen: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """(pattern): the good patterns among the rows (pattern, instance, seed) of ``seen``.
 
-    Only patterns with seeds can be good, and each round can change their scores only through
-    instances that they share.
+    In every round a pattern needs enough instances that are trusted by then, be they seeds or found
+    by other patterns; only then does it have a score, which its instances take over.
     """
     scratch = Scratch(seen.sparkSession, "patterns")
-    edges = seen.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
-    enough = edges.groupBy("pattern").agg(F.count_if("seed").alias("seeds")).where(F.col("seeds") >= LEAST_INSTANCES)
-    edges = scratch.save(edges.join(enough.select("pattern"), "pattern"), "edges")
-    trust = edges.select("instance", F.col("seed").cast("double").alias("trust")).groupBy("instance").agg(F.max("trust").alias("trust"))
+    edges = scratch.save(seen.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), "all")
+    seeds = scratch.save(edges.where("seed").select("instance", F.lit(1.0).alias("trust")).distinct(), "seeds")
+    # a pattern with fewer instances never has enough trusted ones
+    sizes = edges.groupBy("pattern").agg(F.count("*").alias("size")).where(F.col("size") >= LEAST_INSTANCES)
+    edges = scratch.save(edges.join(sizes, "pattern").select("pattern", "instance", "size"), "edges")
+    trust = seeds
     for number in range(rounds):
-        scored = edges.join(trust, "instance")
-        patterns = scored.groupBy("pattern").agg(F.avg("trust").alias("score"))
+        patterns = edges.join(trust, "instance").groupBy("pattern").agg(
+            F.count_if(F.col("trust") >= TRUSTED).alias("trusted"), (F.sum("trust") / F.first("size")).alias("score")).where(
+            F.col("trusted") >= LEAST_INSTANCES)
         if number == rounds - 1:
             return patterns.where(F.col("score") >= TRUSTED).select("pattern")
-        trust = scratch.save(edges.join(patterns, "pattern").groupBy("instance").agg(
-            F.greatest(F.max(F.col("seed").cast("double")), F.max("score")).alias("trust")), f"trust{number}")
+        trust = scratch.save(edges.join(patterns, "pattern").select("instance", F.col("score").alias("trust")).unionByName(seeds)
+                                  .groupBy("instance").agg(F.max("trust").alias("trust")), f"trust{number}")
     raise ValueError("at least one round is needed")
 
 

@@ -51,6 +51,14 @@ def test_good_patterns_find_unseen_identifiers(table, spark):
     assert rows[5] == "other:7:17" and rows[6] == "" and rows[7] == ""
 
 
+def test_found_identifiers_make_further_patterns_good(table, spark):
+    # invented contacts and passport numbers: "passport: " never leads to a known kind, only to numbers that "contact: " finds
+    texts = [f"contact: user{i}@mail.example now" for i in range(10)] + [f"{mark}: PX-7700{i} now" for i in range(5) for mark in ("contact", "passport")]
+    texts += ["passport: PX-99120 now", "seat: PX-99121 now"]
+    rows = {r.doc_id: r.spans for r in personal_data.personal_data_spans(spark, table(list(enumerate(texts)), TEXT)).collect()}
+    assert rows[20] == "other:10:18" and rows[21] == ""
+
+
 CODEC = bpe.BpeCodec(bpe.vocabulary_path())
 LIBRARY = Tokenizer.from_file(bpe.vocabulary_path())
 
