@@ -1,7 +1,11 @@
-"""What the text operators share: reading tables, intermediate tables and ASCII lower case."""
+"""What the text operators share: reading tables, intermediate tables, mapped arrays and ASCII lower case."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +40,26 @@ class Scratch:
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def mapped_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for a model below ``spark.checkpoint.dir``, which workers must have mounted."""
+    path = scratch_path(spark, name)
+    scheme, _, rest = path.rpartition(":")
+    if scheme not in ("", "file"):
+        raise ValueError(f"workers map the model's files into memory, which {path} does not allow; "
+                         "spark.checkpoint.dir must be a folder that all of them have mounted")
+    folder = "/" + rest.lstrip("/")
+    os.makedirs(folder)
+    return folder
+
+
+def save_array(folder: str, name: str, values: np.ndarray) -> None:
+    """Write a file whole or not at all, so that a repeated task replaces it."""
+    part = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    with open(part, "wb") as f:
+        f.write(np.ascontiguousarray(values).tobytes())
+    os.replace(part, f"{folder}/{name}")
+
+
 @F.arrow_udf(StringType())
 def _ascii_lower(text: pa.Array) -> pa.Array:
     return pc.ascii_lower(text)

@@ -4,29 +4,34 @@ A known word scores by its logarithmic frequency in each language.  For any
 other word the longest n-grams of which some are known stand in: four
 characters, then three, two and one, with the word's edges as characters.
 
-Words and n-grams are counted over all training documents.  The model
-keeps those that make up at least ``MIN_SHARE`` of all counts of their
-length, so it never has more than 1 / ``MIN_SHARE`` entries per length,
-whatever the corpus, and fits in every task.
+Words and n-grams are counted over all training documents, and every count
+is kept, however rare the word or its language.  The counts are written as
+arrays sorted by hash to a folder that all workers share, who map them into
+memory, so no process holds the model.
 """
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvflow.llm.common import Scratch, read_table
+from kvflow.llm.common import Scratch, mapped_folder, read_table, save_array
+from kvflow.llm.words import span_hashes, text_batches
 
-MIN_SHARE = 2e-6
 LONGEST = 4
 COUNTED_AT_ONCE = 400_000
 REMEMBERED_WORDS = 300_000
+LOOKED_UP_AT_ONCE = 200_000  # words of texts that are scored together
 _WORDS = regex.compile(r"\p{L}+")
 
 
@@ -85,68 +90,145 @@ def ngrams(word: str, size: int) -> list[str]:
     return [edged[i:i + size] for i in range(len(edged) - size + 1)]
 
 
-def _log_frequencies(counts: DataFrame, size: Column, langs: list[str]) -> dict[int, dict[str, np.ndarray]]:
-    """Per length, the parts with at least ``MIN_SHARE`` of the counts, with their log frequency in each language."""
-    counts = counts.withColumn("size", size)
-    totals = counts.groupBy("size", "lang").agg(F.sum("n").alias("n")).collect()
-    of = {(r["size"], r["lang"]): r["n"] for r in totals}
-    least = {s: MIN_SHARE * sum(n for (k, _), n in of.items() if k == s) for s, _ in of}
-    if not least:
-        return {}
-    bound = F.element_at(F.create_map(*[F.lit(x) for s, v in least.items() for x in (s, v)]), F.col("size"))
-    kept = (counts.groupBy("size", "part").agg(F.sum("n").alias("n"), F.map_from_entries(
-        F.collect_list(F.struct("lang", "n"))).alias("by")).where(F.col("n") >= bound))
-    out: dict[int, dict[str, np.ndarray]] = {s: {} for s in least}
-    for r in kept.select("size", "part", "by").collect():  # at most 1 / MIN_SHARE rows for each length
-        out[r["size"]][r["part"]] = np.log([(r["by"].get(x, 0) + 0.5) / (of.get((r["size"], x), 0) + 1e3) for x in langs])
-    return out
+def part_hashes(parts: pa.Array) -> np.ndarray:
+    """64-bit hashes of words or n-grams."""
+    return np.concatenate([np.empty(0, np.uint64), *(span_hashes(data, at[:-1], at[1:]) for _, data, at in text_batches(parts))])
 
 
-class LanguageModel:
-    """Scores texts with the known words and n-grams; remembers the scores of words that it has met."""
+def _shards(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return ((hashes >> np.uint64(48)) * np.uint64(shards)) >> np.uint64(16)
+
+
+def write_counts(counts: DataFrame, folder: str, table: str, shards: int, langs: list[str]) -> None:
+    """Write all ``counts`` (lang, part, n) as arrays in the order of the parts' hashes, one set for each range of hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array(langs, pa.string())
+        for batch in batches:
+            hashes = part_hashes(batch.column(1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(_shards(hashes, shards).astype(np.int32)), pa.array(hashes.view(np.int64)),
+                 pc.index_in(batch.column(0), known), batch.column(2)], names=["shard", "part", "lang", "n"])
+
+    def write(rows: pa.Table) -> pa.Table:
+        shard, parts = rows["shard"][0].as_py(), rows["part"].to_numpy().view(np.uint64)
+        order = np.argsort(parts)
+        save_array(folder, f"{table}-{shard}", parts[order])
+        save_array(folder, f"{table}-{shard}-lang", rows["lang"].to_numpy()[order].astype(np.int32))
+        save_array(folder, f"{table}-{shard}-n", rows["n"].to_numpy()[order].astype(np.int64))
+        return rows.select(["shard"]).slice(0, 1)
 
-    def __init__(self, langs: list[str], words: dict[str, np.ndarray], grams: dict[int, dict[str, np.ndarray]]):
-        self.langs, self.words, self.grams = langs, words, grams
+    (counts.select("lang", "part", "n").mapInArrow(run, "shard int, part bigint, lang int, n bigint")
+           .groupBy("shard").applyInArrow(write, "shard int").collect())  # one row for each shard
 
-    def word_score(self, word: str) -> np.ndarray:
-        """Log frequency of a word in each language, or what its longest known n-grams average to."""
-        if word in self.words:
-            return self.words[word]
+
+@dataclass
+class LanguageModel:
+    """Scores texts with the counts in a folder; ``totals`` has those of all words (0) and n-grams by length and language."""
+
+    langs: list[str]
+    folder: str = ""
+    shards: int = 1
+    totals: dict[int, np.ndarray] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        self.maps: dict[str, np.ndarray] = {}
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"maps": {}}
+
+    def _map(self, name: str, kind: type) -> np.ndarray:
+        if name not in self.maps:
+            path = f"{self.folder}/{name}"
+            self.maps[name] = np.memmap(path, kind, "r") if os.path.exists(path) else np.empty(0, kind)
+        return self.maps[name]
+
+    def look_up(self, parts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each word (size 0) or n-gram is known, and its log frequency in each language."""
+        keys, back = np.unique(part_hashes(pa.array(parts, pa.string())), return_inverse=True)
+        counts, table = np.zeros((len(keys), len(self.langs))), "gram" if size else "word"
+        present, at = np.unique(_shards(keys, self.shards), return_index=True)
+        for s, a, b in zip(present.tolist(), at, [*at[1:], len(keys)], strict=True):
+            stored = self._map(f"{table}-{s}", np.uint64)
+            first = np.searchsorted(stored, keys[a:b])
+            width = np.searchsorted(stored, keys[a:b], "right") - first
+            place = np.repeat(first - np.cumsum(width) + width, width) + np.arange(width.sum())
+            counts[np.repeat(np.arange(a, b), width), self._map(f"{table}-{s}-lang", np.int32)[place]] = (
+                self._map(f"{table}-{s}-n", np.int64)[place])
+        total, every = self.totals[size] + 1e3, counts.sum(axis=1, keepdims=True)
+        # what a language lacks counts half, but in a small one no more than its share of all text lets expect
+        unseen = np.minimum(0.5, np.maximum(every, 1) * total / total.sum())
+        return (every[:, 0] > 0)[back], np.log((counts + unseen) / total)[back]
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Log frequencies of words in each language, or what their longest known n-grams average to; else 0."""
+        known, scores = self.look_up(words, 0)
+        scores[~known] = 0
+        left = np.flatnonzero(~known)
         for size in range(LONGEST, 0, -1):
-            known = self.grams.get(size, {})
-            found = [known[g] for g in ngrams(word, size) if g in known]
-            if found:
-                return sum(found) / len(found)
-        return np.zeros(len(self.langs))
-
-    def predict(self, texts: Iterator[str | None]) -> Iterator[tuple[str, float]]:
-        """(language, probability) of each text; ``und`` and 0 without letters or without any known language."""
+            if not len(left):
+                break
+            grams = [ngrams(words[i], size) for i in left]
+            owner = np.repeat(np.arange(len(left)), list(map(len, grams)))
+            known, found = self.look_up(list(chain.from_iterable(grams)), size)
+            number = np.bincount(owner[known], minlength=len(left))
+            for k in range(len(self.langs)):
+                scores[left, k] = np.bincount(owner[known], found[known, k], len(left)) / np.maximum(number, 1)
+            left = left[number == 0]
+        return scores
+
+    def predict(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
+        """(language, probability) of each text; ``und`` and 0 if none of its letters is known in any language."""
         index: dict[str, int] = {}
-        scores = np.zeros((1024, len(self.langs)))
-        for text in texts:
-            words = letters(text)
-            if not words or not self.langs:
-                yield "und", 0.0
+        scores = np.zeros((0, len(self.langs)))
+        for run in _runs(texts):
+            if not self.langs:
+                yield from [("und", 0.0)] * len(run)
                 continue
-            if len(index) > REMEMBERED_WORDS:
-                index.clear()
-            for word in set(words).difference(index):
-                if len(index) == len(scores):
-                    scores = np.concatenate([scores, np.zeros_like(scores)])
-                scores[len(index)] = self.word_score(word)
-                index[word] = len(index)
-            total = scores[list(map(index.__getitem__, words))].sum(axis=0)
-            odds = np.exp(total - total.max())
-            best = int(odds.argmax())
-            yield self.langs[best], float(odds[best] / odds.sum())
+            words = set(chain.from_iterable(run))
+            new = list(words.difference(index))
+            if len(index) + len(new) > REMEMBERED_WORDS:
+                index, scores, new = {}, scores[:0], list(words)
+            if new:
+                index.update(zip(new, range(len(index), len(index) + len(new)), strict=True))
+                scores = np.concatenate([scores, self.word_scores(new)])
+            for own in run:
+                total = scores[list(map(index.__getitem__, own))].sum(axis=0) if own else np.zeros(1)
+                if not total.any():
+                    yield "und", 0.0
+                    continue
+                odds = np.exp(total - total.max())
+                best = int(odds.argmax())
+                yield self.langs[best], float(odds[best] / odds.sum())
+
+
+def _runs(texts: Iterable[str | None]) -> Iterator[list[list[str]]]:
+    """The words of each text, for as many texts at a time as are scored together."""
+    run, size = [], 0
+    for text in texts:
+        run.append(letters(text))
+        size += len(run[-1])
+        if size >= LOOKED_UP_AT_ONCE:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from the rows of ``docs`` (text, lang) with a language."""
-    counts = Scratch(docs.sparkSession, "language").save(word_counts(docs.where("lang is not null")), "words")
-    langs = sorted(r.lang for r in counts.select("lang").distinct().collect())
-    words = _log_frequencies(counts, F.lit(0), langs)
-    return LanguageModel(langs, words.get(0, {}), _log_frequencies(ngram_counts(counts), F.char_length("part"), langs))
+    spark = docs.sparkSession
+    counts = Scratch(spark, "language").save(word_counts(docs.where("lang is not null")), "words")
+    length = F.char_length("part")
+    numbers = [F.lit(1), length, *[F.greatest(length + 3 - size, F.lit(0)) for size in range(2, LONGEST + 1)]]
+    totals = sorted(counts.groupBy("lang").agg(*[F.sum(F.col("n") * k).alias(f"n{size}") for size, k in enumerate(numbers)]).collect())
+    langs = [r.lang for r in totals]
+    if not langs:
+        return LanguageModel([])
+    model = LanguageModel(langs, mapped_folder(spark, "language-counts"), min(1 << 16, max(16, docs.rdd.getNumPartitions())),
+                          {size: np.array([r[size + 1] for r in totals], float) for size in range(LONGEST + 1)})
+    write_counts(counts, model.folder, "word", model.shards, langs)
+    write_counts(ngram_counts(counts), model.folder, "gram", model.shards, langs)
+    return model
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

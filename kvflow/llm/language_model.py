@@ -16,7 +16,6 @@ how many pairs have each of the counts one to four.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,10 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvflow.llm.common import Scratch, read_table
+from kvflow.llm.common import Scratch, mapped_folder, read_table, save_array
 from kvflow.llm.language import fold_of
 from kvflow.llm.words import mix_pair, span_hashes, text_batches, word_spans
-from kvflow.session import scratch_path
 
 COUNTED_AT_ONCE = 3_000_000  # tokens that a task counts before it sends counts on
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
@@ -112,14 +110,6 @@ def _discounts(n: np.ndarray) -> np.ndarray:
     return np.array([0, *(np.clip(k - (k + 1) * y * n[k] / n[k - 1], 0.05, k) for k in (1, 2, 3))])
 
 
-def _save(folder: str, name: str, values: np.ndarray) -> None:
-    """Write a file whole or not at all, so that a repeated task replaces it."""
-    part = f"{folder}/.{name}-{uuid.uuid4().hex}"
-    with open(part, "wb") as f:
-        f.write(np.ascontiguousarray(values).tobytes())
-    os.replace(part, f"{folder}/{name}")
-
-
 def _histogram(n: np.ndarray) -> list[int]:
     return [int((n == k).sum()) for k in (1, 2, 3, 4)]
 
@@ -230,21 +220,21 @@ def _add_up(parts: DataFrame, folder: str, shards: int) -> DataFrame:
         if kind == 0:
             words = np.concatenate([np.frombuffer(x, np.uint64) for x in first])
             words, _, n = _sums(words, np.concatenate([_counts(c, len(x) // 8) for x, c in zip(first, n, strict=True)]))
-            _save(folder, f"word-{shard}", words)
-            _save(folder, f"word-{shard}-n", n)
+            save_array(folder, f"word-{shard}", words)
+            save_array(folder, f"word-{shard}-n", n)
             return pa.Table.from_batches([_totals(0, [len(words), int(n.sum())])])
         before, ends = (np.concatenate([_unpack(x) for x in part]) for part in (first, second))
         keys, at, n = _sums(pair_keys(before, ends), np.concatenate([_counts(c, len(x) // 6) for x, c in zip(first, n, strict=True)]))
-        _save(folder, f"pair-{shard}", keys)
-        _save(folder, f"more-{shard}", keys[n > 1])
-        _save(folder, f"pair-{shard}-n", n[n > 1].astype(np.uint32))
+        save_array(folder, f"pair-{shard}", keys)
+        save_array(folder, f"more-{shard}", keys[n > 1])
+        save_array(folder, f"pair-{shard}-n", n[n > 1].astype(np.uint32))
         before, ends = before[at], ends[at]
         starts, _, total = _sums(before, n)
         split = np.zeros((len(starts), 4), np.int64)
         split[:, 3] = total
         np.add.at(split, (np.searchsorted(starts, before), np.minimum(n, 3) - 1), 1)
-        _save(folder, f"start-{shard}", starts)
-        _save(folder, f"start-{shard}-n", split)
+        save_array(folder, f"start-{shard}", starts)
+        save_array(folder, f"start-{shard}-n", split)
         ends, _, n_before = _sums(ends, np.ones(len(ends), np.int64))
         return pa.Table.from_batches([_totals(1, [len(keys), *_histogram(n)]),
                                       _rows(2, _shards(ends << _SHORT, shards), _pack(ends), None, n_before)])
@@ -265,30 +255,18 @@ def _add_ends(parts: DataFrame, folder: str) -> DataFrame:
         first, n = table["a"].to_pylist(), table["n"].to_pylist()
         ends, _, n = _sums(np.concatenate([_unpack(x) for x in first]),
                            np.concatenate([_counts(c, len(x) // 6) for x, c in zip(first, n, strict=True)]))
-        _save(folder, f"end-{shard}", ends)
-        _save(folder, f"end-{shard}-n", n)
+        save_array(folder, f"end-{shard}", ends)
+        save_array(folder, f"end-{shard}-n", n)
         return pa.Table.from_batches([_totals(2, [int((n > 2).sum()), *_histogram(n)])])
 
     return parts.groupBy("kind", "shard").applyInArrow(run, _PARTS)
 
 
-def model_folder(spark: SparkSession) -> str:
-    """A new folder for a model below ``spark.checkpoint.dir``, which workers must have mounted."""
-    path = scratch_path(spark, "language-model")
-    scheme, _, rest = path.rpartition(":")
-    if scheme not in ("", "file"):
-        raise ValueError(f"workers map the model's files into memory, which {path} does not allow; "
-                         "spark.checkpoint.dir must be a folder that all of them have mounted")
-    folder = "/" + rest.lstrip("/")
-    os.makedirs(folder)
-    return folder
-
-
 def train(docs: DataFrame, text_col: str = "text") -> KneserNeyModel:
     """Count the texts of ``docs``, null as empty, and write their model."""
     spark = docs.sparkSession
     shards = min(1 << 16, max(16, docs.rdd.getNumPartitions()))
-    model = KneserNeyModel(model_folder(spark), shards)
+    model = KneserNeyModel(mapped_folder(spark, "language-model"), shards)
     added = Scratch(spark, "pair-ends").save(
         _add_up(_count(docs.select(text_col), shards), model.folder, shards), "added")
     for r in added.where("kind < 2").select("kind", "n").collect():  # one row for each shard and kind

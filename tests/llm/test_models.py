@@ -70,6 +70,15 @@ def test_languages_of_unseen_texts_and_words(table, spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_rare_words_and_languages_stay_known(spark):
+    # invented: nearly all text is in two languages with the same few words, one word is rare, and one language has a single text
+    rows = [("ka lo mi " * 20_000, lang) for lang in ("aa", "bb") for _ in range(20)] + [("kalomi " * 2, "bb"), ("ωμέγα", "cc")]
+    model = language.train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    docs = spark.createDataFrame([(1, "kalomi"), (2, "ωμέγα"), (3, "γέμω"), (4, "жук")], TEXT)
+    got = {r.doc_id: r.lang_pred for r in language.predict_languages(docs, model).collect()}
+    assert got == {1: "bb", 2: "cc", 3: "cc", 4: "und"}
+
+
 def test_quality_separates_held_out_junk(table, spark):
     rng = random.Random(7)
     good = lambda: " ".join("".join(rng.choices("aeioulmnrst", k=rng.randint(2, 9))) for _ in range(rng.randint(5, 200)))
