@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.llm.common import Scratch, read_table
+from kvflow.llm.spans import SPANS, collect_matches, count_kind, listed, overlaps, valid_matches
 
 KINDS = ("email", "ip", "card", "phone", "other")
 # possessive, and only from where a run of the first class begins: the same matches in linear time
@@ -61,37 +62,11 @@ def _valid(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
-def _pieces(text: Column, pattern: str) -> Column:
-    """Array of (gap, hit): the matches of a pattern, each with the text since the one before; the last has no hit."""
-    return F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                      lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-
-
-def _collect(text: Column, pattern: str, kind: str, wanted, made, present: Column) -> Column:
-    """What ``made(start, end, piece)`` gives for every match that is ``wanted``; positions are in code points.
-
-    Gaps and matches alternate, so their lengths add up to the positions.
-    """
-    none = F.array().cast(f"array<{kind}>")
-
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.char_length(piece["gap"])
-        end = start + F.coalesce(F.char_length(piece["hit"]), F.lit(0))
-        found = F.when(piece["hit"].isNotNull() & wanted(piece["hit"]),
-                       F.concat(state["found"], F.array(made(start, end, piece)))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
-
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(present, F.aggregate(_pieces(text, pattern), start, step)["found"]).otherwise(none)
-
-
 def base_spans(text: Column, kind: str) -> Column:
     """Array of (start, kind, end): the valid matches of one of the fixed kinds."""
-    number = KINDS.index(kind)
     needed = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
-    return _collect(text, PATTERNS[kind], "struct<start:int,kind:int,end:int>", lambda hit: _valid(kind, hit),
-                    lambda start, end, _: F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end")),
-                    needed.get(kind, text.rlike(PATTERNS[kind])))
+    return valid_matches(text, PATTERNS[kind], KINDS.index(kind), lambda hit: _valid(kind, hit),
+                         needed.get(kind, text.rlike(PATTERNS[kind])))
 
 
 def instances(text: Column) -> Column:
@@ -99,8 +74,8 @@ def instances(text: Column) -> Column:
     made = lambda start, end, piece: F.struct(
         start.alias("start"), end.alias("end"), piece["hit"].alias("instance"),
         F.lower(F.regexp_extract(F.right(piece["gap"], F.lit(CONTEXT_LENGTH)), CONTEXT, 1)).alias("pattern"))
-    found = _collect(text, INSTANCE, "struct<start:int,end:int,instance:string,pattern:string>",
-                     lambda hit: F.lit(True), made, text.rlike("[0-9@]"))
+    found = collect_matches(text, INSTANCE, "struct<start:int,end:int,instance:string,pattern:string>",
+                            lambda hit: F.lit(True), made, text.rlike("[0-9@]"))
     return F.filter(found, lambda x: x["pattern"] != "")
 
 
@@ -140,23 +115,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), spans.alias("base"),
         instances(text).alias("tokens")), "spans")
     tokens = read.where(F.size("tokens") > 0).select("row", "base", F.explode("tokens").alias("t")).select(
-        "row", "t.*", F.exists("base", lambda s: (s["start"] < F.col("t.end")) & (F.col("t.start") < s["end"])).alias("seed"))
+        "row", "t.*", overlaps(F.col("base"), F.col("t.start"), F.col("t.end")).alias("seed"))
     good = trusted_patterns(tokens.select("pattern", "instance", "seed"))
     span = F.struct("start", F.lit(KINDS.index("other")).alias("kind"), "end")
     added = tokens.where(~F.col("seed") & (F.length(_digits(F.col("instance"))) >= LEAST_DIGITS)).join(good, "pattern").groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("found"))
     return read.join(added, "row", "left").select(
-        "id", "base", F.coalesce("found", F.array().cast("array<struct<start:int,kind:int,end:int>>")).alias("found"))
-
-
-def _listed(spans: Column) -> Column:
-    names = F.array(*[F.lit(k) for k in KINDS])
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
+        "id", "base", F.coalesce("found", F.array().cast(SPANS)).alias("found"))
 
 
 def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     """Every document with the number of emails, addresses, cards and phones, a digest of those spans, and all spans."""
     found = find_personal_data(read_table(spark, base, "documents"))
-    counts = [F.size(F.array_remove(F.transform("base", lambda s: s["kind"] != KINDS.index(k)), True)).cast("long").alias(f"n_{k}")
-              for k in PATTERNS]
-    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
-                        _listed(F.array_sort(F.concat("base", "found"))).alias("spans"))
+    counts = [count_kind("base", KINDS.index(k)).alias(f"n_{k}") for k in PATTERNS]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed(F.col("base"), KINDS), 256).alias("base_sha256"),
+                        listed(F.array_sort(F.concat("base", "found")), KINDS).alias("spans"))
