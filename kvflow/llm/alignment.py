@@ -25,6 +25,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from kvflow.llm.bpe import _byte_characters
 from kvflow.llm.common import Scratch, mapped_folder, read_table, save_array
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
-BATCH_CHARACTERS = 1 << 20
+BATCH_BYTES = 1 << 18
 REMEMBERED_WORDS = 300_000
 SHARDS = 256
 # the split pattern of the byte-level vocabulary
@@ -261,20 +262,20 @@ def tokenizer_pair(folder: str | None = None) -> Aligner:
 
 def _per_text(docs: DataFrame, id_col: str, text_col: str, schema: str,
               made: Callable[[list[str | None]], list[pa.Array]]) -> DataFrame:
-    """The id and what ``made`` gives for runs of texts of about ``BATCH_CHARACTERS``."""
+    """The id and what ``made`` gives for runs of texts of about ``BATCH_BYTES``."""
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {source.schema['id'].dataType.simpleString()}, {schema}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split()[0] for part in schema.split(", ")]
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            at = size = 0
-            for to, text in enumerate(texts, 1):
-                size += len(text or "")
-                if size >= BATCH_CHARACTERS or to == len(texts):
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, to - at), *made(texts[at:to])], names=names)
-                    at, size = to, 0
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())
+            at = done = 0
+            while at < batch.num_rows:
+                to = max(at + 1, int(np.searchsorted(sizes, done + BATCH_BYTES, "right")))
+                part = batch.slice(at, to - at)
+                yield pa.RecordBatch.from_arrays([part.column(0), *made(part.column(1).to_pylist())], names=names)
+                at, done = to, int(sizes[to - 1])
 
     return source.mapInArrow(run, schema)
 
