@@ -6,19 +6,21 @@ in the state store (RocksDB when configured) and written in update mode
 through an idempotent changelog sink: micro-batch ``n`` replaces folder
 ``epoch=n`` of the output, so a batch replayed after a restart rewrites
 the same rows instead of adding them.  The current table is the latest
-row of every key across epochs.
+row of every key across epochs.  Alerts keep a state and timers per run and are
+only ever added (:mod:`kvflow.streaming.alerts`).
 """
 
+from kvflow.streaming.alerts import streaming_bad_record_alerts, streaming_silent_run_alerts
 from kvflow.streaming.core import (
     ChangelogSink, line_stream, report_stream, read_changelog, run_until_done,
 )
 from kvflow.streaming.jobs import (
     streaming_word_count, streaming_windowed_word_count, streaming_late_drop_word_count,
-    streaming_bad_record_alerts, streaming_counter_totals, streaming_file_progress,
+    streaming_counter_totals, streaming_file_progress,
 )
 
 __all__ = [
     "ChangelogSink", "line_stream", "report_stream", "read_changelog", "run_until_done",
     "streaming_word_count", "streaming_windowed_word_count", "streaming_late_drop_word_count",
-    "streaming_bad_record_alerts", "streaming_counter_totals", "streaming_file_progress",
+    "streaming_counter_totals", "streaming_file_progress", "streaming_bad_record_alerts", "streaming_silent_run_alerts",
 ]
