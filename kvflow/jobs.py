@@ -13,6 +13,7 @@ from kvflow.plans import incremental as inc
 from kvflow.plans import jobspecs as js
 from kvflow.plans import keywords as kw
 from kvflow.plans import line_files as lf
+from kvflow.plans import log_lines as ll
 from kvflow.plans import mapreduce as mr
 from kvflow.plans import monitoring as mo
 from kvflow.plans import pair_jobs as pj
@@ -113,4 +114,9 @@ JOBS = {
     "reduce_groups_by_comparator": (pj.reduce_groups_by_comparator, pj.REDUCE_GROUPS_BY_COMPARATOR_SQL),
     "job_spec_pair_jobs": (pj.job_spec_pair_jobs, pj.JOB_SPEC_PAIR_JOBS_SQL),
     "keyword_rank": (kw.keyword_rank, None),
+    "run_longest_silence": (mo.run_longest_silence, mo.RUN_LONGEST_SILENCE_SQL),
+    "run_missed_lines": (mo.run_missed_lines, mo.RUN_MISSED_LINES_SQL),
+    "counter_report": (rn.counter_report, rn.COUNTER_REPORT_SQL),
+    "word_count_diff": (wc.word_count_diff, wc.WORD_COUNT_DIFF_SQL),
+    "log_records": (ll.log_records, ll.LOG_RECORDS_SQL),
 }

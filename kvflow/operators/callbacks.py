@@ -17,6 +17,11 @@ shuffled by Spark, and memory stays bounded by the batch size:
 * :func:`reduce_records` - a reducer that pulls the sorted pairs of its
   partition one at a time instead of by key.
 
+``value_order`` hands a key's values to the reducer in order: rows are placed
+and grouped by the key alone but sorted by the key and these columns.  A
+:class:`StepReducer` takes the values one by one, and can be called from SQL too
+(:mod:`kvflow.operators.sql_reducers`).
+
 Each callback gets a :class:`JobContext` with the job parameters, the
 partition number and named counters.
 """
@@ -36,6 +41,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kvflow.functions.hashing import hash_partition_of
+from kvflow.session import scratch_path
 
 OUTPUT_BATCH_ROWS = 8192
 
@@ -68,10 +74,35 @@ class Counters:
         return dict(self._acc.value)
 
 
+class CounterRows:
+    """Named counters that travel with a job's output, so that they are exact.
+
+    Passed as ``counters``, it gives the operator's result one more column, in which the last row of
+    each task holds that task's counts.  :meth:`store` writes the result once: only the output of
+    accepted task attempts is kept, and with it only their counts.
+    """
+
+    column = "_counters"
+
+    def schema(self, schema: T.StructType) -> T.StructType:
+        fields = [T.StructField(f.name, f.dataType) for f in schema.fields]
+        return T.StructType([*fields, T.StructField(self.column, T.ArrayType(T.StructType([
+            T.StructField("counter_group", T.StringType()), T.StructField("counter_name", T.StringType()),
+            T.StructField("value", T.LongType())])))])
+
+    def store(self, result: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored result without the counters, and their totals as (counter_group, counter_name, value)."""
+        path = scratch_path(result.sparkSession, "counted-rows")
+        result.write.parquet(path)
+        stored = result.sparkSession.read.schema(result.schema).parquet(path)
+        totals = stored.select(F.inline(self.column)).groupBy("counter_group", "counter_name").agg(F.sum("value").alias("value"))
+        return stored.where(F.col(self.column).isNull()).drop(self.column), totals
+
+
 class JobContext:
     """What a callback sees: read-only parameters, its partition and counters."""
 
-    def __init__(self, params: dict[str, Any] | None, counters: Counters | None):
+    def __init__(self, params: dict[str, Any] | None, counters: Counters | CounterRows | None):
         self.params = dict(params or {})
         self._counters = counters
         self._local: dict[tuple[str, str], int] = {}
@@ -82,10 +113,15 @@ class JobContext:
         key = (group, name)
         self._local[key] = self._local.get(key, 0) + int(amount)
 
-    def _flush(self) -> None:
-        if self._counters is not None and self._local:
+    def _flush(self, em: _Emitter) -> Iterator[pa.RecordBatch]:
+        """The task's last rows, after which its counters are handed over."""
+        if isinstance(self._counters, CounterRows):
+            counts = [{"counter_group": g, "counter_name": n, "value": v} for (g, n), v in self._local.items()]
+            em.rows.append({CounterRows.column: counts})
+        elif self._counters is not None and self._local:
             self._counters._acc.add(dict(self._local))
         self._local.clear()
+        yield from em.flush()
 
 
 class Mapper:
@@ -138,6 +174,28 @@ class Reducer:
         return None
 
 
+class StepReducer(Reducer):
+    """A reducer that is handed a key's values one by one.
+
+    Override :meth:`start`, :meth:`step` and :meth:`finish`; only ``finish`` returns rows.
+    """
+
+    def start(self, key: Any, ctx: JobContext) -> None:
+        return None
+
+    def step(self, value: dict, ctx: JobContext) -> None:
+        return None
+
+    def finish(self, key: Any, ctx: JobContext) -> Iterable | None:
+        return None
+
+    def reduce(self, key: Any, values: Iterator[dict], ctx: JobContext) -> Iterable | None:
+        self.start(key, ctx)
+        for value in values:
+            self.step(value, ctx)
+        return self.finish(key, ctx)
+
+
 class _Emitter:
     """Collects emitted rows and turns them into Arrow batches of bounded size."""
 
@@ -153,7 +211,7 @@ class _Emitter:
         if isinstance(got, pd.DataFrame):
             yield from self.flush()
             if len(got):
-                yield pa.RecordBatch.from_pandas(got[self.names], schema=self.arrow, preserve_index=False)
+                yield pa.RecordBatch.from_pandas(got.reindex(columns=self.names), schema=self.arrow, preserve_index=False)
             return
         for r in got:
             # capture mutable values as they are now: a callback may reuse and change them later
@@ -167,12 +225,13 @@ class _Emitter:
             self.rows = []
 
 
-def _schema(schema) -> T.StructType:
-    return T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+def _schema(schema, counters: Counters | CounterRows | None = None) -> T.StructType:
+    schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    return counters.schema(schema) if isinstance(counters, CounterRows) else schema
 
 
 def map_records(df: DataFrame, fn: Callable[[dict, JobContext], Iterable | None], schema,
-                params: dict | None = None, counters: Counters | None = None) -> DataFrame:
+                params: dict | None = None, counters: Counters | CounterRows | None = None) -> DataFrame:
     """Apply ``fn(record, ctx)`` to every row; it yields zero or more output rows.
 
     Select and filter with column expressions before this step: Catalyst
@@ -186,12 +245,12 @@ def map_records(df: DataFrame, fn: Callable[[dict, JobContext], Iterable | None]
 
 
 def map_partitions(df: DataFrame, mapper: Mapper, schema, params: dict | None = None,
-                   counters: Counters | None = None) -> DataFrame:
+                   counters: Counters | CounterRows | None = None) -> DataFrame:
     """Run ``mapper`` once per input partition: setup, every batch, cleanup.
 
     There is no shuffle: the mapper runs where the data is read.
     """
-    out_schema = _schema(schema)
+    out_schema = _schema(schema, counters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ctx = JobContext(params, counters)
@@ -200,8 +259,7 @@ def map_partitions(df: DataFrame, mapper: Mapper, schema, params: dict | None =
         for b in batches:
             yield from em.extend(mapper.map_batch(b.to_pandas(types_mapper=_NULLABLE_INTS.get), ctx))
         yield from em.extend(mapper.cleanup(ctx))
-        yield from em.flush()
-        ctx._flush()
+        yield from ctx._flush(em)
 
     return df.mapInArrow(run, out_schema)
 
@@ -216,16 +274,16 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def partition_and_sort(df: DataFrame, key: str, num_partitions: int | None,
                        partitioner: Column | None = None, order: list[Column] | None = None,
-                       part: str = "_part") -> DataFrame:
+                       part: str = "_part", value_order: list[Column] | None = None) -> DataFrame:
     """Place rows on reducers and sort each reducer's rows by key.
 
     With ``num_partitions`` given, rows go to the reducer named by
     ``partitioner`` (default: the text hash of the key); otherwise Spark's
     own hash partitioning with the session's partition count is used.  The
-    key is always the last sort column, so keys that tie under a custom
-    ``order`` still form separate, adjacent groups.
+    key is always a sort column, so keys that tie under a custom
+    ``order`` still form separate, adjacent groups.  ``value_order`` orders the rows of one key.
     """
-    sort_cols = list(order or []) + [F.col(key).asc_nulls_first()]
+    sort_cols = list(order or []) + [F.col(key).asc_nulls_first()] + list(value_order or [])
     if num_partitions:
         pcol = partitioner if partitioner is not None else hash_partition_of(key, num_partitions)
         placed = df.withColumn(part, pcol).repartitionById(num_partitions, F.col(part)).drop(part)
@@ -242,25 +300,27 @@ def _run_reducer(reducer: Reducer, key: str, out_schema: T.StructType, params, c
         for k, group in itertools.groupby(_records(batches), key=lambda r: r[key]):
             yield from em.extend(reducer.reduce(k, group, ctx))
         yield from em.extend(reducer.cleanup(ctx))
-        yield from em.flush()
-        ctx._flush()
+        yield from ctx._flush(em)
     return run
 
 
 def reduce_partitions(df: DataFrame, key: str, reducer: Reducer, schema,
                       num_partitions: int | None = None, partitioner: Column | None = None,
                       order: list[Column] | None = None, params: dict | None = None,
-                      counters: Counters | None = None) -> DataFrame:
-    """One reducer per partition, called per key in sorted order; one shuffle."""
-    out_schema = _schema(schema)
-    sorted_df = partition_and_sort(df, key, num_partitions, partitioner, order)
+                      counters: Counters | CounterRows | None = None, value_order: list[Column] | None = None) -> DataFrame:
+    """One reducer per partition, called per key in sorted order; one shuffle.
+
+    With ``value_order`` each call gets its key's values in that order.
+    """
+    out_schema = _schema(schema, counters)
+    sorted_df = partition_and_sort(df, key, num_partitions, partitioner, order, value_order=value_order)
     return sorted_df.mapInArrow(_run_reducer(reducer, key, out_schema, params, counters), out_schema)
 
 
 def reduce_groups(df: DataFrame, key: str, fn: Callable[[Any, Iterator[dict], JobContext], Iterable | None],
                   schema, combiner: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
                   num_partitions: int | None = None, params: dict | None = None,
-                  counters: Counters | None = None) -> DataFrame:
+                  counters: Counters | CounterRows | None = None) -> DataFrame:
     """Call ``fn(key, values, ctx)`` once per key; it yields zero or more rows.
 
     ``combiner`` (optional) maps a pandas batch of input rows to a smaller
@@ -302,16 +362,15 @@ def reduce_groups(df: DataFrame, key: str, fn: Callable[[Any, Iterator[dict], Jo
 
 def reduce_records(df: DataFrame, key: str, fn: Callable[[Iterator[dict], JobContext], Iterable | None],
                    schema, num_partitions: int | None = None, partitioner: Column | None = None,
-                   params: dict | None = None, counters: Counters | None = None) -> DataFrame:
+                   params: dict | None = None, counters: Counters | CounterRows | None = None) -> DataFrame:
     """Give each reducer the flat, key-sorted iterator of its partition's pairs."""
-    out_schema = _schema(schema)
+    out_schema = _schema(schema, counters)
     sorted_df = partition_and_sort(df, key, num_partitions, partitioner)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ctx = JobContext(params, counters)
         em = _Emitter(out_schema)
         yield from em.extend(fn(_records(batches), ctx))
-        yield from em.flush()
-        ctx._flush()
+        yield from ctx._flush(em)
 
     return sorted_df.mapInArrow(run, out_schema)

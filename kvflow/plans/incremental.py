@@ -11,7 +11,6 @@ repeated after it does nothing.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kvflow.plans.wordcount import count_words
 from kvflow.session import checkpoint_root, scratch_path
+from kvflow.sinks.published import publish_manifest, read_manifest
 from kvflow.sources.tables import load_table
 
 EMPTY = {"version": 0, "batches": [], "buckets": {}}
@@ -28,34 +28,13 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int")
 
 
-def _file_system(spark: SparkSession, path: str):
-    """A function that makes Hadoop paths, and the file system of ``path``."""
-    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return make, make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def read_manifest(spark: SparkSession, table: str) -> dict:
-    """The current manifest, which is the one of the highest version."""
-    make, fs = _file_system(spark, table)
-    folder = make(f"{table}/manifests")
-    versions = [int(f.getPath().getName()) for f in fs.listStatus(folder) if f.getPath().getName().isdigit()] if fs.exists(folder) else []
-    if not versions:
-        return EMPTY
-    return json.loads(spark.read.text(f"{table}/manifests/{max(versions)}", wholetext=True).first().value)
-
-
-def _publish(spark: SparkSession, table: str, manifest: dict) -> None:
-    make, fs = _file_system(spark, table)
-    draft, final = make(f"{table}/manifests/.{uuid.uuid4().hex}"), make(f"{table}/manifests/{manifest['version']}")
-    out = fs.create(draft, False)
-    out.write(json.dumps(manifest).encode())
-    out.close()
-    if fs.exists(final) or not fs.rename(draft, final):
-        raise RuntimeError(f"another merge into {table} was published first; run this one again")
+def read_merges(spark: SparkSession, table: str) -> dict:
+    """The table's current manifest."""
+    return read_manifest(spark, table) or EMPTY
 
 
 def merged_batches(spark: SparkSession, table: str) -> set[str]:
-    return set(read_manifest(spark, table)["batches"])
+    return set(read_merges(spark, table)["batches"])
 
 
 def _read_buckets(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
@@ -67,7 +46,7 @@ def merge_word_counts(spark: SparkSession, table: str, lines: DataFrame, batch_i
                       buckets: int = 64) -> bool:
     """Add the word counts of ``lines`` to the table; False if ``batch_id`` was merged before."""
     checkpoint_root(spark)
-    manifest = read_manifest(spark, table)
+    manifest = read_merges(spark, table)
     if batch_id in manifest["batches"]:
         return False
     delta = count_words(lines).checkpoint()
@@ -76,14 +55,14 @@ def merge_word_counts(spark: SparkSession, table: str, lines: DataFrame, batch_i
     merged = current.unionByName(delta).groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
     folder = f"data-{uuid.uuid4().hex}"
     merged.withColumn("bucket", _bucket(buckets)).write.partitionBy("bucket").parquet(f"{table}/{folder}")
-    _publish(spark, table, {
+    publish_manifest(spark, table, {
         "version": manifest["version"] + 1, "batches": [*manifest["batches"], batch_id],
         "buckets": manifest["buckets"] | {b: f"{folder}/bucket={b}" for b in touched}})
     return True
 
 
 def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
-    return _read_buckets(spark, table, list(read_manifest(spark, table)["buckets"].values()))
+    return _read_buckets(spark, table, list(read_merges(spark, table)["buckets"].values()))
 
 
 def incremental_word_count_merge(spark: SparkSession, base: str, cutoff: str = "2026-10-01") -> DataFrame:

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from kvflow.functions.text import DELIMITER_CLASS, strip_trailing_slash
 from kvflow.functions.time import wall_micros
+from kvflow.operators.callbacks import StepReducer, reduce_partitions
 from kvflow.operators.counters import clean_reports
+from kvflow.operators.intervals import interval_join
 from kvflow.operators.joins import join_lookup
 from kvflow.operators.ordering import with_partition_positions, with_running_total
 from kvflow.plans.runs import normalized_status
+from kvflow.sources.catalog import job_input_files
 from kvflow.sources.tables import load_table
 
 
@@ -99,6 +102,57 @@ def worker_error_bursts(spark: SparkSession, base: str, gap_seconds: int = 3600)
         F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.sum("n").alias("errors")).drop("_burst")
 
 
+class LongestSilence(StepReducer):
+    """The longest time between two neighbouring reports of a run, the earliest if several are equally long.
+
+    It needs a run's ``reported_at`` in ascending order; runs with one report time have no silence.
+    """
+
+    def start(self, key, ctx):
+        self.last, self.longest = None, None
+
+    def step(self, value, ctx):
+        now = value["reported_at"]
+        if self.last is not None and now > self.last and (self.longest is None or now - self.last > self.longest[1] - self.longest[0]):
+            self.longest = self.last, now
+        self.last = now
+
+    def finish(self, key, ctx):
+        return [(key, *self.longest)] if self.longest else None
+
+
+SILENCE_SCHEMA = "run_id bigint, silent_from timestamp_ntz, silent_until timestamp_ntz"
+
+
+def longest_silences(reports: DataFrame) -> DataFrame:
+    """(run_id, silent_from, silent_until) of every run with at least two report times."""
+    times = reports.select("run_id", "reported_at").distinct()  # a busy moment is one value for the reducer
+    return reduce_partitions(times, "run_id", LongestSilence(), SILENCE_SCHEMA, value_order=[F.col("reported_at")])
+
+
+def run_longest_silence(spark: SparkSession, base: str) -> DataFrame:
+    """Each run's longest silence between task reports."""
+    return longest_silences(load_table(spark, base, "task_counters"))
+
+
+def run_missed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Per word-count run, the input lines that arrived while it was running, which its result may lack.
+
+    Lines are counted per file and moment before they are matched with the runs active at that moment.
+    """
+    jobs = load_table(spark, base, "job_specs").where("mapper = 'tokenize'").select("job_id", "input_paths")
+    runs = join_lookup(load_table(spark, base, "job_runs"), jobs.select("job_id"), "job_id").select(
+        "run_id", "job_id", "started_at", "finished_at")
+    files = job_input_files(jobs, load_table(spark, base, "input_files")).select("job_id", "file_id").distinct()
+    arrived = load_table(spark, base, "text_lines").select("file_id", "offset", "arrived_at").dropDuplicates(["file_id", "offset"]).groupBy(
+        "file_id", "arrived_at").agg(F.count(F.lit(1)).alias("n"))
+    active = interval_join(join_lookup(arrived, files, "file_id"), runs, "job_id", "arrived_at", "started_at", "finished_at")
+    per_file = active.groupBy("run_id", "file_id").agg(F.sum("n").alias("n"), F.min("arrived_at").alias("first"))
+    missed = per_file.groupBy("run_id").agg(F.sum("n").alias("missed_lines"), F.count(F.lit(1)).alias("missed_files"),
+                                            F.min("first").alias("first_missed_at"))
+    return runs.select("run_id").join(missed, "run_id", "left").na.fill(0, ["missed_lines", "missed_files"])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 STALE_JOB_OUTPUTS_SQL = """
@@ -139,3 +193,23 @@ n AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY worker ORDER BY ts) > I
       FROM e WHERE ts IS NOT NULL),
 b AS (SELECT *, sum(fresh) OVER (PARTITION BY worker ORDER BY ts ROWS UNBOUNDED PRECEDING) AS burst FROM n)
 SELECT worker, min(ts) AS started_at, max(ts) AS ended_at, count(*)::BIGINT AS errors FROM b GROUP BY worker, burst"""
+
+RUN_LONGEST_SILENCE_SQL = """
+SELECT run_id, arg_max(reported_at, (next_at - reported_at, -epoch_us(reported_at))) AS silent_from,
+       arg_max(next_at, (next_at - reported_at, -epoch_us(reported_at))) AS silent_until
+FROM (SELECT run_id, reported_at, lead(reported_at) OVER (PARTITION BY run_id ORDER BY reported_at) AS next_at
+      FROM (SELECT DISTINCT run_id, reported_at FROM task_counters))
+WHERE next_at IS NOT NULL GROUP BY run_id"""
+
+RUN_MISSED_LINES_SQL = """
+WITH files AS (
+    SELECT DISTINCT j.job_id, f.file_id
+    FROM (SELECT job_id, rtrim(unnest(input_paths), '/') AS folder FROM job_specs WHERE mapper = 'tokenize') j
+    JOIN input_files f ON rtrim(f.input_dir, '/') = j.folder),
+lines AS (SELECT DISTINCT file_id, "offset", arrived_at FROM text_lines)
+SELECT r.run_id, count(l.file_id)::BIGINT AS missed_lines, count(DISTINCT l.file_id)::BIGINT AS missed_files,
+       min(l.arrived_at) AS first_missed_at
+FROM (SELECT * FROM job_runs WHERE job_id IN (SELECT job_id FROM job_specs WHERE mapper = 'tokenize')) r
+LEFT JOIN (SELECT job_id, file_id, arrived_at FROM lines JOIN files USING (file_id)) l
+       ON l.job_id = r.job_id AND l.arrived_at >= r.started_at AND (r.finished_at IS NULL OR l.arrived_at < r.finished_at)
+GROUP BY r.run_id"""

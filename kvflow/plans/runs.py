@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kvflow.functions.time import seconds_between
 from kvflow.operators.counters import clean_reports, report_totals
+from kvflow.operators.joins import join_lookup
 from kvflow.sources.tables import load_table
 
 
@@ -126,6 +127,29 @@ def run_duration_quantiles(spark: SparkSession, base: str, accuracy: int = 10000
                          F.col("_q")[1].alias("p95_seconds")))
 
 
+def counter_report(spark: SparkSession, base: str) -> DataFrame:
+    """Counter totals overall, per job, per run and per task phase of a run, in one table.
+
+    Reports are added up per task first, so all levels come from one pass over a small table.
+    Runs without an entry in the table of runs have no job and count at every level.
+    """
+    reports = clean_reports(load_table(spark, base, "task_counters")).withColumn("phase", task_phase())
+    counter = ["counter_group", "counter_name"]
+    per_task = reports.groupBy("run_id", "phase", "task_id", *counter).agg(F.sum("delta").alias("total"))
+    per_phase = per_task.groupBy("run_id", "phase", *counter).agg(F.sum("total").alias("total"), F.count(F.lit(1)).alias("tasks"))
+    jobs = load_table(spark, base, "job_runs").select("run_id", "job_id")
+    known = join_lookup(per_phase, jobs, "run_id", "left")
+    levels = {"all": [], "job": ["job_id"], "run": ["job_id", "run_id"], "phase": ["job_id", "run_id", "phase"]}
+    keys = [F.col(c) for c in ("job_id", "run_id", "phase", *counter)]
+    sets = [[F.col(c) for c in (*ids, *counter)] for ids in levels.values()]
+    # a run's id is counted as a value of its own, as the grouping column is null above its level
+    totals = known.withColumn("run", F.col("run_id")).groupingSets(sets, *keys).agg(
+        F.grouping("job_id").alias("no_job"), F.grouping("run_id").alias("no_run"), F.grouping("phase").alias("no_phase"),
+        F.sum("total").alias("total"), F.count_distinct("run").alias("runs"), F.sum("tasks").alias("tasks"))
+    level = F.when(F.col("no_job") == 1, "all").when(F.col("no_run") == 1, "job").when(F.col("no_phase") == 1, "run").otherwise("phase")
+    return totals.select(level.alias("level"), *keys, "total", "runs", "tasks")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _RUNS_SQL = "(SELECT * REPLACE (upper(trim(status)) AS status) FROM job_runs)"
@@ -186,3 +210,16 @@ FROM (SELECT run_id, task_id, count(DISTINCT attempt) AS attempts FROM task_coun
 JOIN job_runs r ON r.run_id = t.run_id
 WHERE r.job_id IN (SELECT job_id FROM job_specs)
 GROUP BY r.job_id"""
+
+COUNTER_REPORT_SQL = """
+WITH r AS (
+    SELECT c.run_id, r.job_id, CASE WHEN starts_with(task_id, 'm_') THEN 'map' WHEN starts_with(task_id, 'r_') THEN 'reduce'
+                                    ELSE 'other' END AS phase,
+           task_id, lower(counter_group) AS counter_group, lower(counter_name) AS counter_name, delta
+    FROM (SELECT DISTINCT * FROM task_counters) c LEFT JOIN job_runs r ON r.run_id = c.run_id WHERE succeeded)
+SELECT CASE WHEN grouping(job_id) = 1 THEN 'all' WHEN grouping(run_id) = 1 THEN 'job' WHEN grouping(phase) = 1 THEN 'run'
+            ELSE 'phase' END AS level,
+       job_id, run_id, phase, counter_group, counter_name, sum(delta)::BIGINT AS total,
+       count(DISTINCT r.run_id)::BIGINT AS runs, count(DISTINCT (r.run_id, task_id))::BIGINT AS tasks
+FROM r GROUP BY GROUPING SETS ((counter_group, counter_name), (job_id, counter_group, counter_name),
+    (job_id, run_id, counter_group, counter_name), (job_id, run_id, phase, counter_group, counter_name))"""

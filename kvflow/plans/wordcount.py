@@ -266,6 +266,29 @@ def word_count_sequence_output(spark: SparkSession, base: str) -> DataFrame:
     return read_pair_file(spark, out, "word", "cnt", tagged=True)
 
 
+def compare_word_counts(spark: SparkSession, old: str, new: str) -> DataFrame:
+    """(word, change, old_cnt, new_cnt): the words whose counts differ between two written word-count outputs.
+
+    Both outputs are read once and meet in one aggregation, whatever their number of files.
+    """
+    sides = [read_word_count_output(spark, path).select("word", F.col("cnt").alias(name))
+             for path, name in ((old, "old_cnt"), (new, "new_cnt"))]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("word").agg(
+        F.sum("old_cnt").alias("old_cnt"), F.sum("new_cnt").alias("new_cnt"))
+    change = F.when(F.col("old_cnt").isNull(), "added").when(F.col("new_cnt").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("old_cnt").eqNullSafe(F.col("new_cnt"))).select("word", change.alias("change"), "old_cnt", "new_cnt")
+
+
+def word_count_diff(spark: SparkSession, base: str, cutoff: str = "2026-10-01") -> DataFrame:
+    """Count the words of the lines before and from ``cutoff`` on in two runs, and compare their outputs."""
+    lines, at = _lines(spark, base), F.col("arrived_at") < F.lit(cutoff).cast("timestamp_ntz")
+    outputs = []
+    for part in (at, ~at):
+        outputs.append(scratch_path(spark, "word_count_diff"))
+        run_word_count(lines.where(part).select("line"), outputs[-1], [table_path(base, "text_lines")])
+    return compare_word_counts(spark, *outputs)
+
+
 # ---------------------------------------------------------------- Python mapper jobs
 
 _DELIMS = re.compile(r"[ \t\n\r\f]+")
@@ -421,3 +444,9 @@ FROM (SELECT DISTINCT file_id FROM input_files WHERE file_format = 'text') f
 LEFT JOIN (SELECT file_id, count(*) AS n FROM text_lines
            WHERE line IS NOT NULL AND len({_TOKENS_SQL}) = 0 GROUP BY file_id) b
 ON f.file_id = b.file_id"""
+
+WORD_COUNT_DIFF_SQL = rf"""
+SELECT word, CASE WHEN old_cnt IS NULL THEN 'added' WHEN new_cnt IS NULL THEN 'removed' ELSE 'changed' END AS change, old_cnt, new_cnt
+FROM (SELECT word, nullif(count(*) FILTER (WHERE old), 0)::BIGINT AS old_cnt, nullif(count(*) FILTER (WHERE NOT old), 0)::BIGINT AS new_cnt
+      FROM (SELECT unnest({_TOKENS_SQL}) AS word, arrived_at < TIMESTAMP '2026-10-01' AS old FROM text_lines) GROUP BY word)
+WHERE old_cnt IS DISTINCT FROM new_cnt"""

@@ -74,7 +74,7 @@ def test_a_job_of_only_null_keys_keeps_them_all(spark):
     assert got.where("rec_key is null and part = 0 and key_pos = 1").count() == 25_000 and got.count() == 25_001
 
 
-@pytest.mark.parametrize("stop", ["parquet", "_publish"])
+@pytest.mark.parametrize("stop", ["parquet", "publish_manifest"])
 def test_a_merge_that_stops_half_way_counts_once_when_repeated(spark, monkeypatch, stop):
     table = fresh()
     merge = lambda texts, name: incremental.merge_word_counts(spark, table, lines_table(spark, texts), name)
@@ -82,7 +82,7 @@ def test_a_merge_that_stops_half_way_counts_once_when_repeated(spark, monkeypatc
     with monkeypatch.context() as m:
         def fail(*_, **__):
             raise InterruptedError
-        if stop == "_publish":
+        if stop == "publish_manifest":
             m.setattr(incremental, stop, fail)
         else:
             m.setattr("pyspark.sql.readwriter.DataFrameWriter.parquet", fail)
