@@ -177,7 +177,11 @@ class LanguageModel:
         return scores
 
     def predict(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
-        """(language, probability) of each text; ``und`` and 0 if none of its letters is known in any language."""
+        """(language, probability) of each text; ``und`` and 0 without letters.
+
+        A text of letters that no language has gets the most frequent one, with its share of all words.
+        """
+        usual = self.totals[0] / self.totals[0].sum() if self.langs else np.zeros(0)
         index: dict[str, int] = {}
         scores = np.zeros((0, len(self.langs)))
         for run in _runs(texts):
@@ -192,11 +196,11 @@ class LanguageModel:
                 index.update(zip(new, range(len(index), len(index) + len(new)), strict=True))
                 scores = np.concatenate([scores, self.word_scores(new)])
             for own in run:
-                total = scores[list(map(index.__getitem__, own))].sum(axis=0) if own else np.zeros(1)
-                if not total.any():
+                if not own:
                     yield "und", 0.0
                     continue
-                odds = np.exp(total - total.max())
+                total = scores[list(map(index.__getitem__, own))].sum(axis=0)
+                odds = np.exp(total - total.max()) if total.any() else usual
                 best = int(odds.argmax())
                 yield self.langs[best], float(odds[best] / odds.sum())
 

@@ -51,8 +51,8 @@ def pairs(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """A hash of two shortened hashes that sorts by the first one's upper 16 bits."""
-    return (before >> np.uint64(32)) << _TOP | mix_pair(before, word) >> _SHORT
+    """A hash of two shortened hashes; pairs that begin with one frequent word spread over all shards."""
+    return mix_pair(before, word)
 
 
 def _shards(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -149,7 +149,7 @@ class KneserNeyModel:
             if len(stored):
                 place = np.minimum(np.searchsorted(stored, keys[a:b]), len(stored) - 1)
                 hit = stored[place] == keys[a:b]
-                values = self._map(f"{table}-{s}-n", np.uint32 if table == "pair" else np.int64).reshape(-1, columns)
+                values = self._map(f"{table}-{s}-n", np.int64).reshape(-1, columns)
                 if table == "pair":  # only counts above one are stored; they are looked up by their own sorted keys
                     out[a:b, 0] = hit
                     more = self._map(f"more-{s}", np.uint64)
@@ -177,7 +177,6 @@ class KneserNeyModel:
         rest = np.where(total > 0, (self.discount[1] * n1 + self.discount[2] * n2 + self.discount[3] * n3) / np.maximum(total, 1), 1)
         keys = pair_keys(short[origin], short[where])
         unique, back = np.unique(keys, return_inverse=True)
-        # the keys sort by the upper bits of the first word, and so do the shards
         found = self.look_up("pair", unique, _shards(unique, self.shards))[:, 0][back]
         upper = (found - self.discount[np.minimum(found, 3)]) / np.maximum(total[origin], 1)
         model = np.log10(upper + rest[origin] * lower[where])
@@ -212,8 +211,18 @@ def _count(texts: DataFrame, shards: int) -> DataFrame:
     return texts.mapInArrow(run, _PARTS)
 
 
+def _successors(before: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, what, how many) of a shard's pairs: how many were seen once (1), twice (2) and more often (3), and how often those were (4)."""
+    out = []
+    for what in (1, 2, 3, 4):
+        own = np.minimum(n, 3) == min(what, 3)
+        words, _, sums = _sums(before[own], n[own] if what == 4 else np.ones(own.sum(), np.int64))
+        out.append((words, np.full(len(words), what, np.uint8), sums))
+    return tuple(map(np.concatenate, zip(*out, strict=True)))
+
+
 def _add_up(parts: DataFrame, folder: str, shards: int) -> DataFrame:
-    """Write the word and pair tables; returns totals, and partial counts of pairs by their end (kind 2)."""
+    """Write the word and pair tables; returns totals, and partial counts of pairs by their end (kind 2) and first word (kind 3)."""
     def run(table: pa.Table) -> pa.Table:
         kind, shard = table["kind"][0].as_py(), table["shard"][0].as_py()
         first, second, n = (table[c].to_pylist() for c in ("a", "b", "n"))
@@ -227,17 +236,13 @@ def _add_up(parts: DataFrame, folder: str, shards: int) -> DataFrame:
         keys, at, n = _sums(pair_keys(before, ends), np.concatenate([_counts(c, len(x) // 6) for x, c in zip(first, n, strict=True)]))
         save_array(folder, f"pair-{shard}", keys)
         save_array(folder, f"more-{shard}", keys[n > 1])
-        save_array(folder, f"pair-{shard}-n", n[n > 1].astype(np.uint32))
-        before, ends = before[at], ends[at]
-        starts, _, total = _sums(before, n)
-        split = np.zeros((len(starts), 4), np.int64)
-        split[:, 3] = total
-        np.add.at(split, (np.searchsorted(starts, before), np.minimum(n, 3) - 1), 1)
-        save_array(folder, f"start-{shard}", starts)
-        save_array(folder, f"start-{shard}-n", split)
+        save_array(folder, f"pair-{shard}-n", n[n > 1])
+        starts, what, many = _successors(before[at], n)
+        ends = ends[at]
         ends, _, n_before = _sums(ends, np.ones(len(ends), np.int64))
         return pa.Table.from_batches([_totals(1, [len(keys), *_histogram(n)]),
-                                      _rows(2, _shards(ends << _SHORT, shards), _pack(ends), None, n_before)])
+                                      _rows(2, _shards(ends << _SHORT, shards), _pack(ends), None, n_before),
+                                      _rows(3, _shards(starts << _SHORT, shards), _pack(starts), what, many)])
 
     return parts.groupBy("kind", "shard").applyInArrow(run, _PARTS)
 
@@ -249,12 +254,22 @@ def _totals(kind: int, values: list[int]) -> pa.RecordBatch:
 
 
 def _add_ends(parts: DataFrame, folder: str) -> DataFrame:
-    """Write how many different words come before each word; returns totals."""
+    """Write how many different words come before each word, and how its successors are counted; returns totals."""
     def run(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
         first, n = table["a"].to_pylist(), table["n"].to_pylist()
-        ends, _, n = _sums(np.concatenate([_unpack(x) for x in first]),
-                           np.concatenate([_counts(c, len(x) // 6) for x, c in zip(first, n, strict=True)]))
+        words = np.concatenate([_unpack(x) for x in first])
+        n = np.concatenate([_counts(c, len(x) // 6) for x, c in zip(first, n, strict=True)])
+        if table["kind"][0].as_py() == 3:
+            what = np.concatenate([np.frombuffer(x, np.uint8) for x in table["b"].to_pylist()])
+            starts, place = np.unique(words, return_inverse=True)
+            split = np.zeros((len(starts), 4), np.int64)
+            np.add.at(split, (place, what - 1), n)
+            split[:, 3] += split[:, 0] + 2 * split[:, 1]  # all occurrences as a first word
+            save_array(folder, f"start-{shard}", starts)
+            save_array(folder, f"start-{shard}-n", split)
+            return pa.Table.from_batches([_totals(3, [0] * 5)])
+        ends, _, n = _sums(words, n)
         save_array(folder, f"end-{shard}", ends)
         save_array(folder, f"end-{shard}-n", n)
         return pa.Table.from_batches([_totals(2, [int((n > 2).sum()), *_histogram(n)])])
@@ -279,7 +294,7 @@ def train(docs: DataFrame, text_col: str = "text") -> KneserNeyModel:
             model.discount = model.discount + values[1:]
     model.discount = _discounts(model.discount)
     more, counts = 0, np.zeros(4, np.int64)
-    for r in _add_ends(added.where("kind = 2"), model.folder).select("n").collect():
+    for r in _add_ends(added.where("kind >= 2"), model.folder).select("n").collect():
         values = np.frombuffer(r.n, np.int64)
         more, counts = more + int(values[0]), counts + values[1:]
     if model.pairs:

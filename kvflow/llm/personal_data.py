@@ -1,7 +1,8 @@
 """Personal data in texts: fixed kinds, and unseen identifiers found by their contexts.
 
 Emails, addresses, card and phone numbers are found by pattern and checked.
-They are also the seeds for a search for identifiers of other forms.  Every
+They are also the seeds for a search for identifiers of other forms, and so are
+long hexadecimal identifiers, as devices, accounts and sessions have.  Every
 token with a digit or @ is an instance, and what leads up to it is its pattern:
 the last word and a mark such as ``id: `` or ``key = "``, or else the last
 two words.  A pattern is as good as the share of its instances that are
@@ -34,7 +35,7 @@ _TOKEN = r"\s\"'(),;:<>=|"  # what parts tokens
 INSTANCE = rf"{PATTERNS['phone']}|(?<![^{_TOKEN}])[^{_TOKEN}0-9@]*+[0-9@][^{_TOKEN}]*+"
 CONTEXT = r"(\p{L}+ ?[:=#|\"'(<]+[ \"'(]*|\p{L}+ \p{L}+ )$"
 CONTEXT_LENGTH = 60
-ROUNDS = 3
+LONG_IDENTIFIER = r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]{16,}$"
 LEAST_INSTANCES = 4  # different trusted instances that a pattern needs
 TRUSTED = 0.5
 LEAST_DIGITS = 4  # of an identifier that a pattern may add
@@ -79,11 +80,12 @@ def instances(text: Column) -> Column:
     return F.filter(found, lambda x: x["pattern"] != "")
 
 
-def trusted_patterns(seen: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def trusted_patterns(seen: DataFrame) -> DataFrame:
     """(pattern): the good patterns among the rows (pattern, instance, seed) of ``seen``.
 
     In every round a pattern needs enough instances that are trusted by then, be they seeds or found
-    by other patterns; only then does it have a score, which its instances take over.
+    by other patterns; only then does it have a score, which its instances take over.  The rounds end
+    when no instance's trust, kept to three digits, grows any more.
     """
     scratch = Scratch(seen.sparkSession, "patterns")
     edges = scratch.save(seen.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), "all")
@@ -91,16 +93,17 @@ def trusted_patterns(seen: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     # a pattern with fewer instances never has enough trusted ones
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("size")).where(F.col("size") >= LEAST_INSTANCES)
     edges = scratch.save(edges.join(sizes, "pattern").select("pattern", "instance", "size"), "edges")
-    trust = seeds
-    for number in range(rounds):
+    trust, before, number = seeds, None, 0
+    while True:
         patterns = edges.join(trust, "instance").groupBy("pattern").agg(
             F.count_if(F.col("trust") >= TRUSTED).alias("trusted"), (F.sum("trust") / F.first("size")).alias("score")).where(
             F.col("trusted") >= LEAST_INSTANCES)
-        if number == rounds - 1:
-            return patterns.where(F.col("score") >= TRUSTED).select("pattern")
-        trust = scratch.save(edges.join(patterns, "pattern").select("instance", F.col("score").alias("trust")).unionByName(seeds)
+        trust = scratch.save(edges.join(patterns, "pattern").select("instance", F.round("score", 3).alias("trust")).unionByName(seeds)
                                   .groupBy("instance").agg(F.max("trust").alias("trust")), f"trust{number}")
-    raise ValueError("at least one round is needed")
+        reached = trust.agg(F.count("*"), F.sum(F.round(1000 * F.col("trust")).cast("long"))).first()
+        if reached == before:
+            return patterns.where(F.col("score") >= TRUSTED).select("pattern")
+        before, number = reached, number + 1
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -115,10 +118,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), spans.alias("base"),
         instances(text).alias("tokens")), "spans")
     tokens = read.where(F.size("tokens") > 0).select("row", "base", F.explode("tokens").alias("t")).select(
-        "row", "t.*", overlaps(F.col("base"), F.col("t.start"), F.col("t.end")).alias("seed"))
-    good = trusted_patterns(tokens.select("pattern", "instance", "seed"))
+        "row", "t.*", overlaps(F.col("base"), F.col("t.start"), F.col("t.end")).alias("known"))
+    good = trusted_patterns(tokens.select("pattern", "instance", (F.col("known") | F.col("instance").rlike(LONG_IDENTIFIER)).alias("seed")))
     span = F.struct("start", F.lit(KINDS.index("other")).alias("kind"), "end")
-    added = tokens.where(~F.col("seed") & (F.length(_digits(F.col("instance"))) >= LEAST_DIGITS)).join(good, "pattern").groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("found"))
+    added = tokens.where(~F.col("known") & (F.length(_digits(F.col("instance"))) >= LEAST_DIGITS)).join(good, "pattern").groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("found"))
     return read.join(added, "row", "left").select(
         "id", "base", F.coalesce("found", F.array().cast(SPANS)).alias("found"))
 

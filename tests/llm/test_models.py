@@ -54,6 +54,15 @@ def test_scores_follow_the_formulas(table, spark):
         assert r.score == pytest.approx(sum(math.log10(chance(*p)) for p in zip([0, *words], words)))
 
 
+def test_a_word_before_half_of_all_others_spreads_over_all_shards(spark):
+    rng = random.Random(11)
+    texts = [" ".join(x for _ in range(200) for x in ("the", f"w{rng.randint(0, 30_000)}")) for _ in range(200)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
+    parts = language_model._count(docs, 16).where("kind = 1").selectExpr("shard", "length(a) / 6 AS n").groupBy("shard").sum("n").collect()
+    sizes = [r[1] for r in parts]
+    assert len(sizes) == 16 and max(sizes) < 1.2 * sum(sizes) / 16
+
+
 def test_languages_of_unseen_texts_and_words(table, spark):
     rng = random.Random(6)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["shr", "ze", "gu"]}  # two invented languages
@@ -74,9 +83,14 @@ def test_rare_words_and_languages_stay_known(spark):
     # invented: nearly all text is in two languages with the same few words, one word is rare, and one language has a single text
     rows = [("ka lo mi " * 20_000, lang) for lang in ("aa", "bb") for _ in range(20)] + [("kalomi " * 2, "bb"), ("ωμέγα", "cc")]
     model = language.train_language_model(spark.createDataFrame(rows, "text string, lang string"))
-    docs = spark.createDataFrame([(1, "kalomi"), (2, "ωμέγα"), (3, "γέμω"), (4, "жук")], TEXT)
-    got = {r.doc_id: r.lang_pred for r in language.predict_languages(docs, model).collect()}
-    assert got == {1: "bb", 2: "cc", 3: "cc", 4: "und"}
+    docs = spark.createDataFrame([(1, "kalomi"), (2, "ωμέγα"), (3, "γέμω"), (4, "жук"), (5, "漢字 漢"), (6, "12 !"), (7, None)], TEXT)
+    got = {r.doc_id: (r.lang_pred, r.score) for r in language.predict_languages(docs, model).collect()}
+    assert {i: lang for i, (lang, _) in got.items()} == {1: "bb", 2: "cc", 3: "cc", 4: "bb", 5: "bb", 6: "und", 7: "und"}
+    assert 0 < got[4][1] < 0.51 and got[6][1] == 0
+
+
+def test_an_empty_table_has_no_languages(table, spark):
+    assert language.document_languages(spark, table([], TEXT + ", lang string")).count() == 0
 
 
 def test_quality_separates_held_out_junk(table, spark):

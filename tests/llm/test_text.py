@@ -59,6 +59,15 @@ def test_found_identifiers_make_further_patterns_good(table, spark):
     assert rows[20] == "other:10:18" and rows[21] == ""
 
 
+def test_patterns_follow_chains_of_any_length_and_long_identifiers(table, spark):
+    # invented marks: each leads to numbers that the mark before it leads to as well, and the first to session ids
+    ids = lambda k: [f"QX-{k}{i}471" for i in range(5)]
+    texts = [f"mark{chr(97)}: {i:x}0123456789abcdef0 now" for i in range(10, 16)] + [f"marka: {x} now" for x in ids(0)]
+    texts += [f"mark{chr(97 + k)}: {x} now" for k in range(1, 7) for x in [*ids(k - 1), *ids(k)][:9]] + ["markg: ZZ-55120 now", "seat: ZZ-55121 now"]
+    rows = {r.doc_id: r.spans for r in personal_data.personal_data_spans(spark, table(list(enumerate(texts)), TEXT)).collect()}
+    assert rows[0] == "other:7:25" and rows[len(texts) - 2] == "other:7:15" and rows[len(texts) - 1] == ""
+
+
 CODEC = bpe.BpeCodec(bpe.vocabulary_path())
 LIBRARY = Tokenizer.from_file(bpe.vocabulary_path())
 
