@@ -37,6 +37,7 @@ from kvflow.llm.common import Scratch, mapped_folder, read_table, save_array
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 BATCH_BYTES = 1 << 18
+LINKS_AT_ONCE = 1 << 20
 REMEMBERED_WORDS = 300_000
 SHARDS = 256
 # the split pattern of the byte-level vocabulary
@@ -260,6 +261,15 @@ def tokenizer_pair(folder: str | None = None) -> Aligner:
     return Aligner(ByteTokenizer(os.path.join(folder, BYTE_VOCABULARY)), PieceTokenizer(os.path.join(folder, PIECE_VOCABULARY)))
 
 
+def _runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """(first, end) of runs of rows of at most ``limit`` in total, or of one larger row; ``sizes`` are running totals."""
+    at = 0
+    while at < len(sizes):
+        to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + limit, "right")))
+        yield at, to
+        at = to
+
+
 def _per_text(docs: DataFrame, id_col: str, text_col: str, schema: str,
               made: Callable[[list[str | None]], list[pa.Array]]) -> DataFrame:
     """The id and what ``made`` gives for runs of texts of about ``BATCH_BYTES``."""
@@ -269,13 +279,10 @@ def _per_text(docs: DataFrame, id_col: str, text_col: str, schema: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split()[0] for part in schema.split(", ")]
         for batch in batches:
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())
-            at = done = 0
-            while at < batch.num_rows:
-                to = max(at + 1, int(np.searchsorted(sizes, done + BATCH_BYTES, "right")))
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+            for at, to in _runs(sizes, BATCH_BYTES):
                 part = batch.slice(at, to - at)
                 yield pa.RecordBatch.from_arrays([part.column(0), *made(part.column(1).to_pylist())], names=names)
-                at, done = to, int(sizes[to - 1])
 
     return source.mapInArrow(run, schema)
 
@@ -374,12 +381,15 @@ def link_frequencies(linked: DataFrame, counts: LinkCounts) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(len(kept))
-            n, best = counts.look_up(lists.flatten().to_numpy().astype(np.int64))
-            ends = np.cumsum(lists.value_lengths().to_numpy())
-            sums = [np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[np.concatenate([[0], ends])]) for x in (best, n)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], pa.array(np.diff(ends, prepend=0).astype(np.int64)),
-                                              *map(pa.array, sums)], names=[*kept, "n_links", "n_best", "count_sum"])
+            sizes = np.cumsum(batch.column(len(kept)).value_lengths().to_numpy(), dtype=np.int64)
+            for at, to in _runs(sizes, LINKS_AT_ONCE):
+                part = batch.slice(at, to - at)
+                lists = part.column(len(kept))
+                n, best = counts.look_up(lists.flatten().to_numpy().astype(np.int64))
+                ends = np.cumsum(lists.value_lengths().to_numpy(), dtype=np.int64)
+                sums = [np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[np.concatenate([[0], ends])]) for x in (best, n)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], pa.array(np.diff(ends, prepend=0)), *map(pa.array, sums)],
+                                                 names=[*kept, "n_links", "n_best", "count_sum"])
 
     schema = ", ".join(f"{c} {linked.schema[c].dataType.simpleString()}" for c in kept)
     return linked.select(*kept, "links").mapInArrow(run, f"{schema}, n_links bigint, n_best bigint, count_sum bigint")
