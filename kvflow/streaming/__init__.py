@@ -14,6 +14,7 @@ from kvflow.streaming.alerts import streaming_bad_record_alerts, streaming_silen
 from kvflow.streaming.core import (
     ChangelogSink, line_stream, report_stream, read_changelog, run_until_done,
 )
+from kvflow.streaming.first_reports import streaming_first_reports
 from kvflow.streaming.jobs import (
     streaming_word_count, streaming_windowed_word_count, streaming_late_drop_word_count,
     streaming_counter_totals, streaming_file_progress,
@@ -23,4 +24,5 @@ __all__ = [
     "ChangelogSink", "line_stream", "report_stream", "read_changelog", "run_until_done",
     "streaming_word_count", "streaming_windowed_word_count", "streaming_late_drop_word_count",
     "streaming_counter_totals", "streaming_file_progress", "streaming_bad_record_alerts", "streaming_silent_run_alerts",
+    "streaming_first_reports",
 ]
