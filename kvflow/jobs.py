@@ -20,6 +20,7 @@ from kvflow.plans import pair_jobs as pj
 from kvflow.plans import similarity as sim
 from kvflow.plans import sketches as sk
 from kvflow.plans import pairs as kv
+from kvflow.plans import programs as pr
 from kvflow.plans import quality as qa
 from kvflow.plans import runs as rn
 from kvflow.plans import textstats as ts
@@ -118,5 +119,6 @@ JOBS = {
     "run_missed_lines": (mo.run_missed_lines, mo.RUN_MISSED_LINES_SQL),
     "counter_report": (rn.counter_report, rn.COUNTER_REPORT_SQL),
     "word_count_diff": (wc.word_count_diff, wc.WORD_COUNT_DIFF_SQL),
+    "external_program_job": (pr.external_program_job, pr.EXTERNAL_PROGRAM_JOB_SQL),
     "log_records": (ll.log_records, ll.LOG_RECORDS_SQL),
 }
