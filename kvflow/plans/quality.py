@@ -45,7 +45,7 @@ def kv_quality_by_file(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(F.col("rec_value").isNull()).alias("null_values"),
         F.count_if(F.col("rec_value") < 0).alias("negative_values"))
     files = sequence_files(load_table(spark, base, "input_files")).select("file_id")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
     return files.join(per_file, "file_id", "left").select(
         "file_id", z("rows"), z("records"),
         (F.coalesce(F.col("rows"), F.lit(0)) - F.coalesce(F.col("records"), F.lit(0))).cast("bigint")

@@ -105,7 +105,7 @@ def file_text_stats(spark: SparkSession, base: str) -> DataFrame:
         F.sum(F.when(F.col("line").isNotNull(), utf8_length("line") + 1).otherwise(0)).alias("bytes"))
     vocab = file_word_counts(lines).groupBy("file_id").agg(F.count(F.lit(1)).alias("distinct_words"))
     files = text_files(load_table(spark, base, "input_files")).select("file_id", "path")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
     return (files.join(per_file, "file_id", "left").join(vocab, "file_id", "left")
                  .select("file_id", "path", z("lines"), z("null_lines"), z("blank_lines"), z("tokens"),
                          z("distinct_words"), z("bytes")))

@@ -81,7 +81,7 @@ def _tolerant_equal(srows, drows) -> bool:
     """Rows equal up to a relative float tolerance (floats rounded to 4 digits pair them up)."""
     if len(srows) != len(drows):
         return False
-    key = lambda r: tuple((v is None, str(type(v)), v) for v in _coarse(r))
+    key = lambda r: tuple((v is None, str(type(v)), v) for v in _coarse(r))
     try:
         s2, d2 = sorted(srows, key=key), sorted(drows, key=key)
     except TypeError:

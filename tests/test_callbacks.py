@@ -132,7 +132,7 @@ def test_reduce_groups_with_combiner_matches_plain(spark):
         vs = sorted((r["v"] for r in values), reverse=True)[:2]
         return [(key, i + 1, v) for i, v in enumerate(vs)]
 
-    comb = lambda p: p.sort_values("v", ascending=False).groupby("k", sort=False).head(2)
+    comb = lambda p: p.sort_values("v", ascending=False).groupby("k", sort=False).head(2)
     a = reduce_groups(df, "k", top, "k string, rank int, v bigint", combiner=comb).collect()
     b = reduce_groups(df, "k", top, "k string, rank int, v bigint").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))

@@ -50,7 +50,7 @@ def test_partition_rank_within_each_partition(spark):
 
 def test_custom_python_partitioner_and_bad_ids(spark):
     df = spark.createDataFrame([("ab",), ("abc",), (None,), ("",)], "k string")
-    fn = lambda k, n: 0 if k is None else len(k) % n
+    fn = lambda k, n: 0 if k is None else len(k) % n
     got = {r.k: r.part for r in with_custom_partition(df, "k", 4, fn).collect()}
     assert got == {"ab": 2, "abc": 3, None: 0, "": 0}
     bad = with_custom_partition(df, "k", 2, F.lit(5))
@@ -71,7 +71,7 @@ def test_sort_with_comparator_keeps_ties_separate(spark):
     from kvflow.operators.ordering import sort_with_comparator
     keys = ["bb", "a", "ccc", "B", "A", "b", "a"]
     df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, i bigint")
-    by_length_desc = lambda x, y: len(y) - len(x)
+    by_length_desc = lambda x, y: len(y) - len(x)
     out = sort_with_comparator(df, "k", by_length_desc, 1, partitioner=lambda k, n: 0)
     assert [r.k for r in out.collect()] == ["ccc", "bb", "A", "B", "a", "a", "b"]
     parted = sort_with_comparator(df, "k", by_length_desc, 3)
