@@ -1,42 +1,49 @@
 """Document quality by co-training on two views: the text itself and what is known about the page.
 
-One logistic classifier sees only the text (its mix of bytes, and how much
-it repeats itself), the other only source, language and length.  In each
-round either marks the unlabelled documents that it is surest of, and the
-other learns from them.  Labelled documents that neither has learned from
-then calibrate the two scores and weigh them into one.
-
-Only a bounded sample of documents is learned from; every document is
-scored, in one pass, by the models in the tasks.
+One classifier sees only the text: its mix of bytes and words, and how much
+it repeats itself.  The other sees only source, language and length.  In each
+round the text classifier marks every document of the corpus that it is sure
+of, and the page classifier learns from the counts of these marks.  It then
+marks documents in turn, and the text classifier learns from some of them,
+taken evenly from all sources and languages.  Labelled documents that neither
+has learned from calibrate the two scores and weigh them into one.
+
+Only the rows that the text classifier is fitted on are bounded in number.
+Each source and each language has a weight of its own, from counts over all
+documents, so the page classifier is a table and not an array in the tasks.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from kvflow.llm.common import read_table
+from kvflow.llm.common import Scratch, read_table
+from kvflow.llm.words import span_hashes, text_batches, word_spans
+from kvflow.operators.joins import join_lookup
 
 LABELLED = 12_000  # most labelled documents that are learned from
-UNLABELLED = 8_000  # most others that the classifiers mark for each other
-ROUNDS = 4
-MARKED_SHARE = 0.05  # of the unlabelled documents, marked by each classifier in a round
+MARKED = 8_000  # most documents marked by the page classifier that the text classifier is fitted on
+MARKED_WEIGHT = 0.25  # of such a document in the fit; a labelled one has 1
+ROUNDS = 3
 CONFIDENCE = 0.95
 KEEP_FROM = 0.5
-SOURCE_SLOTS = 64
-COLUMNS = ("text", "source", "lang", "n_chars")
+WORD_SLOTS = 256
+SHAPE = 136  # features of a text besides its words
+SMOOTHING = 10  # documents of the common quality that every source, language and length starts with
+PAGE = ("source", "lang", "size")
 
 
-def text_view(text: str | None) -> np.ndarray:
+def text_shape(text: str | None) -> np.ndarray:
     """Shares of single bytes, and measures of length and repetition; an empty text is all zero but for the last."""
-    out = np.zeros(136)
+    out = np.zeros(SHAPE)
     data = (text or "").encode("utf-8", "replace")
     words = data.split()
     if not words:
@@ -55,24 +62,37 @@ def text_view(text: str | None) -> np.ndarray:
     return out
 
 
-def page_view(source: str | None, lang: str | None, n_chars: int | None) -> np.ndarray:
-    """Source and language as hashed indicators and the length's logarithm; null is a value of its own."""
-    out = np.zeros(SOURCE_SLOTS + 16 + 2)
-    out[zlib.crc32(repr(source).encode()) % SOURCE_SLOTS] = 1
-    out[SOURCE_SLOTS + zlib.crc32(repr(lang).encode()) % 16] = 1
-    out[-2] = math.log1p(max(0, n_chars or 0)) / 10
-    out[-1] = n_chars is None
+def text_views(texts: pa.Array) -> np.ndarray:
+    """One row of features a text: its shape, and the shares of its words by hash; null is an empty text."""
+    out = np.zeros((len(texts), SHAPE + WORD_SLOTS), np.float16)
+    for i, text in enumerate(texts.to_pylist()):
+        out[i, :SHAPE] = text_shape(text)
+    for at, data, offsets in text_batches(texts):
+        starts, ends, counts = word_spans(data, offsets)
+        slots = (span_hashes(data, starts, ends) % np.uint64(WORD_SLOTS)).astype(np.int64)
+        cells = np.repeat(np.arange(len(counts)), counts) * WORD_SLOTS + slots
+        used = np.bincount(cells, minlength=len(counts) * WORD_SLOTS).reshape(len(counts), WORD_SLOTS)
+        out[at:at + len(counts), SHAPE:] = np.sqrt(used / np.maximum(counts, 1)[:, None])
     return out
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Weights, the constant last, of a logistic regression by Newton's method."""
+def page_view() -> list[Column]:
+    """Source, language and the length's binary logarithm as texts; null is a value of its own."""
+    size = F.floor(F.log2(F.greatest("n_chars", F.lit(0)) + F.lit(1)))
+    return [F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("")).alias(name)
+            for name, value in zip(PAGE, (F.col("source"), F.col("lang"), F.when(F.col("n_chars").isNotNull(), size)), strict=True)]
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, ridge: float = 1.0) -> np.ndarray:
+    """Weights, the constant last, of a logistic regression by Newton's method; ``weight`` is that of each row."""
     x = np.hstack([x, np.ones((len(x), 1))])
+    weight = np.ones(len(x)) if weight is None else weight
     w, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
     penalty[-1] = 1e-3
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (y - p) - penalty * w)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(penalty),
+                               x.T @ (weight * (y - p)) - penalty * w)
         w += step
         if np.abs(step).max() < 1e-6:
             break
@@ -85,108 +105,170 @@ def logits(x: np.ndarray, w: np.ndarray) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """``text`` and ``page`` weigh each view's features, ``blend`` weighs the two scores."""
+    """``text`` weighs the features of texts, ``pages`` has the log odds of every kind of page and
+    ``common`` those of any other, ``blend`` weighs the two scores."""
 
     text: np.ndarray
-    page: np.ndarray
+    pages: DataFrame | None
+    common: float
     blend: np.ndarray
 
-    def score(self, texts: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    def score(self, texts: pa.Array, odds: np.ndarray) -> np.ndarray:
         """Probability that each document is good."""
-        views = np.column_stack([logits(texts, self.text), logits(pages, self.page)])
+        views = np.column_stack([logits(text_views(texts), self.text), odds])
         return 1 / (1 + np.exp(-logits(views, self.blend)))
 
 
-def co_train(texts: np.ndarray, pages: np.ndarray, quality: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """Learn from documents of ``quality`` 0 or 1, and from unlabelled ones, whose quality is -1.
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
 
-    Every fourth labelled document only calibrates.  If the labels do not hold both values, the
-    model gives every document the share of good ones among the labels, or 1 without labels.
-    """
-    labelled = np.flatnonzero(quality >= 0)
-    test, train = labelled[::4], labelled[np.arange(len(labelled)) % 4 > 0]
-    if any(len(np.unique(quality[part])) < 2 for part in (train, test)):
-        share = np.clip(quality[labelled].mean() if len(labelled) else 1, 1e-6, 1 - 1e-6)
-        return QualityModel(np.zeros(texts.shape[1] + 1), np.zeros(pages.shape[1] + 1),
-                            np.array([0, 0, math.log(share / (1 - share))]))
-    views = [texts, pages]
-    known = [dict(zip(train.tolist(), quality[train].tolist(), strict=True)) for _ in views]
-    pool = np.flatnonzero(quality < 0)
-    weights = []
-    for number in range(rounds + 1):
-        weights = [fit_logistic(x[list(k)], np.array(list(k.values()), float)) for x, k in zip(views, known, strict=True)]
-        if number == rounds or not len(pool):
-            break
-        for own, other in ((0, 1), (1, 0)):
-            p = 1 / (1 + np.exp(-logits(views[own][pool], weights[own])))
-            sure = np.argsort(-np.abs(p - 0.5), kind="stable")[:max(1, int(len(pool) * MARKED_SHARE))]
-            sure = sure[np.maximum(p[sure], 1 - p[sure]) >= CONFIDENCE]
-            for i in sure.tolist():
-                known[other].setdefault(int(pool[i]), int(p[i] > 0.5))
-    both = np.column_stack([logits(x[test], w) for x, w in zip(views, weights, strict=True)])
-    return QualityModel(*weights, fit_logistic(both, quality[test].astype(float), 0.1))
 
+def _save_views(docs: DataFrame, chosen: DataFrame, scratch: Scratch) -> DataFrame:
+    """(doc_id, source, lang, size, quality, test, view) of every document, so that texts are read once for all rounds."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches):
+            view = pa.array([v.tobytes() for v in text_views(batch.column(batch.num_columns - 1))], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], view], names=[*batch.schema.names[:-1], "view"])
 
-def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    text, source, lang, n_chars = (batch.column(batch.schema.get_field_index(c)).to_pylist() for c in COLUMNS)
-    return np.array([text_view(t) for t in text]), np.array(list(map(page_view, source, lang, n_chars)))
+    rows = (docs.select("doc_id", *page_view(), "text").join(F.broadcast(chosen), "doc_id", "left")  # at most LABELLED rows
+                .select("doc_id", *PAGE, "quality", "test", "text"))
+    return scratch.save(rows.mapInArrow(run, "doc_id bigint, source string, lang string, size string, "
+                                             "quality int, test boolean, view binary"), "views")
 
 
-def _parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+def _matrix(views: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(views.to_pylist()), np.float16).reshape(len(views), -1).astype(float)
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
-                        unlabelled: int = UNLABELLED, seed: int = 11) -> QualityModel:
-    """Fit a model on at most ``labelled`` and ``unlabelled`` documents, chosen by a hash of their ids."""
-    order = F.xxhash64("doc_id", F.lit(seed))
-    known = (labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id")
-                   .agg(F.max("quality").cast("int").alias("quality")))
-    ids = docs.select("doc_id").where("doc_id is not null")
-    chosen = ids.join(known, "doc_id").orderBy(order).limit(labelled).unionByName(
-        ids.join(known, "doc_id", "left_anti").orderBy(order).limit(unlabelled).withColumn("quality", F.lit(-1)))
-    # bounded by the two limits
-    rows = docs.select("doc_id", *COLUMNS).join(F.broadcast(chosen.distinct()), "doc_id").select("doc_id", "quality", *COLUMNS)
+def _marks_by_page(views: DataFrame, text: np.ndarray) -> DataFrame:
+    """Good and bad documents of every kind of page: by label, else as far as the text classifier is sure."""
+    sure = math.log(CONFIDENCE / (1 - CONFIDENCE))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
-            texts, pages = _views(batch)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *(pa.array(list(v.astype(np.float32)), pa.list_(pa.float32())) for v in (texts, pages))],
-                names=["doc_id", "quality", "texts", "pages"])
-
-    sample = rows.mapInArrow(run, "doc_id bigint, quality int, texts array<float>, pages array<float>").toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("quality", "ascending")]).combine_chunks()
-    n = max(1, sample.num_rows)
-    texts, pages = (sample[c].combine_chunks().flatten().to_numpy().reshape(sample.num_rows, -1) if sample.num_rows
-                    else np.zeros((0, len(f))) for c, f in (("texts", text_view("")), ("pages", page_view(None, None, None))))
-    mixed = np.random.default_rng(seed).permutation(n)[:sample.num_rows]
-    return co_train(texts[mixed].astype(float), pages[mixed].astype(float), sample["quality"].to_numpy()[mixed])
+            odds = logits(_matrix(pa.chunked_array([batch.column(5)])), text)
+            label = batch.column(3).fill_null(-1).to_numpy()
+            learned = ~batch.column(4).fill_null(False).to_numpy(zero_copy_only=False)
+            good, bad = (learned & np.where(label >= 0, label == value, far)
+                         for value, far in ((1, odds >= sure), (0, odds <= -sure)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *(pa.array(m.astype(np.int64)) for m in (good, bad))],
+                                             names=[*PAGE, "good", "bad"])
+
+    marks = views.select(*PAGE, "quality", "test", "view").mapInArrow(
+        run, "source string, lang string, size string, good bigint, bad bigint")
+    return marks.groupBy(*PAGE).agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+
+
+def _page_odds(marks: DataFrame) -> tuple[DataFrame, float]:
+    """The log odds of every kind of page, as if source, language and length were independent, and the common ones."""
+    good, bad = marks.agg(F.coalesce(F.sum("good"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0))).first()
+    share = (good + 1) / (good + bad + 2)
+    common = math.log(share / (1 - share))
+    pages, odds = marks.select(*PAGE), F.lit(common)
+    for name in PAGE:
+        rate = F.log((F.sum("good") + SMOOTHING * share) / (F.sum("bad") + SMOOTHING * (1 - share))) - common
+        pages = pages.join(marks.groupBy(name).agg(rate.alias(f"{name}_odds")), name)
+        odds = odds + F.col(f"{name}_odds")
+    return pages.select(*PAGE, F.greatest(F.lit(-30.0), F.least(F.lit(30.0), odds)).alias("odds")), common
+
+
+def _marked_by_page(views: DataFrame, pages: DataFrame, most: int, seed: int) -> pa.Table:
+    """At most ``most`` unlabelled documents that the page classifier is sure of, in turn from every source and language."""
+    sure = pages.where(F.abs("odds") >= math.log(CONFIDENCE / (1 - CONFIDENCE))).select(*PAGE, (F.col("odds") > 0).alias("good"))
+    turn = Window.partitionBy("source", "lang", "good").orderBy("mixed", "doc_id")
+    ids = (join_lookup(views.where("quality is null and doc_id is not null").select("doc_id", *PAGE), sure, list(PAGE))
+           .withColumn("mixed", F.xxhash64("doc_id", F.lit(seed)))
+           .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= most)
+           .orderBy("turn", "mixed").limit(most).select("doc_id", "good").dropDuplicates(["doc_id"]))
+    return (views.join(F.broadcast(ids), "doc_id").select("doc_id", "good", "view")  # at most ``most`` ids
+                 .dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id"))
+
+
+def train_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, marked: int = MARKED,
+                        rounds: int = ROUNDS, seed: int = 11) -> QualityModel:
+    """Learn from the labels 0 and 1 of at most ``labelled`` documents, chosen by a hash of their ids, and from all others.
+
+    About every fourth labelled document only calibrates.  If the labels do not hold both values, the
+    model gives every document the share of good ones among the labels, or nearly 1 without labels.
+    """
+    spark, order = docs.sparkSession, F.xxhash64("doc_id", F.lit(seed))
+    known = (labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id")
+                   .agg(F.max("quality").cast("int").alias("quality")))
+    chosen = (docs.select("doc_id").join(known, "doc_id").distinct().orderBy(order).limit(labelled)
+                  .withColumn("test", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(4)) == 0).toArrow())
+    quality, test = chosen["quality"].to_numpy(), chosen["test"].to_numpy()
+    if any(len(np.unique(quality[part])) < 2 for part in (test, ~test)):
+        share = np.clip(quality.mean() if len(quality) else 1, 1e-6, 1 - 1e-6)
+        return QualityModel(np.zeros(SHAPE + WORD_SLOTS + 1), None, 0.0, np.array([0, 0, math.log(share / (1 - share))]))
+
+    scratch = Scratch(spark, "quality")
+    views = _save_views(docs, spark.createDataFrame(chosen), scratch)
+    sample = views.where("quality is not null").dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    x, y, test = _matrix(sample["view"]), sample["quality"].to_numpy().astype(float), sample["test"].to_numpy()
+    text = fit_logistic(x[~test], y[~test])
+    for number in range(rounds):
+        marks = scratch.save(_marks_by_page(views, text), f"marks-{number}")
+        odds, common = _page_odds(marks)
+        pages = scratch.save(odds, f"pages-{number}")
+        more = _marked_by_page(views, pages, marked, seed)
+        if more.num_rows:
+            text = fit_logistic(np.vstack([x[~test], _matrix(more["view"])]),
+                                np.concatenate([y[~test], more["good"].to_numpy().astype(float)]),
+                                np.repeat([1, MARKED_WEIGHT], [int((~test).sum()), more.num_rows]))
+    scratch.drop("views")
+    held = spark.createDataFrame(sample.filter(pa.array(test)).select(["doc_id", *PAGE]))
+    held = held.join(pages, list(PAGE)).select("doc_id", "odds").toArrow().sort_by("doc_id")
+    both = np.column_stack([logits(x[test], text), held["odds"].to_numpy()])
+    return QualityModel(text, pages, common, fit_logistic(both, y[test], ridge=0.1))
+
+
+def _with_odds(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """(row, odds): each row of ``docs`` as one value, and the log odds of its page."""
+    rows = docs.select(F.struct("*").alias("row"), *page_view())
+    if model.pages is None:
+        return rows.select("row", F.lit(model.common).alias("odds"))
+    return join_lookup(rows, model.pages, list(PAGE), "left").select("row", F.coalesce("odds", F.lit(model.common)).alias("odds"))
+
+
+def _scored(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for batch in _parts(batches):
+        rows = pa.RecordBatch.from_struct_array(batch.column(0))
+        yield rows, model.score(rows.column("text"), batch.column(1).to_numpy())
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """(doc_id, score, kept) of every row: the probability that it is good, and whether it reaches the threshold."""
+    """(doc_id, score, kept) of every row: the probability that it is good, and whether it reaches the threshold.
+
+    A null text is scored as an empty one; a null source, language or length is a value of its own.
+    """
+    in_tasks = QualityModel(model.text, None, model.common, model.blend)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
-            score = model.score(*_views(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score), pa.array(score >= KEEP_FROM)],
+        for rows, score in _scored(batches, in_tasks):
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(score), pa.array(score >= KEEP_FROM)],
                                              names=["doc_id", "score", "kept"])
 
-    return docs.select("doc_id", *COLUMNS).mapInArrow(run, "doc_id bigint, score double, kept boolean")
+    return _with_odds(docs.select("doc_id", "text", "source", "lang", "n_chars"), model).mapInArrow(
+        run, "doc_id bigint, score double, kept boolean")
 
 
 def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The rows of ``docs`` that the model does not reject, with all their columns."""
+    """The rows of ``docs`` that the model does not reject, with all their columns; null texts count as empty."""
+    in_tasks = QualityModel(model.text, None, model.common, model.blend)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
-            yield batch.filter(pa.array(model.score(*_views(batch)) >= KEEP_FROM))
+        for rows, score in _scored(batches, in_tasks):
+            yield rows.filter(pa.array(score >= KEEP_FROM))
 
-    return docs.mapInArrow(run, docs.schema)
+    return _with_odds(docs, model).mapInArrow(run, docs.schema)
 
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Every document with the probability that it is of good quality and whether a filter should keep it."""
+    """Every document with the probability that it is of good quality and whether a filter should keep it.
+
+    Documents without text are scored like any other, as empty texts.
+    """
     docs = read_table(spark, base, "documents")
     return score_quality(docs, train_quality_model(docs, read_table(spark, base, "labels")))

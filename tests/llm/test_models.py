@@ -109,3 +109,31 @@ def test_quality_without_labels_keeps_everything(spark):
     docs = spark.createDataFrame([(1, "x", "s", "en", 1)], TEXT + ", source string, lang string, n_chars bigint")
     model = quality.train_quality_model(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
     assert quality.keep_good(docs, model).collect() == docs.collect()
+
+
+def test_a_source_without_labels_gets_a_weight_of_its_own(spark):
+    rng = random.Random(8)
+    good = lambda: " ".join("".join(rng.choices("aeioulmnrst", k=rng.randint(2, 9))) for _ in range(40))
+    rows = [(i, good() if i % 4 else good().upper().replace(" ", "!! "), f"s{i % 101}", "en", 200) for i in range(1500)]
+    rows += [(i, good().upper().replace(" ", "!! "), "junk yard", "en", 200) for i in range(2000, 2060)]
+    rows += [(i, good(), "library", None, None) for i in range(3000, 3060)]
+    docs = spark.createDataFrame(rows, TEXT + ", source string, lang string, n_chars bigint")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(700)], "doc_id bigint, quality int")
+    odds = {r.source: r.odds for r in quality.train_quality_model(docs, labels).pages.collect()}
+    assert len(odds) == 103
+    assert odds["=junk yard"] < min(v for k, v in odds.items() if k != "=junk yard") and odds["=junk yard"] < 0
+    assert odds["=library"] == max(odds.values())
+
+
+def test_quality_keeps_columns_of_any_name_and_rows_without_values(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("aeioulmnrst", k=5))
+    rows = [(i, " ".join(word() for _ in range(30)) if i % 2 else "#" * 90, "s", "en", 90, 1.5, "x") for i in range(400)]
+    rows += [(None, None, None, None, None, None, None), (7, rows[7][1], "s", "en", 90, 1.5, "x")]
+    docs = spark.createDataFrame(rows, TEXT + ", source string, lang string, n_chars bigint, odds double, size string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id bigint, quality int")
+    model = quality.train_quality_model(docs, labels)
+    kept = quality.keep_good(docs, model)
+    assert kept.schema == docs.schema and {r.doc_id for r in kept.collect()} - {None} == set(range(1, 400, 2))
+    assert quality.score_quality(docs, model).count() == 402
+    assert quality.keep_good(docs.limit(0), model).count() == 0
