@@ -6,6 +6,8 @@ smaller of its children, so the root is the leftmost pair of the lowest
 rank.  That pair is merged, which changes three leaves and the nodes above
 them, until the root says that no pair can be merged.  Trees of words of
 about the same length are kept as rows of one array and updated together.
+In a very long word, all places of the root's pair are merged at once: what a
+merge makes can only take part in later merges, so the result is the same.
 
 Words are encoded once per task and remembered, in a table of bounded size.
 """
@@ -31,6 +33,7 @@ from kvflow.llm.common import read_table
 VOCABULARY = "word_bpe_49k.json"
 REMEMBERED_CHUNKS = 300_000
 TREE_CELLS = 1 << 19  # leaves of the trees that are updated together
+LONG_WORD = 4096  # bytes from which a word has a tree for itself
 _NONE = np.int64(1) << 62
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _FROM = "԰"  # from here on the installed Unicode tables may differ from the vocabulary's library
@@ -68,6 +71,9 @@ class BpeCodec:
         self.merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)
         order = np.argsort(keys, kind="stable")
         self.pair_keys, self.pair_ranks = keys[order], order.astype(np.int64)
+        first_use = np.full(len(self.tokens), len(merges))
+        np.minimum.at(first_use, np.concatenate([keys >> 20, keys & 0xFFFFF]), np.tile(np.arange(len(merges)), 2))
+        self.in_order = bool((first_use[self.merged] > np.arange(len(merges))).all())  # no merge uses what a later one makes
         self._start()
 
     def _start(self) -> None:
@@ -129,6 +135,45 @@ class BpeCodec:
             rows = rows[cells[top + 1] < _NONE]
         symbols[:] = padded[:, :-1]
 
+    def _merge_long(self, symbols: np.ndarray) -> None:
+        """Merge one word, padded with -1 to a power of two, in place: all places of the lowest pair in one step."""
+        size = len(symbols)
+        tree = np.full(2 * size, _NONE)
+        tree[size:-1] = self._leaves(symbols[:-1], symbols[1:], 0, 1)
+        level = size
+        while level > 1:
+            tree[level // 2:level] = np.minimum(tree[level:2 * level:2], tree[level + 1:2 * level:2])
+            level //= 2
+        padded = np.append(symbols, -1)
+        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        while tree[1] < _NONE:
+            rank, at = tree[1], np.ones(1, np.int64)
+            while at[0] < size:
+                at = np.repeat(2 * at, 2)
+                at[1::2] += 1
+                at = at[tree[at] == rank]
+            at -= size
+            if len(at) > 1 and padded[at[0]] == padded[after[at[0]]]:  # in a run of one symbol, every other pair
+                starts = np.flatnonzero(np.append(True, after[at[:-1]] != at[1:]))
+                place = np.arange(len(at)) - np.repeat(starts, np.diff(np.append(starts, len(at))))
+                at = at[place % 2 == 0]
+            gone = after[at]
+            after[at] = after[gone]
+            before[after[at]] = at
+            padded[at], padded[gone] = self.merged[rank], -1
+            prev = before[at]
+            prev = prev[prev >= 0]
+            changed = np.concatenate([at, prev])
+            tree[size + gone] = _NONE
+            tree[size + changed] = self._leaves(padded[changed], padded[after[changed]], 0, 1)
+            nodes = np.sort(np.concatenate([changed, gone])) + size
+            while nodes[0] > 1:
+                nodes >>= 1
+                if len(nodes) > 1:
+                    nodes = nodes[np.append(True, nodes[1:] != nodes[:-1])]
+                tree[nodes] = np.minimum(tree[2 * nodes], tree[2 * nodes + 1])
+        symbols[:] = padded[:-1]
+
     def encode_words(self, words: list[bytes]) -> list[tuple[int, ...]]:
         """The token ids of each word, given as its UTF-8 bytes."""
         out: list[tuple[int, ...]] = [()] * len(words)
@@ -143,7 +188,11 @@ class BpeCodec:
                 symbols[inside] = self.inner[np.frombuffer(b"".join([words[i] for i in some.tolist()]), np.uint8)]
                 ends = (np.arange(len(some)), lengths[some] - 1)
                 symbols[ends] = self.last[[words[i][-1] for i in some.tolist()]]
-                self._merge(symbols)
+                if size >= LONG_WORD and self.in_order:
+                    for word in symbols:
+                        self._merge_long(word)
+                else:
+                    self._merge(symbols)
                 left = symbols >= 0
                 ids, cuts = symbols[left].tolist(), np.cumsum(left.sum(axis=1)).tolist()
                 for i, a, b in zip(some.tolist(), [0, *cuts], cuts, strict=False):
@@ -222,7 +271,7 @@ def encode_documents(docs: DataFrame, codec: BpeCodec, id_col: str = "doc_id", t
 
 
 def encoding_digests(docs: DataFrame, codec: BpeCodec) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256): each text encoded and decoded again."""
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): each text encoded and decoded again; null and blank texts have no tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, ids_sha, text_sha = [], [], []

@@ -147,3 +147,10 @@ def test_columns_named_like_the_operators_own_do_no_harm(spark):
     for kept in (quality.keep_good(docs, quality.train_quality_model(docs, labels)), exact_dedup.drop_duplicates(docs),
                  simhash.drop_near_duplicates(docs), mixing.mixed_documents(docs)):
         assert kept.columns == docs.columns and kept.count() > 0
+
+
+def test_very_long_words_are_encoded_like_in_the_library():
+    rng = random.Random(12)
+    texts = ["a" * 5001, "aab" * 3000 + "a", "\u00e9" * 3000, "=-" * 3000 + "=", "".join(rng.choices("etaoins", k=9000)),
+             "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=200_000))]
+    assert [list(ids) for ids in CODEC.encode_batch(texts)] == [LIBRARY.encode(t, add_special_tokens=False).ids for t in texts]
