@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from kvflow.plans import failure_model as fm
 from kvflow.plans import incremental as inc
+from kvflow.plans import job_chain as jc
 from kvflow.plans import jobspecs as js
 from kvflow.plans import keywords as kw
 from kvflow.plans import line_files as lf
 from kvflow.plans import log_lines as ll
 from kvflow.plans import mapreduce as mr
 from kvflow.plans import monitoring as mo
+from kvflow.plans import packs as pk
 from kvflow.plans import pair_jobs as pj
 from kvflow.plans import similarity as sim
 from kvflow.plans import sketches as sk
@@ -120,5 +122,7 @@ JOBS = {
     "counter_report": (rn.counter_report, rn.COUNTER_REPORT_SQL),
     "word_count_diff": (wc.word_count_diff, wc.WORD_COUNT_DIFF_SQL),
     "external_program_job": (pr.external_program_job, pr.EXTERNAL_PROGRAM_JOB_SQL),
+    "job_chain": (jc.job_chain, jc.JOB_CHAIN_SQL),
+    "pack_small_files": (pk.pack_small_files, None),
     "log_records": (ll.log_records, ll.LOG_RECORDS_SQL),
 }
