@@ -6,7 +6,10 @@ minimum hashes of its words (one aggregation with partial aggregation),
 each band of ``rows`` minima is hashed to a bucket, and files sharing a
 bucket in any band become candidates.  A pair with Jaccard similarity J
 becomes a candidate with probability 1 - (1 - J^rows)^bands (about 0.9996
-for J = 0.8 with 20 bands of 5).  Candidates are then checked exactly:
+for J = 0.8 with 20 bands of 5).  The number of files whose minima agree by
+chance in one band grows with the square of the number of files, so each
+bucket entry carries the file's set size and all its minima, and only pairs
+that can still reach the threshold leave the bucket.  These are then checked exactly:
 their shared words are counted by joining word sets, so every reported
 similarity is exact.  Files with equal word sets, told by two hashes of the
 whole set, are searched and checked as one and parted again at the end.
@@ -19,6 +22,8 @@ the stars are joined into components (``kvflow.operators.graph``).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +51,27 @@ def minhash_signatures(word_sets: DataFrame, num_hashes: int) -> DataFrame:
         "file_id", F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig"))
 
 
+def similar_pairs(sigs: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
+    """(file_a, file_b) that share a bucket and may reach ``threshold``, from ``sigs`` (file_id, n, sig).
+
+    Sets whose sizes differ too much cannot reach it.  The share of equal minima estimates the similarity;
+    a pair is left out when it is five standard deviations too low.
+    """
+    hashes = bands * rows
+    least = threshold - 5 * math.sqrt(threshold * (1 - threshold) / hashes)
+    marks = F.transform("sig", lambda h: F.pmod(h, F.lit(32749)).cast("smallint"))
+    buckets = sigs.select("file_id", "n", marks.alias("marks"), F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
+    a, b = buckets.alias("a"), buckets.alias("b")
+    equal = F.size(F.filter(F.zip_with("a.marks", "b.marks", lambda x, y: x == y), lambda same: same))
+    return (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
+                   & (F.col("a.file_id") < F.col("b.file_id")))
+             .where(F.least("a.n", "b.n") >= threshold * F.greatest("a.n", "b.n"))
+             .where(equal >= least * hashes)
+             .select(F.col("a.file_id").alias("file_a"), F.col("b.file_id").alias("file_b")).distinct())
+
+
 def near_duplicate_pairs(word_sets: DataFrame, threshold: float = 0.8, bands: int = 20,
                          rows: int = 5) -> DataFrame:
     """(file_a, file_b, jaccard) for file pairs with exact Jaccard >= ``threshold``, found by LSH.
@@ -64,14 +90,8 @@ def near_duplicate_pairs(word_sets: DataFrame, threshold: float = 0.8, bands: in
     sizes = members.where(F.col("file_id") == F.col("first")).select("file_id", "n")
     word_sets = word_sets.join(sizes, "file_id", "left_semi")
 
-    sigs = minhash_signatures(word_sets, bands * rows)
-    buckets = sigs.select("file_id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
-    a, b = buckets.alias("a"), buckets.alias("b")
-    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                   & (F.col("a.file_id") < F.col("b.file_id")))
-             .select(F.col("a.file_id").alias("file_a"), F.col("b.file_id").alias("file_b")).distinct())
+    sigs = minhash_signatures(word_sets, bands * rows).join(sizes, "file_id")
+    cand = similar_pairs(sigs, threshold, bands, rows)
     wa = word_sets.select(F.col("file_id").alias("file_a"), "word")
     wb = word_sets.select(F.col("file_id").alias("file_b"), "word")
     shared = (cand.join(wa, "file_a").join(wb, ["file_b", "word"])

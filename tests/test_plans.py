@@ -112,6 +112,16 @@ def test_near_duplicates_on_made_up_files(spark):
     assert all(a < 6 and b < 6 for a, b in pairs_found)
 
 
+def test_files_that_meet_by_chance_are_not_compared_word_by_word(spark):
+    base = list(range(100))
+    near = [h if i % 10 else -h - 1 for i, h in enumerate(base)]
+    chance = base[:5] + [h + 1000 for h in base[5:]]  # one band in common, nothing else
+    sigs = spark.createDataFrame([(1, 100, base), (2, 95, near), (3, 100, chance), (4, 40, base)],
+                                 "file_id bigint, n bigint, sig array<bigint>")
+    got = similarity.similar_pairs(sigs, 0.8, 50, 2).collect()
+    assert {(r.file_a, r.file_b) for r in got} == {(1, 2)}
+
+
 def _union_find(con):
     inc = con.execute(r"""SELECT DISTINCT line, file_id FROM text_lines WHERE line IS NOT NULL
                           AND len(regexp_extract_all(line, '[^ \t\n\r\f]+')) > 0""").fetchall()
