@@ -10,6 +10,8 @@
 * **Python reducer** (``reducer`` is a :class:`Reducer`): one shuffle that
   places keys on reducers, a sort within each, and the reducer called per key
   over a streamed iterator - bounded memory however large a key's group.
+  A ``combiner`` aggregates each key's values on all tasks first, so that the
+  few reducers place and sort one row per key.
 * **identity** (no reducer): a partitioned sort by key.
 
 The mapper is either a function DataFrame -> DataFrame (column expressions,
@@ -42,8 +44,12 @@ def map_reduce(df: DataFrame, key: str = "key",
                order: list[Column] | None = None,
                sort: bool = True,
                params: dict | None = None,
-               counters=None) -> DataFrame:
-    """Run a keyed job over ``df`` and return its output lazily."""
+               counters=None,
+               combiner: dict[str, Column] | None = None) -> DataFrame:
+    """Run a keyed job over ``df`` and return its output lazily.
+
+    With ``combiner``, aggregates by name, a Python reducer gets one combined value per key.
+    """
     if isinstance(mapper, Mapper):
         mapped = map_partitions(df, mapper, map_schema, params, counters)
     elif callable(mapper):
@@ -62,6 +68,8 @@ def map_reduce(df: DataFrame, key: str = "key",
                 out = out.sortWithinPartitions(*key_order)
         return out
     if isinstance(reducer, Reducer):
+        if combiner:
+            mapped = mapped.groupBy(key).agg(*[c.alias(n) for n, c in combiner.items()])
         part_col = None
         if num_reducers:
             mapped = _with_part(mapped, key, num_reducers, partitioner)
@@ -115,7 +123,7 @@ def map_reduce_job(spark: SparkSession, base: str, n: int = 4) -> DataFrame:
     """
     lines = load_table(spark, base, "text_lines").select("line")
     words = map_reduce(lines, key="word", mapper=TokenMapper(), map_schema="word string, n bigint",
-                       reducer=SumReducer(), reduce_schema="word string, cnt bigint",
+                       combiner={"n": F.sum("n")}, reducer=SumReducer(), reduce_schema="word string, cnt bigint",
                        num_reducers=n, partitioner=text_hash_partitioner)
     pairs = map_reduce(load_table(spark, base, "kv_records").select("rec_key", "rec_value"), key="rec_key",
                        reducer={"total": F.sum("rec_value")}, num_reducers=n)

@@ -170,3 +170,15 @@ def test_aggregate_plan_reduces_before_placing(spark):
     out = map_reduce(df, key="key", reducer={"cnt": F.count(F.lit(1))}, num_reducers=2)
     assert sorted(map(tuple, out.collect())) == [("a", 2), ("b", 1)]
     assert out.rdd.getNumPartitions() == 2
+
+
+def test_reducer_behind_a_combiner_gets_one_value_per_key(spark):
+    class CountValues(Reducer):
+        def reduce(self, key, values, ctx):
+            got = [v["n"] for v in values]
+            return [(key, len(got), sum(got))]
+
+    df = spark.range(1000).select((F.col("id") % 3).cast("string").alias("key"), F.col("id").alias("n")).repartition(5)
+    out = map_reduce(df, combiner={"n": F.sum("n")}, reducer=CountValues(), reduce_schema="key string, values int, total bigint",
+                     num_reducers=2)
+    assert sorted(map(tuple, out.collect())) == [(str(k), 1, sum(range(k, 1000, 3))) for k in range(3)]
