@@ -1,9 +1,10 @@
 """Per-file and per-folder text statistics, indexes and term weights.
 
 Most reports count each file position once (repeated deliveries of a line
-are copies) and aggregate per (file, word) first; folder- and corpus-level
-results are built from those per-file counts, so every shuffle after the
-first carries one row per (file, word) rather than one per occurrence.
+are copies) and aggregate per (file, word) first; corpus-level results are
+built from those per-file counts, so every shuffle after the first carries one
+row per (file, word) rather than one per occurrence.  Folder-level counts look
+up the folder of each line instead, and need no counts per file.
 """
 
 from __future__ import annotations
@@ -41,9 +42,7 @@ def word_count_by_file(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _folder_word_counts(spark, base) -> DataFrame:
-    per_file = file_word_counts(_unique_lines(spark, base))
-    return (join_lookup(per_file, _folders(spark, base), "file_id")
-                    .groupBy("folder", "word").agg(F.sum("cnt").cast("bigint").alias("cnt")))
+    return count_words(join_lookup(_unique_lines(spark, base), _folders(spark, base), "file_id"), by=["folder"])
 
 
 def word_count_by_folder(spark: SparkSession, base: str) -> DataFrame:

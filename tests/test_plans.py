@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from kvflow.plans import failure_model, incremental, jobspecs, pairs, quality, similarity, sketches, wordcount
+from kvflow.plans import failure_model, incremental, jobspecs, pairs, quality, similarity, sketches, textstats, wordcount
 from kvflow.session import scratch_path
 from kvflow.sources.tables import load_table
 from tests.oracle import duck
@@ -122,6 +122,14 @@ def test_files_that_meet_by_chance_are_not_compared_word_by_word(spark):
     assert {(r.file_a, r.file_b) for r in got} == {(1, 2)}
 
 
+def test_folder_counts_are_shuffled_once_after_the_lines(spark, sf_small):
+    counts = textstats.word_count_by_folder(spark, sf_small)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the lines by position, the counts by folder and word
+    want = duck(sf_small).execute(textstats.WORD_COUNT_BY_FOLDER_SQL).fetchall()
+    assert sorted(map(tuple, counts.collect())) == sorted(want)
+
+
 def _union_find(con):
     inc = con.execute(r"""SELECT DISTINCT line, file_id FROM text_lines WHERE line IS NOT NULL
                           AND len(regexp_extract_all(line, '[^ \t\n\r\f]+')) > 0""").fetchall()
