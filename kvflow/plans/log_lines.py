@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kvflow.functions.text import DELIMITER_CLASS
+from kvflow.operators.joins import join_lookup
 from kvflow.session import scratch_path
 from kvflow.sinks.output import check_output_path
 from kvflow.sinks.published import read_output, write_outputs
@@ -32,19 +33,19 @@ def log_outputs(lines: DataFrame) -> dict[str, DataFrame]:
     scratch = scratch_path(lines.sparkSession, "log-lines")
     part = lambda group: F.regexp_extract("line", RECORD_START, group)
     logged_at = F.replace(part(1), F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz")
-    placed = (lines.select("file_id", "offset", "line").dropDuplicates(["file_id", "offset"])
-                   .repartitionByRange("file_id", "offset").withColumn("slice", F.spark_partition_id())
-                   .withColumn("logged_at", logged_at))
+    start = F.when(F.col("logged_at").isNotNull(), F.col("offset"))
+    so_far = Window.partitionBy("file_id", "slice").orderBy("offset")
+    # copies of a line fall into one range, so they are dropped there without another shuffle
+    placed = (lines.select("file_id", "offset", "line").repartitionByRange("file_id", "offset")
+                   .dropDuplicates(["file_id", "offset"]).withColumn("slice", F.spark_partition_id())
+                   .withColumn("logged_at", logged_at).withColumn("own", F.max(start).over(so_far)))
     placed.write.parquet(scratch)
     placed = lines.sparkSession.read.schema(placed.schema).parquet(scratch)
-    start = F.when(F.col("logged_at").isNotNull(), F.col("offset"))
     # one row for each file and slice: where the last record before the slice starts
     earlier = Window.partitionBy("file_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = placed.groupBy("file_id", "slice").agg(F.max(start).alias("last")).select(
         "file_id", "slice", F.max("last").over(earlier).alias("carried"))
-    so_far = Window.partitionBy("file_id", "slice").orderBy("offset")
-    read = (placed.where(F.col("line").isNotNull()).withColumn("own", F.max(start).over(so_far))
-                  .join(carried, ["file_id", "slice"]).withColumn("record", F.coalesce("own", "carried")))
+    read = join_lookup(placed.where(F.col("line").isNotNull()), carried, ["file_id", "slice"]).withColumn("record", F.coalesce("own", "carried"))
     further = read.where(F.col("record").isNotNull() & F.col("logged_at").isNull()).groupBy("file_id", F.col("record").alias("offset")).agg(
         F.array_sort(F.collect_list(F.struct("offset", "line"))).alias("further"))  # together the text of one message
     first = placed.where(F.col("logged_at").isNotNull()).select(

@@ -24,6 +24,14 @@ LINES = ["no record yet", None, "", "2026-09-01T10:00:00Z INFO worker-3 started\
          "2026-09-01T10:01:00Z Warn worker-4   last "]
 
 
+def test_log_lines_are_put_in_order_once_for_all_outputs(spark):
+    rows = [(f, i, line, None) for f in (1, 2) for i, line in enumerate(LINES)]
+    outputs = log_lines.log_outputs(spark.createDataFrame(rows + rows[:4], SCHEMAS["text_lines"]))
+    plan = outputs["preamble"]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") == 1  # over one row for each file and slice
+    assert outputs["preamble"].count() == 4 and outputs["null_lines"].count() == 4
+
+
 def test_log_lines_go_to_three_outputs(spark):
     rows = [(file_id, 10 * i, text, None) for file_id in (1, 2) for i, text in enumerate(LINES)]
     rows += [(3, 0, "only text", None), (3, 0, "only text", None)]
