@@ -18,6 +18,7 @@ import hashlib
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -56,9 +57,10 @@ class BpeCodec:
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
-            self.source = f.read()
-        spec = json.loads(self.source)
+            spec = json.load(f)
         vocabulary, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        # the library only cuts texts into words here, which takes no vocabulary
+        self.text_rules = json.dumps({**spec, "added_tokens": [], "model": {**spec["model"], "vocab": {}, "merges": []}})
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         names = {i: t for t, i in [*vocabulary.items(), *self.special.items()]}
         self.tokens = [names.get(i, "") for i in range(max(names) + 1)]
@@ -77,10 +79,10 @@ class BpeCodec:
         self._start()
 
     def _start(self) -> None:
-        self.library: Tokenizer | None = None  # large, and needed for few scripts only
+        self.library: Tokenizer | None = None  # needed for few scripts only
         self.bytes_of = {c: b for b, c in enumerate(_byte_characters())}
         self.split_special = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # the ids as 32-bit numbers, which take a third of the memory
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("library", "known", "split_special", "bytes_of")}
@@ -202,7 +204,7 @@ class BpeCodec:
     def _words(self, part: str) -> list[bytes]:
         if not part.isascii() and max(part) >= _FROM:
             if self.library is None:
-                self.library = Tokenizer.from_str(self.source)
+                self.library = Tokenizer.from_str(self.text_rules)
             normal = self.library.normalizer.normalize_str(part)
             return [bytes(map(self.bytes_of.__getitem__, w)) for w, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
         if not part.isascii():
@@ -227,10 +229,7 @@ class BpeCodec:
             plan.append((chunk, parts + [None] * len(rest)))
         ids = iter(self.encode_words(words))
         for chunk, parts in plan:
-            if len(parts) == 1 and parts[0] is None:
-                self.known[chunk] = next(ids)
-            else:
-                self.known[chunk] = tuple(chain.from_iterable(next(ids) if p is None else (p,) for p in parts))
+            self.known[chunk] = array("i", chain.from_iterable(next(ids) if p is None else (p,) for p in parts)).tobytes()
 
     def encode_batch(self, texts: list[str]) -> Iterator[list[int]]:
         """The token ids of each text."""
@@ -242,7 +241,7 @@ class BpeCodec:
             new = set(chain.from_iterable(chunked)).difference(self.known)
             self._learn(new)
             for chunks in chunked:
-                yield list(chain.from_iterable(map(self.known.__getitem__, chunks)))
+                yield array("i", b"".join(map(self.known.__getitem__, chunks))).tolist()
 
     def encode(self, text: str) -> list[int]:
         return next(self.encode_batch([text]))

@@ -72,6 +72,14 @@ CODEC = bpe.BpeCodec(bpe.vocabulary_path())
 LIBRARY = Tokenizer.from_file(bpe.vocabulary_path())
 
 
+def test_encoder_keeps_words_compact_and_the_vocabulary_once():
+    codec = bpe.BpeCodec(bpe.vocabulary_path())
+    text = "the 日本 don't <|endoftext|>"
+    assert codec.encode(text) == LIBRARY.encode(text, add_special_tokens=False).ids
+    assert codec.library.get_vocab_size() == 0
+    assert all(len(ids) == 4 * len(codec.encode(chunk)) for chunk, ids in list(codec.known.items()))
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.one_of(st.text(max_size=6), st.sampled_from(["<|endoftext|>", "the", "'LL", "Σ", " ", "\x1c", "İ", "ing", "1"])), max_size=12))
 def test_encoding_and_decoding_equal_the_library(parts):
