@@ -85,3 +85,12 @@ def test_hourly_windows_follow_the_wall_clock_in_any_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert sorted((r.window_start, r.cnt) for r in got) == [(_t(10), 1), (_t(11), 1)]
+
+
+def test_current_table_is_read_without_sorting_the_changelog(spark):
+    d = tempfile.mkdtemp(prefix="kvflow-stream-")
+    for epoch, rows in enumerate([[("a", 1, _t(1)), ("b", 2, _t(2))], [("a", 3, None)]]):
+        spark.createDataFrame(rows, "k string, n long, at timestamp_ntz").write.parquet(f"{d}/epoch={epoch}")
+    table = streaming.read_changelog(spark, d, ["k"], ["n", "at"])
+    assert sorted(map(tuple, table.collect())) == [("a", 3, None), ("b", 2, _t(2))]
+    assert "Sort" not in table._jdf.queryExecution().executedPlan().toString()
