@@ -6,7 +6,8 @@ in the state store (RocksDB when configured) and written in update mode
 through an idempotent changelog sink: micro-batch ``n`` replaces folder
 ``epoch=n`` of the output, so a batch replayed after a restart rewrites
 the same rows instead of adding them.  The current table is the latest
-row of every key across epochs.  Alerts keep a state and timers per run and are
+row of every key across epochs.  Hourly counts without a watermark keep no
+state; their epochs hold each batch's own counts, and the table is their sum.  Alerts keep a state and timers per run and are
 only ever added (:mod:`kvflow.streaming.alerts`).
 """
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.functions.text import tokens
-from kvflow.functions.time import as_utc_instant, wall_of_utc_instant
+from kvflow.functions.time import as_utc_instant, hour_start, wall_of_utc_instant
 from kvflow.operators.counters import clean_reports
-from kvflow.streaming.core import line_stream, read_changelog, report_stream, run_until_done
+from kvflow.streaming.core import line_stream, read_changelog, read_sums, report_stream, run_until_done
 
 
 def word_count_query(lines: DataFrame) -> DataFrame:
@@ -23,11 +23,15 @@ def word_count_query(lines: DataFrame) -> DataFrame:
                  .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def hourly_word_count_query(lines: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Counts per (hour of arrival, word); with a watermark, lines later than it are dropped."""
-    src = lines.withColumn("_at", as_utc_instant("arrived_at"))
-    if watermark:
-        src = src.withWatermark("_at", watermark)
+def hourly_word_counts(lines: DataFrame) -> DataFrame:
+    """Counts per (hour of arrival, word) of the lines of one micro-batch."""
+    return (lines.select(hour_start("arrived_at").alias("window_start"), F.explode(tokens("line")).alias("word"))
+                 .groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("cnt")))
+
+
+def hourly_word_count_query(lines: DataFrame, watermark: str) -> DataFrame:
+    """Counts per (hour of arrival, word); lines later than the watermark are dropped."""
+    src = lines.withColumn("_at", as_utc_instant("arrived_at")).withWatermark("_at", watermark)
     toks = src.select("_at", F.explode(tokens("line")).alias("word"))
     return (toks.groupBy(F.window("_at", "1 hour").alias("w"), "word").agg(F.count(F.lit(1)).alias("cnt"))
                 .select(wall_of_utc_instant(F.col("w.start")).alias("window_start"), "word", "cnt"))
@@ -65,9 +69,13 @@ def streaming_word_count(spark: SparkSession, source: str, checkpoint: str, outp
 
 def streaming_windowed_word_count(spark: SparkSession, source: str, checkpoint: str, output: str,
                                   files_per_batch: int | None = None) -> DataFrame:
-    """Word counts per hour of arrival, late lines included (no watermark)."""
-    run_until_done(hourly_word_count_query(line_stream(spark, source, files_per_batch)), checkpoint, output)
-    return read_changelog(spark, output, ["window_start", "word"], ["cnt"])
+    """Word counts per hour of arrival, late lines included (no watermark).
+
+    No hour is ever closed, so a state would hold every word of every hour.  Each micro-batch is
+    counted by itself instead and stored under its number; the table is the sum over the batches.
+    """
+    run_until_done(line_stream(spark, source, files_per_batch), checkpoint, output, summary=hourly_word_counts)
+    return read_sums(spark, output, ["window_start", "word"], ["cnt"])
 
 
 def streaming_late_drop_word_count(spark: SparkSession, source: str, checkpoint: str, output: str,

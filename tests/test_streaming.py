@@ -1,6 +1,7 @@
 """Streaming jobs: exact final state, restart without double counting, watermark drops."""
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import Window
@@ -87,6 +88,18 @@ def test_hourly_windows_follow_the_wall_clock_in_any_zone(spark):
     assert sorted((r.window_start, r.cnt) for r in got) == [(_t(10), 1), (_t(11), 1)]
 
 
+def test_hourly_counts_add_up_over_batches_without_a_state(spark):
+    d = tempfile.mkdtemp(prefix="kvflow-stream-")
+    job = lambda: {(r.window_start.hour, r.word): r.cnt for r in streaming.streaming_windowed_word_count(
+        spark, f"{d}/src/*", f"{d}/c", f"{d}/o", files_per_batch=1).collect()}
+    _lines(spark, [(1, 0, "a a b", _t(3)), (1, 1, None, _t(3))]).coalesce(1).write.parquet(f"{d}/src/b0")
+    assert job() == {(3, "a"): 2, (3, "b"): 1}
+    _lines(spark, [(1, 2, "a", _t(9)), (1, 0, "a a b", _t(3))]).coalesce(1).write.parquet(f"{d}/src/b1")
+    _lines(spark, [(1, 3, "a c", _t(3, 59))]).coalesce(1).write.parquet(f"{d}/src/b2")
+    assert job() == job() == {(3, "a"): 5, (3, "b"): 2, (3, "c"): 1, (9, "a"): 1}
+    assert not os.path.exists(f"{d}/c/state")
+
+
 def test_current_table_is_read_without_sorting_the_changelog(spark):
     d = tempfile.mkdtemp(prefix="kvflow-stream-")
     for epoch, rows in enumerate([[("a", 1, _t(1)), ("b", 2, _t(2))], [("a", 3, None)]]):
