@@ -5,8 +5,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kvflow.plans import keywords, line_files, monitoring, pair_jobs
+from kvflow.session import setting
 from kvflow.sources.pair_files import UnusablePairFile, parse_pair_file, read_pair_file
 from kvflow.sources.tables import SCHEMAS, load_table
 
@@ -88,6 +90,18 @@ def test_word_ranks_solve_their_equation(spark):
     assert keywords.rank_words(links.limit(0)).count() == 0
 
 
+def test_word_links_stay_in_place_while_words_are_ranked(spark, capsys):
+    lines = spark.createDataFrame([("a b a c",), ("c c d",), ("a b",)], "line string")
+    placed = keywords.links_in_place(keywords.word_links(lines), 0, 3)
+    values = placed.select("b").distinct().withColumn("value", F.lit(2.0)).checkpoint()
+    with setting(spark, "spark.sql.shuffle.partitions", 3):
+        sums = keywords.sums_around(placed, values)
+        capsys.readouterr()
+        sums.explain()
+        assert capsys.readouterr().out.count("Exchange") == 2  # the words' values and the sums, not the links
+        assert sorted(r.around for r in sums.collect()) == [2.0, 4.0, 6.0, 8.0]
+
+
 def test_error_bursts(spark, tmp_path):
     at = dt.datetime(2026, 9, 1)
     # log lines made up for the test
