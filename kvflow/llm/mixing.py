@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -135,9 +136,10 @@ def mix(docs: DataFrame, sources: Column, size: Column, id_col: str = "doc_id",
     targets = target_sizes(sizes, weights, max_repeats)
     taken = route({k: p["size"] for k, p in patterns.items()}, {k: p.sources or [] for k, p in patterns.items()},
                   {s: round(t) for s, t in targets.items()}, max_repeats)
-    plan = spark.createDataFrame(
-        [(k, taken[k] // p["size"] if p["size"] else 0, taken[k] % p["size"] if p["size"] else 0)
-         for k, p in patterns.items()], "pattern string, passes long, part long")
+    plan = spark.createDataFrame(pa.table({  # from Arrow, which starts no Python workers
+        "pattern": pa.array(list(patterns), pa.string()),
+        "passes": pa.array([taken[k] // p["size"] if p["size"] else 0 for k, p in patterns.items()], pa.int64()),
+        "part": pa.array([taken[k] % p["size"] if p["size"] else 0 for k, p in patterns.items()], pa.int64())}))
     # the slot in which the last, partial pass over a pattern ends
     before = F.sum("size").over(Window.partitionBy("pattern").orderBy("slot")) - F.col("size")
     last = (slots.join(plan, "pattern").withColumn("before", before)

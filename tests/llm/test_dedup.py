@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from kvflow.llm import exact_dedup, repeated_text, simhash
+from kvflow.llm.common import ascii_lower, read_table
 
 TEXT = "doc_id bigint, text string"
 
@@ -21,6 +23,16 @@ def random_text(rng, n, letters="abcdé "):
     return "".join(rng.choice(letters) for _ in range(n))
 
 
+def test_texts_are_lower_cased_once_for_a_join(spark, table, capsys):
+    docs = read_table(spark, table([(1, "A"), (2, None)], TEXT), "documents")
+    heads = docs.select("doc_id", ascii_lower("text").alias("low")).withColumn("head", F.substring("low", 1, 64))
+    joined = heads.join(spark.range(2).select(F.col("id").cast("string").alias("head")), "head")
+    capsys.readouterr()
+    joined.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(r.low for r in heads.collect()) == ["", "a"]
+
+
 def test_exact_groups_match_a_dictionary_of_texts(table, spark):
     rng = random.Random(1)
     long = random_text(rng, 40_000)
